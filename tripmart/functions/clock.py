@@ -44,7 +44,7 @@ def is_weekend(time: ColumnOrName) -> Column:
 
 def month_key(time: ColumnOrName) -> Column:
     """The month of a time or date, as ``YYYY-MM``."""
-    return F.substring_index(calendar_date(time).cast("string"), "-", 2)
+    return F.substring(calendar_date(time).cast("string"), 1, len("YYYY-MM"))
 
 
 def month_bounds(month: ColumnOrName) -> tuple[Column, Column]:
@@ -53,6 +53,11 @@ def month_bounds(month: ColumnOrName) -> tuple[Column, Column]:
     return first_day.cast("timestamp_ntz"), F.add_months(first_day, 1).cast("timestamp_ntz")
 
 
+def is_in_month(time: ColumnOrName, month: ColumnOrName) -> Column:
+    """Whether a time lies in a ``YYYY-MM`` month."""
+    return F.trunc(calendar_date(time), "month") == calendar_date(month)
+
+
 def shift_month(month: ColumnOrName, months: ColumnOrName | int) -> Column:
     """The ``YYYY-MM`` month that lies a number of months later."""
     return month_key(F.add_months(calendar_date(month), months))
@@ -69,8 +74,7 @@ def month_from_path(path: ColumnOrName, strict: bool = False) -> Column:
 
     A name without one gives null, or fails the query if ``strict``.
     """
-    match = F.regexp_substr(path, F.lit(FILE_MONTH_PATTERN))
-    month = F.substring_index(match, ".", 1)
+    month = F.get(F.regexp_extract_all(path, F.lit(FILE_MONTH_PATTERN)), 0)
     if not strict:
         return month
     return F.coalesce(month, F.raise_error(F.concat(F.lit("No month in file name: "), path)))

@@ -26,8 +26,12 @@ def trip_measures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def month_from_path(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the delivered files with their rows and the month that each name gives."""
-    files = read_bundle(spark, data_dir, YELLOW).groupBy(SOURCE_FILE).agg(F.count("*").alias("n_rows"))
-    return files.withColumn(SOURCE_MONTH, clock.month_from_path(SOURCE_FILE))
+    return (
+        read_bundle(spark, data_dir, YELLOW)
+        .groupBy(SOURCE_FILE)
+        .agg(F.count("*").alias("n_rows"))
+        .withColumn(SOURCE_MONTH, clock.month_from_path(SOURCE_FILE))
+    )
 
 
 def month_bounds(spark: SparkSession, data_dir: str) -> DataFrame:

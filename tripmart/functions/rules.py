@@ -10,7 +10,7 @@ from operator import and_
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tripmart.functions.clock import month_key
+from tripmart.functions.clock import is_in_month
 from tripmart.functions.values import is_positive, is_present
 from tripmart.schema import DROPOFF, PICKUP, SOURCE_MONTH
 
@@ -36,7 +36,7 @@ def has_plausible_duration(
 
 def is_in_source_month() -> Column:
     """The pickup lies in the month the trip was filed under. The dropoff may be later."""
-    return month_key(PICKUP) == F.col(SOURCE_MONTH)
+    return is_in_month(PICKUP, SOURCE_MONTH)
 
 
 def quality_rules() -> dict[str, Column]:

@@ -115,7 +115,8 @@ def _ordinary(counts: np.ndarray) -> np.ndarray:
     if np.isnan(counts).all():
         return counts
     median = np.nanmedian(counts)
-    return np.where(np.abs(counts - median) <= 0.35 * median + 3 * np.sqrt(median + 1), counts, np.nan)
+    season, chance = 0.35 * median, 3 * np.sqrt(median + 1)
+    return np.where(np.abs(counts - median) <= season + chance, counts, np.nan)
 
 
 def _typical(counts: np.ndarray) -> float:

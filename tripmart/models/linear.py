@@ -17,7 +17,7 @@ from tripmart.functions.values import ColumnOrName, as_column
 from tripmart.runtime import checkpoint
 
 # Far more than the several hundred categories in use, so that few of them share a coefficient.
-_HASHED_FEATURES = 2**14
+_FEATURES = 2**14
 
 
 def category(value: ColumnOrName) -> Column:
@@ -41,7 +41,7 @@ def fit_to_cells(
     trips = cells.agg(F.sum("trips")).first()[0]
     if not trips:
         return None
-    hasher = FeatureHasher(inputCols=list(inputs), outputCol="features", numFeatures=_HASHED_FEATURES)
+    hasher = FeatureHasher(inputCols=list(inputs), outputCol="features", numFeatures=_FEATURES)
     estimator = estimator.copy().setParams(
         weightCol="trips", regParam=shrinkage / trips, standardization=False
     )

@@ -112,12 +112,18 @@ def score_trips(facts: DataFrame) -> DataFrame:
 
 
 def rank_suspicious_trips(facts: DataFrame, min_score: float = 6) -> DataFrame:
-    """All trips that score at least ``min_score``, worst first; equal scores share a ``rank``."""
+    """All trips that score at least ``min_score``, worst first.
+
+    ``rank_in_reason`` numbers the trips of each reason, with equal scores sharing a rank, so that
+    one kind of fault that is common cannot bury the worst cases of the others.
+    """
     flagged = checkpoint(score_trips(facts).where(F.col("score") >= min_score))
-    ranks = cumulative_counts(flagged.groupBy("score").count(), [], "score", ["count"]).select(
-        (F.col("count_total") - F.col("count_through") + 1).alias("rank"), "score"
+    histogram = flagged.groupBy("score", "reason").count()
+    worse = F.col("count_total") - F.col("count_through")
+    ranks = cumulative_counts(histogram, ["reason"], "score", ["count"]).select(
+        "score", "reason", (worse + 1).alias("rank_in_reason")
     )
-    return flagged.join(ranks, "score").select("rank", *flagged.columns).orderBy("rank")
+    return ranks.join(flagged, ["score", "reason"]).orderBy(F.desc("score"))
 
 
 def _above_zero(value: Column) -> Column:

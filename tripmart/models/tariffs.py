@@ -43,7 +43,10 @@ def fit_tariffs(facts: DataFrame) -> DataFrame:
     determinant = xx * zz - xz * xz
     solvable = F.col("varied") & (determinant > _COLLINEAR * xx * zz)
     divisor = F.when(solvable & (F.col("trips") >= FEWEST_TRIPS), determinant)
-    slopes = {"per_mile": (xy * zz - zy * xz) / divisor, "per_minute": (zy * xx - xy * xz) / divisor}
+    slopes = {
+        "per_mile": (xy * zz - zy * xz) / divisor,
+        "per_minute": (zy * xx - xy * xz) / divisor,
+    }
 
     per_mile, per_minute = F.col("per_mile"), F.col("per_minute")
     fit = {

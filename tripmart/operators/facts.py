@@ -3,6 +3,7 @@
 from collections.abc import Iterable
 from functools import reduce
 from itertools import groupby
+from math import ceil
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
@@ -28,6 +29,10 @@ _FACT_NAMES = {"ratecodeid": "ratecode_id", "payment_type": "payment_type_id"}
 # The columns by which facts are looked up.
 LOOKUP_KEYS = (PICKUP, PICKUP_ZONE, "payment_type_id", "ratecode_id")
 
+# About 100 MB of Parquet. A small load accepts smaller files in order to use more cores.
+ROWS_PER_FILE = 5_000_000
+_ROWS_PER_CORE = 50_000
+
 
 def project_fact(clean: DataFrame) -> DataFrame:
     """Turn cleaned rows of any layout into the fifteen fact columns and ``pickup_month``.
@@ -100,17 +105,24 @@ def check_lookup_key(key: str) -> str:
     return key
 
 
-def cluster_fact(facts: DataFrame, by: str = PICKUP) -> DataFrame:
+def cluster_fact(facts: DataFrame, by: str = PICKUP, row_count: int | None = None) -> DataFrame:
     """Arrange facts for writing so that a lookup on ``by`` can skip most of the files.
 
     Each task gets one contiguous range of month, key and pickup time, which keeps the minimum and
     maximum that Parquet records per row group and page close together. The ranges hold equal
     numbers of rows, so a dominant key spreads over many tasks. Even identical rows do, because
     the input split they came from is the last range key.
+
+    The number of ranges follows from the number of rows, so that files come out at a good size
+    whatever the session's shuffle settings. The rows are counted unless ``row_count`` is given.
     """
     order = list(dict.fromkeys([PICKUP_MONTH, check_lookup_key(by), PICKUP]))
+    if row_count is None:
+        row_count = facts.count()
+    cores = facts.sparkSession.sparkContext.defaultParallelism
+    ranges = max(ceil(row_count / ROWS_PER_FILE), min(cores, 2 + row_count // _ROWS_PER_CORE))
     return (
         with_pickup_month(facts)
-        .repartitionByRange(*order, F.spark_partition_id())
+        .repartitionByRange(ranges, *order, F.spark_partition_id())
         .sortWithinPartitions(*order)
     )

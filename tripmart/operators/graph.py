@@ -1,8 +1,8 @@
 """Iterative graph algorithms as joins and aggregations.
 
-A graph is a table of links with non-null ``source`` and ``target`` and at most one link per ordered
-pair. The state of an iteration stays on the executors and is checkpointed to the shared folder, so
-losing an executor costs only the steps since the last checkpoint.
+A graph is a table of links between numbered nodes, with non-null ``source`` and ``target`` and at
+most one link per ordered pair. The state of an iteration stays on the executors and is checkpointed
+to the shared folder, so losing an executor costs only the steps since the last checkpoint.
 """
 
 from pyspark.sql import DataFrame
@@ -14,11 +14,11 @@ from tripmart.runtime import checkpoint
 # Rows of a few numbers each; this many take some tens of megabytes.
 BROADCAST_LIMIT_ROWS = 1_000_000
 
-_STEPS_PER_CHECKPOINT = 8
+_STEPS_PER_CHECKPOINT = 6
 _HUB_RETAINS = 0.5
 
 
-def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
+def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
     """Weighted PageRank over links with a ``weight``: one ``score`` per ``node``, adding up to 1.
 
     Random jumps, and everything that leaves a node without links, pass through an extra hub node
@@ -35,11 +35,11 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
         .groupBy("node")
         .agg(F.sum("weight").alias("leaving"))
     )
-    n = nodes.count()
+    n, lowest = nodes.agg(F.count("*"), F.min("node")).first()
     if n == 0:
         return nodes.select("node", F.lit(0.0).alias("score"))
 
-    hub = F.lit(None)
+    hub = F.lit(lowest - 1)
     one_row = links.sparkSession.range(1)
     followed = damping * F.col("weight") / F.col("leaving")
     jumping = F.when(F.isnull("leaving"), 1.0).otherwise(1 - damping)
@@ -54,18 +54,19 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
     scores = nodes.select("node", F.lit(1 / n).alias("score")).union(
         one_row.select(hub, F.lit((1 - damping) / (1 - _HUB_RETAINS)))
     )
-    at_source = F.col("source").eqNullSafe(F.col("node"))
+    at_source, receiver = F.col("source") == F.col("node"), F.col("target").alias("node")
     received = F.sum(F.col("share") * F.col("score")).alias("score")
     while True:
         earlier = scores
         for _ in range(_STEPS_PER_CHECKPOINT):
-            sent = moves.join(_broadcast_if_few(scores, n + 1), at_source)
-            scores = sent.groupBy(F.col("target").alias("node")).agg(received)
+            # The sum leaves the scores partitioned as the next join needs them.
+            sent = moves.join(scores.hint("shuffle_hash"), at_source)
+            scores = sent.groupBy(receiver).agg(received)
         scores = checkpoint(scores)
         if _distance(scores, earlier) < tolerance:
             break
 
-    scores = scores.where(F.isnotnull("node"))
+    scores = scores.where(F.col("node") != hub)
     return scores.withColumn("score", F.col("score") / scores.agg(F.sum("score")).scalar())
 
 

@@ -20,3 +20,8 @@ def literal_table(
         schema = StructType.fromDDL(schema)
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def no_rows(like: DataFrame) -> DataFrame:
+    """An empty table with the columns of another, to give a union its shape."""
+    return literal_table(like.sparkSession, [], like.schema)

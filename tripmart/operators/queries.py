@@ -9,14 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.operators import cleaning, columns, dimensions, facts, ranking
 from tripmart.schema import FACT_COLUMNS, PICKUP
-from tripmart.sources.tables import (
-    GREEN,
-    YELLOW,
-    YELLOW_OLD,
-    read_bundle,
-    read_facts,
-    read_zones,
-)
+from tripmart.sources.tables import GREEN, YELLOW, YELLOW_OLD, read_bundle, read_facts, read_zones
 
 
 def normalize_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,7 +19,8 @@ def normalize_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fill_surcharges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set missing surcharges to 0 in the old layout, which has only two of the three."""
-    return cleaning.fill_surcharges(cleaning.standard_names(read_bundle(spark, data_dir, YELLOW_OLD)))
+    old_layout = columns.normalize_columns(read_bundle(spark, data_dir, YELLOW_OLD))
+    return cleaning.fill_surcharges(old_layout)
 
 
 def drop_missing_required(spark: SparkSession, data_dir: str) -> DataFrame:

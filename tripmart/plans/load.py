@@ -95,15 +95,20 @@ def load_star(
     write(warehouse, cluster_fact(facts) if cluster else facts)
 
 
+def clustered_facts(spark: SparkSession, cleaned: Sequence[CleanMonth]) -> DataFrame:
+    """The facts of freshly cleaned months, laid out by pickup time."""
+    facts = union_all(project_fact(month.read(spark)) for month in cleaned)
+    return cluster_fact(facts, row_count=sum(month.rows_kept for month in cleaned))
+
+
 def load_months(warehouse: Warehouse, cleaned: Sequence[CleanMonth]) -> None:
     """Make each cleaned month the whole content of that month in the existing fact table.
 
     A new month is simply added. Unlike appending, this is safe to repeat after a failure.
     """
-    facts = union_all(project_fact(month.read(warehouse.spark)) for month in cleaned)
     warehouse.replace_months(
         FACT_TABLE,
-        cluster_fact(facts),
+        clustered_facts(warehouse.spark, cleaned),
         filled=[month.month for month in cleaned if month.rows_kept],
         emptied=[month.month for month in cleaned if not month.rows_kept],
     )

@@ -4,6 +4,8 @@ Each runs its job in scratch space and returns what it then reads back, so the d
 changed.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,8 +13,8 @@ from tripmart.functions.clock import calendar_date
 from tripmart.functions.money import sum_dollars
 from tripmart.operators import facts as fact_rows
 from tripmart.operators.cleaning import clean_trips
-from tripmart.operators.columns import union_all
-from tripmart.operators.literals import literal_table
+from tripmart.operators.columns import normalize_columns, union_all
+from tripmart.operators.literals import literal_table, no_rows
 from tripmart.plans import backfill, load, upkeep
 from tripmart.plans.clean import clean_bundle_as_month, clean_files
 from tripmart.plans.publish import publish_delivery
@@ -25,6 +27,7 @@ from tripmart.schema import (
     PICKUP,
     PICKUP_ZONE,
     RATECODE_TABLE,
+    SOURCE_FILE,
     SOURCE_MONTH,
     STAR_TABLES,
     ZONE_TABLE,
@@ -47,8 +50,10 @@ from tripmart.storage import join
 
 def clean_monthly_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean each monthly file into a saved copy, and return the rows of all copies."""
-    landing = land(read_bundle(spark, data_dir, YELLOW))
-    report = clean_files(spark, landing, _staging(spark))
+    bundle = read_bundle(spark, data_dir, YELLOW)
+    report = clean_files(spark, land(bundle), _staging(spark))
+    if not report.months:
+        return no_rows(normalize_columns(bundle).withColumnRenamed(SOURCE_FILE, SOURCE_MONTH))
     return union_all(
         copy.read(spark).select(F.lit(copy.month).alias(SOURCE_MONTH), "*")
         for copy in report.months
@@ -209,6 +214,20 @@ def cluster_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(in_parallel(spark, store, keys))
 
 
+def remove_repeated_facts(
+    spark: SparkSession, data_dir: str, months: Iterable[str] = ("2024-05",)
+) -> DataFrame:
+    """Repair months that were partly appended twice; give every month's totals afterwards."""
+    warehouse = _warehouse_with(read_facts(spark, data_dir))
+    upkeep.remove_repeated_facts(warehouse, months)
+    return monthly_totals(warehouse.facts())
+
+
+def storage_footprint(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the facts by month and show how many files and bytes each month takes."""
+    return upkeep.storage_footprint(_warehouse_with(read_facts(spark, data_dir)))
+
+
 def _staging(spark: SparkSession) -> str:
     return scratch_folder(spark, "cleaned")
 

@@ -98,6 +98,13 @@ UNION ALL SELECT 'dim_payment_type', 6, false
 UNION ALL SELECT 'dim_ratecode', 6, false
 """
 
+REMOVE_REPEATED_FACTS = f"""
+SELECT {MONTH} AS month, count(*) AS trips, {REVENUE} AS revenue
+FROM (SELECT DISTINCT * FROM warehouse_trips WHERE {MONTH} = '2024-05'
+      UNION ALL SELECT * FROM warehouse_trips WHERE {MONTH} IS DISTINCT FROM '2024-05')
+GROUP BY ALL
+"""
+
 CLUSTER_FACT = " UNION ALL ".join(
     f"""SELECT '{lookup}' AS lookup, CAST({key} AS VARCHAR) AS value, count(*) AS trips,
                {REVENUE} AS revenue

@@ -1,8 +1,13 @@
 """Maintenance of a loaded warehouse."""
 
-from tripmart.months import months_of
-from tripmart.operators.facts import cluster_fact
-from tripmart.schema import FACT_TABLE, PICKUP, STAR_TABLES
+from collections.abc import Iterable
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tripmart.months import check_months, months_of
+from tripmart.operators.facts import cluster_fact, select_months
+from tripmart.schema import FACT_TABLE, PICKUP, PICKUP_MONTH, STAR_TABLES
 from tripmart.sources.warehouse import Warehouse
 
 
@@ -26,3 +31,30 @@ def recluster_facts(warehouse: Warehouse, by: str = PICKUP, table: str = FACT_TA
     Rewriting in place also merges the small files that repeated appends leave behind.
     """
     warehouse.replace(table, cluster_fact(warehouse.facts(), by))
+
+
+def remove_repeated_facts(warehouse: Warehouse, months: Iterable[str]) -> None:
+    """Keep one of each set of identical facts in the given months, and leave all others alone.
+
+    This repairs a month that was appended twice after its raw file is gone. Rows that the vendor
+    itself reported twice go as well, so where the file still exists, merge it again instead.
+    """
+    facts = select_months(warehouse.facts(), check_months(months))
+    sizes = dict(facts.groupBy(PICKUP_MONTH).count().collect())
+    distinct = cluster_fact(facts.distinct(), row_count=sum(sizes.values()))
+    warehouse.replace_months(FACT_TABLE, distinct, filled=list(sizes))
+
+
+def storage_footprint(warehouse: Warehouse) -> DataFrame:
+    """Trips, files and bytes per month of the facts. Many small files call for reclustering."""
+    return (
+        warehouse.facts()
+        .groupBy(PICKUP_MONTH, "_metadata.file_name", "_metadata.file_size")
+        .count()
+        .groupBy(F.col(PICKUP_MONTH).alias("month"))
+        .agg(
+            F.sum("count").alias("trips"),
+            F.count("*").alias("files"),
+            F.sum("file_size").alias("bytes"),
+        )
+    )

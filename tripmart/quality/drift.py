@@ -48,8 +48,11 @@ def value_drift(old_raw: DataFrame, new_raw: DataFrame) -> DataFrame:
     """
 
     def values(raw: DataFrame, is_old: bool) -> DataFrame:
-        trips = clean_trips(raw).withColumns({"trip_seconds": trip_seconds(), "is_old": F.lit(is_old)})
-        return trips.unpivot("is_old", list(DRIFT_MEASURES), "measure", "value")
+        return (
+            clean_trips(raw)
+            .withColumns({"trip_seconds": trip_seconds(), "is_old": F.lit(is_old)})
+            .unpivot("is_old", list(DRIFT_MEASURES), "measure", "value")
+        )
 
     histogram = (
         values(old_raw, True)

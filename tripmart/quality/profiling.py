@@ -5,9 +5,9 @@ The functions take datasets by name, each a table of raw trips with ``source_fil
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StructField
+from pyspark.sql.types import DataType, NumericType, StructField
 
 from tripmart.functions.values import as_column, nan_to_null
 from tripmart.operators.cleaning import standard_names
@@ -50,8 +50,9 @@ def describe_files(spark: SparkSession, datasets: Mapping[str, Sequence[TripFile
         )
 
     entries = [(dataset, file) for dataset, files in datasets.items() for file in files]
+    shape = f"dataset string, {SOURCE_FILE} string, n_columns int, {PICKUP} timestamp_ntz"
     return (
-        union_all(in_parallel(spark, pickups, entries))
+        union_all(in_parallel(spark, pickups, entries) or [literal_table(spark, [], shape)])
         .groupBy("dataset", SOURCE_FILE)
         .agg(
             F.count("*").alias("n_rows"),
@@ -83,45 +84,46 @@ def preview_files(datasets: Mapping[str, DataFrame], n: int = 5) -> DataFrame:
 def column_profile(datasets: Mapping[str, DataFrame]) -> DataFrame:
     """Per column: nulls and NaN apart, the exact number of other values, and their range.
 
-    All columns are profiled in one scan. Cells are counted per column and value, so a task sends
-    on each value once and a column of many values spreads over all reducers.
+    Cells are counted per column and value, so a task sends on each value once and a column of many
+    values spreads over all reducers. Columns of one type share such a count, which reads every
+    column once and compares values in their own type.
     """
     columns = [(name, field) for name, raw in datasets.items() for field in file_columns(raw)]
-    # A cell keeps its own type in a slot of that type, so that no two values become equal.
-    types = list(dict.fromkeys(field.dataType for _, field in columns))
-    slots = {f"slot_{position}": kind for position, kind in enumerate(types)}
-    empty = {slot: F.lit(None).cast(kind).alias(slot) for slot, kind in slots.items()}
-
-    def cell(number: int, field: StructField) -> Column:
-        slot = f"slot_{types.index(field.dataType)}"
-        filled = empty | {slot: as_column(field.name).alias(slot)}
-        return F.struct(F.lit(number).alias("number"), *filled.values())
-
-    def cells(dataset: str) -> DataFrame:
-        own = [cell(i, field) for i, (name, field) in enumerate(columns) if name == dataset]
-        return datasets[dataset].select(F.inline(F.array(*own)))
-
-    numeric = [F.col(s).cast("double") for s, kind in slots.items() if isinstance(kind, NumericType)]
-    number = F.coalesce(*numeric, F.lit(None).cast("double"))
-    is_null = F.least(F.lit(True), *map(F.isnull, slots))
-    profile = (
-        union_all(map(cells, datasets))
-        .groupBy("number", *slots)
-        .count()
-        .groupBy("number")
-        .agg(
-            F.sum("count").alias("n_rows"),
-            F.sum(F.when(is_null, F.col("count"))).alias("n_null"),
-            F.sum(F.when(F.isnan(number), F.col("count"))).alias("n_nan"),
-            F.count_if(~is_null & ~F.isnan(number)).alias("n_distinct"),
-            F.min(nan_to_null(number)).alias("min_value"),
-            F.max(nan_to_null(number)).alias("max_value"),
-        )
+
+    def cells(dataset: str, kind: DataType) -> DataFrame | None:
+        numbered = [
+            F.struct(F.lit(number).alias("number"), as_column(field.name).alias("value"))
+            for number, (name, field) in enumerate(columns)
+            if name == dataset and field.dataType == kind
+        ]
+        return datasets[dataset].select(F.inline(F.array(*numbered))) if numbered else None
+
+    profile = union_all(
+        _profile_cells(union_all(filter(None, (cells(name, kind) for name in datasets))), kind)
+        for kind in dict.fromkeys(field.dataType for _, field in columns)
     )
     names = literal_table(
         profile.sparkSession,
-        [(i, name, field.name) for i, (name, field) in enumerate(columns)],
+        [(number, name, field.name) for number, (name, field) in enumerate(columns)],
         "number int, dataset string, column_name string",
     )
     counts = ["n_rows", "n_null", "n_nan", "n_distinct"]
     return names.join(profile, "number", "left").drop("number").fillna(0, subset=counts)
+
+
+def _profile_cells(cells: DataFrame, kind: DataType) -> DataFrame:
+    as_number = (F.col("value") if isinstance(kind, NumericType) else F.lit(None)).cast("double")
+    is_null, is_nan = F.isnull("value"), F.isnan(as_number)
+    return (
+        cells.groupBy("number", "value")
+        .count()
+        .groupBy("number")
+        .agg(
+            F.sum("count").alias("n_rows"),
+            F.sum(F.when(is_null, F.col("count"))).alias("n_null"),
+            F.sum(F.when(is_nan, F.col("count"))).alias("n_nan"),
+            F.count_if(~is_null & ~is_nan).alias("n_distinct"),
+            F.min(nan_to_null(as_number)).alias("min_value"),
+            F.max(nan_to_null(as_number)).alias("max_value"),
+        )
+    )

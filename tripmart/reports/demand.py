@@ -108,7 +108,7 @@ def _median_of(columns: Sequence[str]) -> Column:
 
 
 def zone_busiest_hour(facts: DataFrame) -> DataFrame:
-    """Each zone's most pickups within sixty minutes, and the first pickup that starts such a span."""
+    """Each zone's most pickups within sixty minutes, and when the first such span starts."""
     pickups = facts.where(F.isnotnull(PICKUP_ZONE))
     spans = count_nearby(pickups, [PICKUP_ZONE], PICKUP, before=0, after=HOUR_SECONDS - 1)
     return highest_point(spans, [PICKUP_ZONE], "nearby").select(
@@ -146,8 +146,9 @@ def fleet_share_by_borough(
         month = month_key(PICKUP).alias("month")
         return clean_trips(raw).select(month, PICKUP_ZONE, F.lit(is_green).alias("is_green"))
 
+    fleets = [pickups(raw, False) for raw in yellow] + [pickups(raw, True) for raw in green]
     by_zone = (
-        union_all([*(pickups(raw, False) for raw in yellow), *(pickups(raw, True) for raw in green)])
+        union_all(fleets)
         .groupBy("month", PICKUP_ZONE)
         .agg(F.count("*").alias("trips"), F.count_if("is_green").alias("green"))
     )

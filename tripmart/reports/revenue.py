@@ -16,6 +16,7 @@ from tripmart.functions.trips import cost_per_mile, incident_causes, incident_fl
 from tripmart.operators.cleaning import clean_trips, filter_positive_distance, filter_positive_total
 from tripmart.operators.columns import union_all
 from tripmart.operators.dimensions import name_zones, with_borough
+from tripmart.operators.literals import literal_table
 from tripmart.operators.order_statistics import MEDIAN, continuous_statistics, trimmed_mean
 from tripmart.operators.series import with_lags
 from tripmart.schema import DROPOFF_ZONE, PICKUP, PICKUP_MONTH, PICKUP_ZONE, ROUTE, SURCHARGES
@@ -47,11 +48,16 @@ def payment_rate_cube(
         .withColumnsRenamed({"payment_description": "payment", "ratecode_description": "ratecode"})
         .fillna(UNLISTED)
     )
-    return (
+    cube = (
         described.cube("payment", "ratecode")
         .agg(F.sum("trips").alias("trips"), *(sum_cents(c).alias(c) for c in ("revenue", "tips")))
         .fillna(SUBTOTAL)
     )
+    # Spark's cube of no rows lacks the grand total.
+    grand_total = literal_table(
+        facts.sparkSession, [(SUBTOTAL, SUBTOTAL)], "payment string, ratecode string"
+    )
+    return cube.join(grand_total, ["payment", "ratecode"], "full").fillna(0)
 
 
 def zone_revenue_rollup(facts: DataFrame, zones: DataFrame) -> DataFrame:

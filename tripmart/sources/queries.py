@@ -2,7 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tripmart.operators.columns import normalize_columns, union_all
+from tripmart.operators.literals import no_rows
 from tripmart.runtime import scratch_folder
+from tripmart.schema import SOURCE_FILE
 from tripmart.sources import csv_files, trip_files
 from tripmart.sources.bundles import land
 from tripmart.sources.tables import GREEN_OLD, YELLOW, YELLOW_OLD, read_bundle, read_facts
@@ -16,14 +19,13 @@ def scan_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_year(spark: SparkSession, data_dir: str, year: int = 2022) -> DataFrame:
     """Read one year of the green fleet's monthly files, each row with the month of its file."""
-    landing = land(read_bundle(spark, data_dir, GREEN_OLD))
-    return trip_files.scan_year(spark, landing, year, fleet="green")
+    return _scan_landed([read_bundle(spark, data_dir, GREEN_OLD)], [year], "green")
 
 
 def union_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read two years of monthly files as one table although their layouts differ."""
-    landing = land(read_bundle(spark, data_dir, YELLOW_OLD), read_bundle(spark, data_dir, YELLOW))
-    return trip_files.scan_year(spark, landing, 2022, 2025)
+    bundles = [read_bundle(spark, data_dir, name) for name in (YELLOW_OLD, YELLOW)]
+    return _scan_landed(bundles, [2022, 2025], "yellow")
 
 
 def export_fact_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,3 +33,10 @@ def export_fact_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     path = join(scratch_folder(spark, "export"), "fact_trips")
     csv_files.export_fact_csv(read_facts(spark, data_dir), path)
     return csv_files.scan_fact_csv(spark, path, times_as_text=True)
+
+
+def _scan_landed(bundles: list[DataFrame], years: list[int], fleet: str) -> DataFrame:
+    """The result has the columns of all the bundles' layouts, whichever months are absent."""
+    rows = trip_files.scan_year(bundles[0].sparkSession, land(*bundles), *years, fleet=fleet)
+    layouts = (no_rows(normalize_columns(bundle.drop(SOURCE_FILE))) for bundle in bundles)
+    return union_all([rows, *layouts])

@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from tripmart.months import check_month, file_month, monthly_file_name, months_of
 from tripmart.operators.columns import union_months
+from tripmart.operators.literals import literal_table
 from tripmart.runtime import in_parallel
 from tripmart.schema import SOURCE_FILE, SOURCE_MONTH
 from tripmart.storage import Storage, base_name, escape_glob, join
@@ -66,14 +67,13 @@ def scan_files(spark: SparkSession, files: Iterable[TripFile]) -> DataFrame:
             "*",
         )
 
-    return union_months(in_parallel(spark, scan, files))
+    nothing = literal_table(spark, [], f"{SOURCE_FILE} string, {SOURCE_MONTH} string")
+    return union_months(in_parallel(spark, scan, files) or [nothing])
 
 
 def scan_year(spark: SparkSession, folder: str, *years: int, fleet: str = "yellow") -> DataFrame:
     """Read the monthly files of one or more years with ``source_month``, skipping absent ones."""
     files = [file for year in years for file in list_year(spark, folder, year, fleet)]
-    if not files:
-        raise FileNotFoundError(f"{folder} holds no {fleet} trip file of {list(years)}")
     return scan_files(spark, files).drop(SOURCE_FILE)
 
 
@@ -83,5 +83,8 @@ def write_clean(clean: DataFrame, folder: str, month: str) -> str:
     The month goes into the name, so the copy can be read and cleaned like any other trip file.
     """
     path = join(folder, f"clean_{check_month(month)}.parquet")
+    _, target = Storage(clean.sparkSession).resolve(path)
+    if any(f"{target.toUri().getRawPath()}/" in f"{file}/" for file in clean.inputFiles()):
+        raise ValueError(f"Saving to {path} would overwrite the job's own input")
     clean.drop(SOURCE_MONTH).write.mode("overwrite").parquet(path)
     return path

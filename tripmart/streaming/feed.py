@@ -1,5 +1,6 @@
 """The landing folder as a stream of raw trips."""
 
+import re
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -50,7 +51,7 @@ class Feed:
     def _file_name(self) -> Column:
         """The entry of the landing folder that a row came in, be it a file or a folder of parts."""
         _, landing = Storage(self.spark).resolve(self.landing)
-        # A file's address is "scheme:/a/b" or "scheme://host/a/b", with percent escapes.
-        pattern = rf"^[^/]*(?://[^/]*)?(?:/[^/]+){{{landing.depth()}}}/([^/]+)"
-        escaped = F.regexp_extract("_metadata.file_path", pattern, 1)
+        folder = re.escape(landing.toUri().getRawPath().rstrip("/"))
+        escaped = F.regexp_extract("_metadata.file_path", rf"{folder}(?<!/)/([^/]+)", 1)
+        # The path is a URI, in which a plus sign stands for itself rather than for a space.
         return F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))

@@ -91,19 +91,19 @@ def monitor_quality(feed: Feed, output: str) -> StreamingQuery:
 def read_quality_counts(feed: Feed, output: str) -> DataFrame:
     """The rows that ``monitor_quality`` has seen so far, per file and outcome."""
     schema = f"{SOURCE_FILE} string, {OUTCOME} string, n_rows bigint"
-    return read_stored(feed.spark, totals_path(output), schema).select(SOURCE_FILE, OUTCOME, "n_rows")
+    return read_stored(feed.spark, totals_path(output), schema)
 
 
 def read_kept(feed: Feed, output: str) -> DataFrame:
     """The rows that passed ``monitor_quality``, as delivered."""
     judged = read_stored(feed.spark, _rows_path(output), _judged_schema(feed))
-    return judged.where(F.col(OUTCOME) == rules.KEPT).drop(OUTCOME, BATCH)
+    return judged.where(F.col(OUTCOME) == rules.KEPT).drop(OUTCOME)
 
 
 def read_quarantine(feed: Feed, output: str) -> DataFrame:
     """The rows that ``monitor_quality`` set aside, as delivered, with the rule they failed."""
     judged = read_stored(feed.spark, _rows_path(output), _judged_schema(feed))
-    return judged.where(F.col(OUTCOME) != rules.KEPT).drop(BATCH)
+    return judged.where(F.col(OUTCOME) != rules.KEPT)
 
 
 def _rows_path(output: str) -> str:

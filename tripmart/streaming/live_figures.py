@@ -33,11 +33,12 @@ def track_monthly_kpis(feed: Feed, output: str) -> StreamingQuery:
 def read_monthly_kpis(feed: Feed, output: str) -> DataFrame:
     """The figures that ``track_monthly_kpis`` has stored."""
     figures = "trips bigint, revenue double, avg_minutes double, incidence_rate double"
-    stored = read_stored(feed.spark, totals_path(output), f"month string, {figures}")
-    return stored.select("month", "trips", "revenue", "avg_minutes", "incidence_rate")
+    return read_stored(feed.spark, totals_path(output), f"month string, {figures}")
 
 
-def track_top_zones(feed: Feed, output: str, zones: DataFrame | None, k: int = 10) -> StreamingQuery:
+def track_top_zones(
+    feed: Feed, output: str, zones: DataFrame | None, k: int = 10
+) -> StreamingQuery:
     """Store the ranking of the ``k`` best pickup zones after every batch.
 
     The state holds the revenue of every zone, since any of them may yet enter the ranking.

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from tripmart.functions.values import as_column
 from tripmart.operators.literals import literal_table
 from tripmart.storage import Storage, escape_glob, join
 
@@ -24,10 +25,12 @@ def overwrite_partitions(rows: DataFrame, path: str, *partitions: str) -> None:
 
 
 def read_stored(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Read a job's output, which has no rows until the first batch has written some."""
+    """Read the given columns of a job's output, which has no rows until a batch writes some."""
+    nothing = literal_table(spark, [], schema)
     if not Storage(spark).exists(path):
-        return literal_table(spark, [], schema)
-    return spark.read.schema(schema).parquet(escape_glob(path))
+        return nothing
+    stored = spark.read.schema(schema).parquet(escape_glob(path))
+    return stored.select(*map(as_column, nothing.columns))
 
 
 @dataclass(frozen=True)
