@@ -140,3 +140,12 @@ def test_export_is_what_a_bulk_loader_expects(spark, tmp_path):
         "1,2025-03-09 02:30:00,2025-03-09 14:00:00,1,2.0,1,1,2,1,8.0,,0.0,10.0,0.0,0.0",
     ]
     assert_rows(scan_fact_csv(spark, str(folder)), as_tuples(facts))
+
+
+@pytest.mark.parametrize("name", ["notes.txt", ".settings"])
+def test_an_export_never_takes_the_place_of_other_files(spark, tmp_path, name):
+    (tmp_path / name).write_text("keep me")
+    for path in (tmp_path, tmp_path / name):
+        with pytest.raises(FileExistsError):
+            export_fact_csv(facts_of(spark, [trip()]), str(path))
+    assert (tmp_path / name).read_text() == "keep me"

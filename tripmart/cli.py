@@ -236,7 +236,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("tripmart").setLevel(logging.INFO)
     try:
         args.run(args)
-    except (BackfillError, FileNotFoundError, ValueError) as error:
+    except (BackfillError, OSError, ValueError) as error:
         log.error("%s: %s", type(error).__name__, error)
         return 1
     return 0

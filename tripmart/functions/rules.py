@@ -11,6 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tripmart.functions.clock import is_in_month
+from tripmart.functions.reuse import built_once
 from tripmart.functions.values import is_positive, is_present
 from tripmart.schema import DROPOFF, PICKUP, SOURCE_MONTH
 
@@ -56,11 +57,13 @@ def fails(rule: Column) -> Column:
     return ~F.coalesce(rule, F.lit(False))
 
 
+@built_once
 def is_clean(ignoring: str | None = None) -> Column:
     """Whether a row passes all rules, or all but the named one."""
     return reduce(and_, (rule for name, rule in quality_rules().items() if name != ignoring))
 
 
+@built_once
 def outcome() -> Column:
     """The name of the first rule that a row fails, or ``kept``."""
     failures = (F.when(fails(rule), name) for name, rule in quality_rules().items())

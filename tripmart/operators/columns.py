@@ -1,11 +1,10 @@
 """Evening out the differences between file layouts: case, missing columns and NaN."""
 
+import math
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 
-from tripmart.functions.values import nan_to_null
-
 
 def normalize_columns(rows: DataFrame, strip: bool = False) -> DataFrame:
     """Lower-case all column names, and trim them too if ``strip``."""
@@ -26,8 +25,7 @@ def require_columns(rows: DataFrame, names: Iterable[str]) -> None:
 
 def nans_to_null(rows: DataFrame) -> DataFrame:
     """Turn NaN into null in every floating-point column, leaving one way to be missing."""
-    floating = [name for name, kind in rows.dtypes if kind in ("double", "float")]
-    return rows.withColumns({name: nan_to_null(name) for name in floating})
+    return rows.replace(math.nan, None)
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:

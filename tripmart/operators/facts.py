@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, TimestampNTZType
 
 from tripmart.functions.clock import month_bounds, month_key, truncate_to_second
+from tripmart.functions.reuse import built_once
 from tripmart.functions.values import nan_to_null
 from tripmart.months import check_months
 from tripmart.operators.columns import require_columns
@@ -44,10 +45,13 @@ def project_fact(clean: DataFrame) -> DataFrame:
     trips = clean.withColumnsRenamed(_FACT_NAMES)
     trips = trips.withColumns({fee: F.lit(0.0) for fee in SURCHARGES if fee not in trips.columns})
     require_columns(trips, FACT_COLUMNS)
-    return trips.select(
-        *(_fact_value(field).alias(field.name) for field in FACT_SCHEMA),
-        month_key(PICKUP).alias(PICKUP_MONTH),
-    )
+    return trips.select(*_fact_columns())
+
+
+@built_once
+def _fact_columns() -> tuple[Column, ...]:
+    stored = (_fact_value(field).alias(field.name) for field in FACT_SCHEMA)
+    return *stored, month_key(PICKUP).alias(PICKUP_MONTH)
 
 
 def _fact_value(field: StructField) -> Column:

@@ -5,6 +5,11 @@ most one link per ordered pair. The state of an iteration stays on the executors
 to the shared folder, so losing an executor costs only the steps since the last checkpoint.
 """
 
+import math
+from collections.abc import Sequence
+from itertools import pairwise
+
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,17 +19,18 @@ from tripmart.runtime import checkpoint
 # Rows of a few numbers each; this many take some tens of megabytes.
 BROADCAST_LIMIT_ROWS = 1_000_000
 
-_STEPS_PER_CHECKPOINT = 6
+# The columns for a node's score at the last checkpoint and after each of the steps until the next.
+_TRAIL = [f"score_{step}" for step in range(6)]
 _HUB_RETAINS = 0.5
 
 
-def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
+def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
     """Weighted PageRank over links with a ``weight``: one ``score`` per ``node``, adding up to 1.
 
     Random jumps, and everything that leaves a node without links, pass through an extra hub node
     that links to all others. That leaves the real nodes' proportions as they are and makes a step
-    one join and one sum, with no total over the graph in between. Steps go on until the scores
-    move by less than ``tolerance`` in all.
+    one join and one sum, with no total over the graph in between. Steps go on until one moves the
+    scores by less than ``tolerance`` in all.
     """
     if not 0 <= damping < 1:
         raise ValueError("The damping factor must be at least 0 and below 1")
@@ -39,40 +45,63 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
     if n == 0:
         return nodes.select("node", F.lit(0.0).alias("score"))
 
-    hub = F.lit(lowest - 1)
-    one_row = links.sparkSession.range(1)
+    hub, one_row = F.lit(lowest - 1), links.sparkSession.range(1, numPartitions=1)
     followed = damping * F.col("weight") / F.col("leaving")
     jumping = F.when(F.isnull("leaving"), 1.0).otherwise(1 - damping)
     moves = [
         links.join(nodes, F.col("source") == F.col("node")).select("source", "target", followed),
+        nodes.select("node", "node", F.lit(0.0)),
         nodes.select("node", hub, jumping),
         nodes.select(hub, "node", F.lit((1 - _HUB_RETAINS) / n)),
         one_row.select(hub, hub, F.lit(_HUB_RETAINS)),
     ]
-    moves = checkpoint(union_all(part.toDF("source", "target", "share") for part in moves))
-
-    scores = nodes.select("node", F.lit(1 / n).alias("score")).union(
+    moves = union_all(part.toDF("source", "target", "share") for part in moves)
+    start = nodes.select("node", F.lit(1 / n)).union(
         one_row.select(hub, F.lit((1 - damping) / (1 - _HUB_RETAINS)))
     )
-    at_source, receiver = F.col("source") == F.col("node"), F.col("target").alias("node")
-    received = F.sum(F.col("share") * F.col("score")).alias("score")
-    while True:
-        earlier = scores
-        for _ in range(_STEPS_PER_CHECKPOINT):
-            # The sum leaves the scores partitioned as the next join needs them.
-            sent = moves.join(scores.hint("shuffle_hash"), at_source)
-            scores = sent.groupBy(receiver).agg(received)
-        scores = checkpoint(scores)
-        if _distance(scores, earlier) < tolerance:
-            break
-
+    scores = _steady_state(checkpoint(moves.hint("rebalance", "source")), start, tolerance)
     scores = scores.where(F.col("node") != hub)
     return scores.withColumn("score", F.col("score") / scores.agg(F.sum("score")).scalar())
 
 
-def _distance(scores: DataFrame, earlier: DataFrame) -> float:
-    changes = scores.union(earlier.select("node", -F.col("score"))).groupBy("node").sum("score")
-    return changes.agg(F.sum(F.abs("sum(score)"))).first()[0]
+def _steady_state(moves: DataFrame, scores: DataFrame, tolerance: float) -> DataFrame:
+    """Pass scores along ``moves`` until they settle. Every node must have a move to itself.
+
+    That move carries the node's earlier scores along with the new one. At a checkpoint, the blend
+    of those whose changes cancel best becomes the next start, which halves the number of steps
+    (reduced rank extrapolation).
+    """
+    stays = F.col("source") == F.col("target")
+    carried = [F.max(F.when(stays, F.col(name))).alias(name) for name in _TRAIL]
+    received = [F.sum(F.col("share") * F.col(old)).alias(new) for old, new in pairwise(_TRAIL)]
+    changes = [F.col(new) - F.col(old) for old, new in pairwise(_TRAIL)]
+    measures = [F.sum(F.abs(changes[-1])), *(F.sum(a * b) for a in changes for b in changes)]
+
+    smallest_change = math.inf
+    while True:
+        trail = scores.toDF("node", _TRAIL[0])
+        for step, new_score in enumerate(received, 1):
+            # The sum leaves the scores partitioned as the next join needs them.
+            sent = moves.join(trail.hint("shuffle_hash"), F.col("source") == F.col("node"))
+            trail = sent.groupBy(F.col("target").alias("node")).agg(*carried[:step], new_score)
+        trail = checkpoint(trail)
+        change, *products = trail.agg(*measures).first()
+        scores = trail.select("node", F.col(_TRAIL[-1]).alias("score"))
+        if change < tolerance:
+            return scores
+        # Plain steps always converge, so blending is only kept up while it goes with progress.
+        if change < smallest_change / 2:
+            smallest_change = change
+            blend = zip(_cancelling_weights(products), _TRAIL[1:], strict=True)
+            scores = trail.select("node", sum(weight * F.col(name) for weight, name in blend))
+
+
+def _cancelling_weights(products: Sequence[float]) -> list[float]:
+    """From the dot products of some vectors, the weights adding up to 1 of their shortest blend."""
+    size = math.isqrt(len(products))
+    gram = np.reshape(products, (size, size))
+    weights = np.linalg.solve(gram + 1e-12 * np.diag(gram.diagonal()), np.ones(size))
+    return (weights / weights.sum()).tolist()
 
 
 def shortest_paths(links: DataFrame) -> DataFrame:

@@ -50,9 +50,9 @@ def _stored_form(facts: DataFrame) -> DataFrame:
 
 
 def load_code_dimensions(warehouse: Warehouse) -> None:
-    """Replace the payment type and rate code dimensions."""
-    warehouse.replace(PAYMENT_TABLE, dim_payment_type(warehouse.spark))
-    warehouse.replace(RATECODE_TABLE, dim_ratecode(warehouse.spark))
+    """Replace the payment type and rate code dimensions, each a single file of six rows."""
+    warehouse.replace(PAYMENT_TABLE, dim_payment_type(warehouse.spark).coalesce(1))
+    warehouse.replace(RATECODE_TABLE, dim_ratecode(warehouse.spark).coalesce(1))
 
 
 def load_zones(warehouse: Warehouse, csv_path: str) -> None:

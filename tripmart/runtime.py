@@ -5,7 +5,6 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -15,9 +14,6 @@ from tripmart.storage import Storage, join
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 PARALLEL_JOBS = 6
 
-Item = TypeVar("Item")
-Result = TypeVar("Result")
-
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that all executors share, and make sure checkpoints go there.
@@ -53,7 +49,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def in_parallel(
+def in_parallel[Item, Result](
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
     """Run one Spark job per item, several at a time, and return the results in item order.

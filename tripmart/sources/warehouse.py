@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from tripmart.months import check_months
 from tripmart.runtime import scratch_folder
 from tripmart.schema import FACT_TABLE, PICKUP_MONTH, ZONE_TABLE
-from tripmart.storage import join
+from tripmart.storage import Storage, join
 
 
 @dataclass(frozen=True)
@@ -29,7 +29,10 @@ class Warehouse:
     def create(cls, spark: SparkSession, database: str, location: str | None = None) -> "Warehouse":
         """Open a warehouse, creating its database first if the catalog does not have it."""
         statement = f"CREATE DATABASE IF NOT EXISTS {_identifier(database)}"
-        spark.sql(f"{statement} LOCATION {_text(location)}" if location else statement)
+        if location is not None:
+            _, folder = Storage(spark).resolve(location)
+            statement += f" LOCATION {_text(folder.toString())}"
+        spark.sql(statement)
         return cls(spark, database)
 
     @classmethod

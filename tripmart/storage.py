@@ -44,13 +44,13 @@ class Storage:
         file_system, location = self.resolve(path)
         return file_system.isDirectory(location)
 
-    def names_in(self, folder: str) -> list[str]:
-        """List a folder in name order, without the entries that Spark treats as hidden."""
+    def names_in(self, folder: str, hidden: bool = False) -> list[str]:
+        """List a folder in name order; with ``hidden``, also the entries that Spark skips."""
         file_system, location = self.resolve(folder)
         if not file_system.exists(location):
             raise FileNotFoundError(folder)
         names = (status.getPath().getName() for status in file_system.listStatus(location))
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        return sorted(name for name in names if hidden or not name.startswith(("_", ".")))
 
     def make_folder(self, path: str) -> None:
         file_system, location = self.resolve(path)

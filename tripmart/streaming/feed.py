@@ -13,6 +13,7 @@ from tripmart.storage import Storage, escape_glob, join
 
 # By default Spark ignores a file that is dated a week before the newest one it has seen.
 _NO_AGE_LIMIT = "36500d"
+_SCHEME_AND_HOST = "[^/]*(?://[^/]*)?+"
 
 
 @dataclass(frozen=True)
@@ -52,6 +53,6 @@ class Feed:
         """The entry of the landing folder that a row came in, be it a file or a folder of parts."""
         _, landing = Storage(self.spark).resolve(self.landing)
         folder = re.escape(landing.toUri().getRawPath().rstrip("/"))
-        escaped = F.regexp_extract("_metadata.file_path", rf"{folder}(?<!/)/([^/]+)", 1)
+        escaped = F.regexp_extract("_metadata.file_path", f"^{_SCHEME_AND_HOST}{folder}/([^/]+)", 1)
         # The path is a URI, in which a plus sign stands for itself rather than for a space.
         return F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
