@@ -5,7 +5,7 @@ from tests.comparing import assert_rows
 from tests.test_warehouse import trips_by_month
 from tripmart.catalog import ready_made_queries
 from tripmart.cli import main
-from tripmart.schema import FACT_TABLE, STAR_TABLES
+from tripmart.schema import STAR_TABLES
 from tripmart.sources.csv_files import scan_fact_csv
 from tripmart.sources.database import Database
 from tripmart.streaming.feed import Feed
@@ -59,11 +59,13 @@ def test_publish_can_save_its_figures(spark, command, tmp_path):
     assert_rows(figures.where("panel = 'zones'"), [("zones", "Quay (1)", 30.0)])
 
 
-def test_load_database(spark, command):
+def test_the_star_schema_and_dashboard_work_from_a_database_too(spark, command):
     database = Database.embedded(spark)
     command("clean @raw @clean")
-    command(f"load-database @clean --url {database.url}")
-    assert database.read(FACT_TABLE).count() == 3
+    command(f"load-database @clean {database.url} --zones @zones")
+    assert [database.read(table).count() for table in STAR_TABLES] == [3, 6, 6, 1]
+    shown = command(f"dashboard --months 2024-12 --url {database.url}")
+    assert "2024-12-01/2024-12-01" in shown and "Quay (1)" in shown
 
 
 def test_stream(spark, command, tmp_path):

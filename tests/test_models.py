@@ -27,6 +27,17 @@ def data_dir(request):
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(scope="module", params=["as it is", "flooded with copies of one trip"])
+def training_dir(request, spark, sample_dir, tmp_path_factory):
+    if request.param == "as it is":
+        return sample_dir
+    folder = tmp_path_factory.mktemp("flooded")
+    odd_one = trip("2023-05-02 17:00", 9000, vendorid=2, pulocationid=114, payment_type_id=4)
+    flooded = read_facts(spark, sample_dir).union(facts_of(spark, [odd_one] * 12_000))
+    flooded.write.parquet(str(folder / "warehouse_trips.parquet"))
+    return str(folder)
+
+
 def as_pandas(rows):
     return rows.toArrow().to_pandas()
 
@@ -59,11 +70,11 @@ def test_every_later_trip_gets_a_plausible_duration(spark, data_dir):
     assert rows.groupby(predicted.columns[:4], dropna=False).predicted_minutes.nunique().max() == 1
 
 
-def test_predicted_durations_beat_the_median_by_far(spark, sample_dir):
+def test_predicted_durations_beat_the_median_by_far(spark, sample_dir, training_dir):
     earlier = f"""SELECT median({sql.SECONDS}) / 60 FROM warehouse_trips
                   WHERE {MEASURED} AND NOT {LATER}"""
     [(median,)] = as_tuples(run_sql(earlier, sample_dir))
-    rows = as_pandas(queries.predict_trip_minutes(spark, sample_dir))
+    rows = as_pandas(queries.predict_trip_minutes(spark, training_dir))
     error = (rows.predicted_minutes - rows.actual_minutes).abs().mean()
     assert error <= 0.6 * (rows.actual_minutes - median).abs().mean()
 
@@ -84,10 +95,10 @@ def test_every_later_trip_gets_a_risk(spark, data_dir):
     assert as_pandas(scored).risk.between(0, 1).all()
 
 
-def test_risk_ranks_incidents_higher_and_is_calibrated(spark, sample_dir):
+def test_risk_ranks_incidents_higher_and_is_calibrated(spark, training_dir):
     # Cleaning observes its queries, and scoring must still work in a session that has done so.
     spark.range(1).observe(Observation(), F.count("*")).collect()
-    rows = as_pandas(queries.predict_incidents(spark, sample_dir))
+    rows = as_pandas(queries.predict_incidents(spark, training_dir))
     hits, misses = rows.incident.sum(), (1 - rows.incident).sum()
     area = (rows.risk.rank()[rows.incident == 1].sum() - hits * (hits + 1) / 2) / (hits * misses)
     assert area >= 0.68

@@ -1,5 +1,6 @@
 """Every ready-made query that has a definition in SQL returns what that definition does."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
@@ -29,25 +30,38 @@ def definition(name: str) -> str | None:
 
 
 DEFINED = [name for name in QUERIES if definition(name)]
-
-
-def check(spark, name, data_dir):
-    assert_matches_sql(QUERIES[name](spark, data_dir), definition(name), data_dir, name in IN_ORDER)
-
-
-@pytest.mark.parametrize("name", DEFINED)
-def test_on_realistic_trips(spark, sample_dir, name):
-    check(spark, name, sample_dir)
-
-
-@pytest.mark.parametrize("name", DEFINED)
-def test_on_edge_cases(spark, odd_dir, name):
-    check(spark, name, odd_dir)
-
-
-@pytest.mark.parametrize("name", [name for name in DEFINED if name not in NEED_A_FILE])
-def test_on_empty_tables(spark, empty_dir, name):
-    check(spark, name, empty_dir)
+CASES = [
+    (name, folder)
+    for folder in ("sample_dir", "odd_dir", "empty_dir")
+    for name in DEFINED
+    if folder != "empty_dir" or name not in NEED_A_FILE
+]
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """Run the selected cases side by side; on little data, one alone leaves most cores idle."""
+
+    def compare(name, data_dir):
+        result = QUERIES[name](spark, data_dir)
+        assert_matches_sql(result, definition(name), data_dir, ordered=name in IN_ORDER)
+
+    selected = [
+        (item.callspec.params["name"], item.callspec.params["folder"])
+        for item in request.session.items
+        if "comparisons" in item.fixturenames
+    ]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (name, folder): pool.submit(compare, name, request.getfixturevalue(folder))
+        for name, folder in selected
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize(("name", "folder"), CASES)
+def test_query_matches_its_sql(comparisons, name, folder):
+    comparisons[name, folder].result()
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in DEFINED])

@@ -11,14 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from tripmart import __doc__ as summary
 from tripmart.catalog import ready_made_queries
 from tripmart.dashboard.refresh import refresh_dashboard
-from tripmart.operators.dimensions import dim_taxi_zone
 from tripmart.operators.facts import LOOKUP_KEYS
 from tripmart.plans import load, upkeep
 from tripmart.plans.backfill import BackfillError, backfill_year
 from tripmart.plans.clean import CleaningReport, clean_files
 from tripmart.plans.publish import publish_delivery
-from tripmart.schema import FACT_TABLE, PICKUP
-from tripmart.sources.csv_files import export_fact_csv, scan_zone_csv
+from tripmart.schema import FACT_TABLE, PICKUP, ZONE_TABLE
+from tripmart.sources.csv_files import export_fact_csv
 from tripmart.sources.database import LOAD_MODES, Database
 from tripmart.sources.trip_files import list_trip_files
 from tripmart.sources.warehouse import Warehouse
@@ -45,6 +44,7 @@ _ARGUMENTS = {
     "landing": {"help": "the folder in which the raw monthly files arrive"},
     "destination": {"help": "the folder to write to"},
     "zones_csv": {"help": "the zone lookup CSV"},
+    "url": {"help": "the database's JDBC address"},
     "year": {"type": int, "help": "a pickup year"},
     "months": {"nargs": "+", "metavar": "YYYY-MM"},
     "job": {"choices": list(_STREAMS)},
@@ -62,9 +62,9 @@ _ARGUMENTS = {
     "--month": {"metavar": "YYYY-MM", "help": "the files' month, whatever their names say"},
     "--months": {"nargs": "+", "metavar": "YYYY-MM", "help": "default: all"},
     "--mode": {"choices": LOAD_MODES, "default": "replace", "help": "default: %(default)s"},
-    "--no-dimensions": {"action": "store_true", "help": "leave the code dimensions as they are"},
+    "--no-dimensions": {"action": "store_true", "help": "leave the dimensions as they are"},
     "--no-layout": {"action": "store_true", "help": "do not arrange or index facts for lookups"},
-    "--url": {"required": True, "help": "the database's JDBC address"},
+    "--url": {"help": "read from this JDBC address instead of the warehouse"},
     "--connections": {"type": int, "default": 8, "help": "default: %(default)s"},
     "--by": {"choices": LOOKUP_KEYS, "default": PICKUP, "help": "default: %(default)s"},
     "--table": {"default": FACT_TABLE, "help": "the table to write (default: %(default)s)"},
@@ -73,6 +73,8 @@ _ARGUMENTS = {
     "--rows": {"type": int, "default": 100, "help": "rows to show (default: %(default)s)"},
 }
 _WAREHOUSE = ("--database", "--location")
+_LOADING = ("--mode", "--no-dimensions", "--no-layout")
+_RECOVERY = ("--attempts", "--wait", "--keep-other-months", "--resume")
 _RESULT = ("--output", "--rows")
 
 
@@ -112,11 +114,12 @@ def load_zones(args: Namespace) -> None:
 
 
 def load_database(args: Namespace) -> None:
-    """Bulk-load cleaned files into a relational database over JDBC."""
-    login = {key: os.environ[name] for key, name in _JDBC_VARIABLES.items() if name in os.environ}
-    database = Database(_session(), args.url, login, args.connections)
+    """Bulk-load cleaned files and the dimensions into a relational database over JDBC."""
+    database = _database(args)
     paths = [file.path for file in list_trip_files(database.spark, args.cleaned)]
     load.load_database(database, paths, args.mode, args.table, not args.no_layout)
+    if not args.no_dimensions:
+        load.load_database_dimensions(database, args.zones)
 
 
 def merge(args: Namespace) -> None:
@@ -132,9 +135,14 @@ def publish(args: Namespace) -> None:
 
 def dashboard(args: Namespace) -> None:
     """Compute all dashboard panels for a selection of months."""
-    warehouse = _warehouse(args)
-    figures = refresh_dashboard(warehouse.facts(), warehouse.zones(), args.months)
-    _hand_over(figures.as_table(), args)
+    if args.url:
+        database = _database(args)
+        facts = database.read(FACT_TABLE, PICKUP, args.months)
+        zones = database.read(ZONE_TABLE) if database.has(ZONE_TABLE) else None
+    else:
+        warehouse = _warehouse(args)
+        facts, zones = warehouse.facts(), warehouse.zones()
+    _hand_over(refresh_dashboard(facts, zones, args.months).as_table(), args)
 
 
 def export_csv(args: Namespace) -> None:
@@ -171,7 +179,7 @@ def stream(args: Namespace) -> None:
     """Run a streaming job over the files in a landing folder that it has not seen yet."""
     feed, job = Feed(_session(), args.landing, interval=args.interval), _STREAMS[args.job]
     if job is live_figures.track_top_zones:
-        zones = dim_taxi_zone(scan_zone_csv(feed.spark, args.zones)) if args.zones else None
+        zones = load.read_zone_dimension(feed.spark, args.zones) if args.zones else None
         job = partial(job, zones=zones)
     job(feed, args.destination).awaitTermination()
 
@@ -191,21 +199,17 @@ def query(args: Namespace) -> None:
 
 
 _COMMANDS: dict[str, tuple[Callable[[Namespace], None], Sequence[str]]] = {
-    "backfill": (
-        backfill,
-        ["landing", "--staging", "--year", "--zones", "--attempts", "--wait"]
-        + ["--keep-other-months", "--resume", *_WAREHOUSE],
-    ),
+    "backfill": (backfill, ["landing", "--staging", "--year", "--zones", *_RECOVERY, *_WAREHOUSE]),
     "clean": (clean, ["source", "destination", "--month"]),
-    "load": (load_cleaned, ["cleaned", "--mode", "--no-dimensions", "--no-layout", *_WAREHOUSE]),
+    "load": (load_cleaned, ["cleaned", *_LOADING, *_WAREHOUSE]),
     "load-zones": (load_zones, ["zones_csv", *_WAREHOUSE]),
     "load-database": (
         load_database,
-        ["cleaned", "--url", "--table", "--mode", "--connections", "--no-layout"],
+        ["cleaned", "url", "--zones", "--table", "--connections", *_LOADING],
     ),
     "merge": (merge, ["source", "--staging", *_WAREHOUSE]),
     "publish": (publish, ["source", "zones_csv", "--staging", *_WAREHOUSE, *_RESULT]),
-    "dashboard": (dashboard, ["--months", *_WAREHOUSE, *_RESULT]),
+    "dashboard": (dashboard, ["--months", "--url", "--connections", *_WAREHOUSE, *_RESULT]),
     "export-csv": (export_csv, ["destination", *_WAREHOUSE]),
     "footprint": (footprint, [*_WAREHOUSE, *_RESULT]),
     "recluster": (recluster, ["--by", "--table", *_WAREHOUSE]),
@@ -254,6 +258,11 @@ def _warehouse(args: Namespace) -> Warehouse:
     return Warehouse.create(_session(metastore=True), args.database, args.location)
 
 
+def _database(args: Namespace) -> Database:
+    login = {key: os.environ[name] for key, name in _JDBC_VARIABLES.items() if name in os.environ}
+    return Database(_session(), args.url, login, args.connections)
+
+
 def _hand_over(result: DataFrame, args: Namespace) -> None:
     if args.output:
         result.write.parquet(args.output)

@@ -13,7 +13,7 @@ from tripmart.functions.clock import is_weekend
 from tripmart.functions.rules import LONGEST_MINUTES, SHORTEST_MINUTES
 from tripmart.functions.trips import trip_minutes
 from tripmart.functions.values import clamp
-from tripmart.models.linear import category, fit_to_cells
+from tripmart.models.linear import category, cell_weight, fit_to_cells
 from tripmart.models.tariffs import LONGEST_MILES
 from tripmart.operators.cleaning import filter_duration, filter_positive_distance
 from tripmart.schema import DROPOFF_ZONE, PICKUP, PICKUP_ZONE
@@ -28,18 +28,16 @@ def measured_trips(facts: DataFrame) -> DataFrame:
 
 def fit_duration_model(facts: DataFrame) -> PipelineModel | None:
     """Learn durations from the measured trips among ``facts``; ``None`` if there are none."""
-    categories = _categories()
     cells = (
         measured_trips(facts)
-        .groupBy(*(value.alias(name) for name, value in categories.items()))
+        .groupBy(*(value.alias(name) for name, value in _categories().items()))
         .agg(
             F.avg(_log_miles()).alias("_log_miles"),
             F.avg(F.log(trip_minutes())).alias("label"),
-            F.count("*").alias("trips"),
+            cell_weight(),
         )
     )
-    regression = LinearRegression(solver="l-bfgs", maxIter=50, tol=1e-4)
-    return fit_to_cells(regression, cells, ["_log_miles", *categories], shrinkage=5)
+    return fit_to_cells(LinearRegression(), cells, shrinkage=5)
 
 
 def predict_minutes(model: PipelineModel | None, trips: DataFrame) -> DataFrame:
@@ -52,14 +50,18 @@ def predict_minutes(model: PipelineModel | None, trips: DataFrame) -> DataFrame:
 
 
 def _log_miles() -> Column:
-    """Null for an absurd distance, which says nothing about the trip's true length."""
-    miles = F.col("trip_distance")
-    return F.when(miles <= LONGEST_MILES, F.log(F.greatest(miles, F.lit(_SHORTEST_MILES))))
+    """0 for an absurd distance, which says nothing about the trip's true length."""
+    miles = F.greatest("trip_distance", F.lit(_SHORTEST_MILES))
+    return F.when(_is_credible(), F.log(miles)).otherwise(0.0)
+
+
+def _is_credible() -> Column:
+    return F.col("trip_distance") <= LONGEST_MILES
 
 
 def _categories() -> dict[str, Column]:
     return {
-        "_distance_band": category(F.floor(_log_miles() * 2)),
+        "_distance_band": category(F.when(_is_credible(), F.floor(_log_miles() * 2))),
         "_hour_slot": category(F.hour(PICKUP) + F.when(is_weekend(PICKUP), 24).otherwise(0)),
         "_from": category(PICKUP_ZONE),
         "_to": category(DROPOFF_ZONE),

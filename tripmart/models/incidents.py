@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.functions.trips import incident_flag
-from tripmart.models.linear import category, fit_to_cells
+from tripmart.models.linear import category, cell_weight, fit_to_cells
 from tripmart.runtime import scratch_folder
 from tripmart.schema import PICKUP, PICKUP_ZONE
 from tripmart.storage import join
@@ -15,12 +15,16 @@ from tripmart.storage import join
 
 def fit_incident_model(facts: DataFrame) -> PipelineModel | None:
     """Fit a logistic regression on vendor, rate code, zone and hour; ``None`` without trips."""
-    categories = _categories()
-    cells = facts.groupBy(
-        *(value.alias(name) for name, value in categories.items()), incident_flag().alias("label")
-    ).agg(F.count("*").alias("trips"))
+    inputs, rate, weight = _categories(), F.col("rate"), F.col("weight")
+    by_label = F.posexplode(F.array((1 - rate) * weight, rate * weight)).alias("label", "weight")
+    cells = (
+        facts.groupBy(*(value.alias(name) for name, value in inputs.items()))
+        .agg(F.avg(incident_flag()).alias("rate"), cell_weight())
+        .select(*inputs, by_label)
+        .where(weight > 0)
+    )
     regression = LogisticRegression(family="binomial", maxIter=50, tol=1e-4)
-    model = fit_to_cells(regression, cells, list(categories), shrinkage=2)
+    model = fit_to_cells(regression, cells, shrinkage=2)
     return model and _without_summary(model, facts.sparkSession)
 
 
@@ -38,10 +42,10 @@ def _without_summary(model: PipelineModel, spark: SparkSession) -> PipelineModel
     The summary refers to the session and would be sent to every scoring task along with the model.
     That fails once anything in the session has observed a query, as cleaning does.
     """
-    hasher, regression = model.stages
+    encoding, regression = model.stages
     path = join(scratch_folder(spark, "model"), "incidents")
     regression.save(path)
-    return PipelineModel([hasher, LogisticRegressionModel.load(path)])
+    return PipelineModel([encoding, LogisticRegressionModel.load(path)])
 
 
 def _categories() -> dict[str, Column]:

@@ -1,14 +1,12 @@
 """Fitting MLlib's linear models to trips that were first grouped into cells of equal inputs.
 
-A cell carries the number of its trips as its weight. The solver passes over its input dozens of
-times, and the number of cells stops growing long before the number of trips does.
+Fitting passes over its input several times, and the number of cells stops growing long before the
+number of trips does.
 """
 
-from collections.abc import Sequence
-
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.feature import RFormula
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,8 +14,17 @@ from pyspark.sql import functions as F
 from tripmart.functions.values import ColumnOrName, as_column
 from tripmart.runtime import checkpoint
 
-# Far more than the several hundred categories in use, so that few of them share a coefficient.
-_FEATURES = 2**14
+_HEAVIEST_CELL = 200
+
+
+def cell_weight() -> Column:
+    """Aggregate: a cell's weight, which starts as its number of trips and then levels off.
+
+    Trips in one cell share whatever the model leaves out, so a million of them say little more than
+    a few hundred. This also keeps a mass of repeated rows from deciding the fit.
+    """
+    trips = F.count("*")
+    return (trips / (1 + trips / _HEAVIEST_CELL)).alias("weight")
 
 
 def category(value: ColumnOrName) -> Column:
@@ -26,23 +33,20 @@ def category(value: ColumnOrName) -> Column:
 
 
 def fit_to_cells(
-    estimator: LinearRegression | LogisticRegression,
-    cells: DataFrame,
-    inputs: Sequence[str],
-    shrinkage: float,
+    estimator: LinearRegression | LogisticRegression, cells: DataFrame, shrinkage: float
 ) -> PipelineModel | None:
-    """Fit to cells with ``label`` and ``trips``; ``None`` if there are no cells.
+    """Fit ``label`` to all columns of the cells but their ``weight``; ``None`` without cells.
 
-    Inputs are hashed, so a zone or vendor unseen in training needs no special care. The ridge
-    penalty weighs ``shrinkage`` against the summed loss of all trips: it restrains categories with
-    few trips and fades as they gather more.
+    The ridge penalty weighs ``shrinkage`` against the weighted loss of all cells: it restrains
+    categories with few trips and fades as they gather more. A category that was never seen in
+    training has no effect.
     """
     cells = checkpoint(cells)
-    trips = cells.agg(F.sum("trips")).first()[0]
-    if not trips:
+    weight = cells.agg(F.sum("weight")).first()[0]
+    if not weight:
         return None
-    hasher = FeatureHasher(inputCols=list(inputs), outputCol="features", numFeatures=_FEATURES)
+    encoding = RFormula(formula="label ~ . - weight", handleInvalid="keep")
     estimator = estimator.copy().setParams(
-        weightCol="trips", regParam=shrinkage / trips, standardization=False
+        weightCol="weight", regParam=shrinkage / weight, standardization=False
     )
-    return Pipeline(stages=[hasher, estimator]).fit(cells)
+    return Pipeline(stages=[encoding, estimator]).fit(cells)

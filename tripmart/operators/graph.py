@@ -154,7 +154,7 @@ def follow_to_cycle(links: DataFrame) -> DataFrame:
     for _ in range(max(n - 1, 0).bit_length()):
         doubled = join_ahead(walks).select("node", "further", F.least("lowest", "lowest_further"))
         walks = checkpoint(doubled.toDF("node", "ahead", "lowest"))
-    # At least n links ahead lies the cycle, and the walk from there has gone all the way round.
+    # At least n links ahead lies the cycle, and the walk from there has covered all of it.
     return join_ahead(walks).select("node", F.col("lowest_further").alias("component"))
 
 

@@ -56,17 +56,18 @@ def load_code_dimensions(warehouse: Warehouse) -> None:
 
 
 def load_zones(warehouse: Warehouse, csv_path: str) -> None:
-    """Replace the zone dimension with the zone lookup CSV.
+    """Replace the zone dimension with the zone lookup CSV, unless that file is rejected."""
+    warehouse.replace(ZONE_TABLE, read_zone_dimension(warehouse.spark, csv_path))
 
-    A repeated id would count its trips twice in every report, so such a file is rejected and the
-    stored dimension stays as it is.
-    """
-    zones = dim_taxi_zone(scan_zone_csv(warehouse.spark, csv_path))
+
+def read_zone_dimension(spark: SparkSession, csv_path: str) -> DataFrame:
+    """Read and check the zone lookup. A repeated id would count its trips twice in any report."""
+    zones = dim_taxi_zone(scan_zone_csv(spark, csv_path))
     count, ids = zones.agg(F.count("*"), F.count_distinct("location_id")).first()
     if ids != count:
         raise ValueError(f"{csv_path} has {count} zones but only {ids} different ids")
-    warehouse.replace(ZONE_TABLE, zones)
-    log.info("Loaded %d zones", count)
+    log.info("Read %d zones", count)
+    return zones
 
 
 def read_as_facts(spark: SparkSession, cleaned_paths: Sequence[str]) -> DataFrame:
@@ -147,3 +148,12 @@ def load_database(
         database.write(facts, table, "append" if position else mode)
     if indexes and creates_table:
         database.create_indexes(table, LOOKUP_KEYS)
+
+
+def load_database_dimensions(database: Database, zones_csv: str | None = None) -> None:
+    """Replace a relational database's code dimensions, and its zones if a CSV is given."""
+    database.write(dim_payment_type(database.spark), PAYMENT_TABLE, "replace")
+    database.write(dim_ratecode(database.spark), RATECODE_TABLE, "replace")
+    if zones_csv is not None:
+        database.write(read_zone_dimension(database.spark, zones_csv), ZONE_TABLE, "replace")
+        database.create_indexes(ZONE_TABLE, ["location_id"])

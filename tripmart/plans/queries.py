@@ -192,6 +192,7 @@ def reset_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 def cluster_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the facts once for each kind of lookup; total each copy by its lookup key."""
     warehouse, facts = Warehouse.scratch(spark), read_facts(spark, data_dir)
+    row_count = facts.count()
     keys = {
         "pickup_date": PICKUP,
         "pickup_zone": PICKUP_ZONE,
@@ -201,7 +202,7 @@ def cluster_fact(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def store(lookup: str) -> DataFrame:
         key, table = keys[lookup], f"{FACT_TABLE}_by_{lookup}"
-        warehouse.replace(table, fact_rows.cluster_fact(facts, key))
+        warehouse.replace(table, fact_rows.cluster_fact(facts, key, row_count))
         value = calendar_date(key) if key == PICKUP else F.col(key)
         return (
             warehouse.read(table)

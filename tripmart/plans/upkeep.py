@@ -28,7 +28,8 @@ def reset_warehouse(warehouse: Warehouse) -> None:
 def recluster_facts(warehouse: Warehouse, by: str = PICKUP, table: str = FACT_TABLE) -> None:
     """Rewrite the facts for lookups on ``by``, in place or as a further copy named ``table``.
 
-    Rewriting in place also merges the small files that repeated appends leave behind.
+    Rewriting in place also merges the small files that repeated appends leave behind. It does not
+    keep a backfill's receipts, so resume an interrupted backfill first.
     """
     warehouse.replace(table, cluster_fact(warehouse.facts(), by))
 

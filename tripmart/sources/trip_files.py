@@ -77,14 +77,13 @@ def scan_year(spark: SparkSession, folder: str, *years: int, fleet: str = "yello
     return scan_files(spark, files).drop(SOURCE_FILE)
 
 
+def clean_copy_path(folder: str, month: str) -> str:
+    """Where a month's cleaned copy goes. Its name has the month, like that of any trip file."""
+    return join(folder, f"clean_{check_month(month)}.parquet")
+
+
 def write_clean(clean: DataFrame, folder: str, month: str) -> str:
-    """Save a month's cleaned rows in place of any earlier copy and return the copy's path.
-
-    The month goes into the name, so the copy can be read and cleaned like any other trip file.
-    """
-    path = join(folder, f"clean_{check_month(month)}.parquet")
-    _, target = Storage(clean.sparkSession).resolve(path)
-    if any(f"{target.toUri().getRawPath()}/" in f"{file}/" for file in clean.inputFiles()):
-        raise ValueError(f"Saving to {path} would overwrite the job's own input")
+    """Save a month's cleaned rows in place of any earlier copy and return the copy's path."""
+    path = clean_copy_path(folder, month)
     clean.drop(SOURCE_MONTH).write.mode("overwrite").parquet(path)
     return path

@@ -30,8 +30,7 @@ class Warehouse:
         """Open a warehouse, creating its database first if the catalog does not have it."""
         statement = f"CREATE DATABASE IF NOT EXISTS {_identifier(database)}"
         if location is not None:
-            _, folder = Storage(spark).resolve(location)
-            statement += f" LOCATION {_text(folder.toString())}"
+            statement += f" LOCATION {_text(Storage(spark).qualified(location))}"
         spark.sql(statement)
         return cls(spark, database)
 

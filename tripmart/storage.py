@@ -36,6 +36,10 @@ class Storage:
         file_system = location.getFileSystem(self.spark._jsc.hadoopConfiguration())
         return file_system, file_system.makeQualified(location)
 
+    def qualified(self, path: str) -> str:
+        """A path in its one full spelling, with scheme and without relative parts."""
+        return self.resolve(path)[1].toString()
+
     def exists(self, path: str) -> bool:
         file_system, location = self.resolve(path)
         return file_system.exists(location)

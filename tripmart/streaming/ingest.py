@@ -81,7 +81,7 @@ def monitor_quality(feed: Feed, output: str) -> StreamingQuery:
     def store(raw: DataFrame, batch: int) -> None:
         judged = conform(raw).withColumn(OUTCOME, rules.outcome()).drop(SOURCE_MONTH)
         log.write(judged.toDF(*raw.columns, OUTCOME), batch)
-        stored = log.read(log.partitions_of(batch)).where(F.col(BATCH) == batch)
+        stored = log.read(log.partitions_of(batch), batch)
         counts = stored.groupBy(SOURCE_FILE, OUTCOME).agg(F.count("*").alias("n_rows"))
         add_to_totals(counts, batch, output, OUTCOME, ["n_rows"])
 

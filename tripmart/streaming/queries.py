@@ -26,7 +26,7 @@ Delivery = list[tuple[str, str]]
 
 def stream_ingest_new_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append each arriving file's clean trips to the facts exactly once; return the facts."""
-    deliveries = _two_deliveries(spark, data_dir)
+    deliveries = [*_two_deliveries(spark, data_dir), []]
     return ingest.read_ingested_facts(*_replay(spark, deliveries, ingest.ingest_new_months))
 
 

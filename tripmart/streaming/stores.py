@@ -1,7 +1,7 @@
-"""Parquet stores that a micro-batch can write twice without harm.
+"""Ways to store a micro-batch in Parquet that can be repeated without harm.
 
-After a failure Spark repeats the last batch under the same number. Both stores file rows under that
-number and overwrite, so the repeat takes the place of the first attempt.
+After a failure Spark repeats the last batch under the same number. Rows are filed under that number
+and overwrite it, so the repeat takes the place of the first attempt.
 """
 
 from collections.abc import Iterable, Sequence
@@ -50,19 +50,21 @@ class BatchLog:
         """The values of the partition column that a batch has written rows for."""
         storage = Storage(self.spark)
         values = (name.partition("=")[2] for name in storage.names_in(self.path))
-        return [v for v in values if storage.exists(join(self._folder(v), f"{BATCH}={batch}"))]
+        return [value for value in values if storage.exists(self._folder(value, batch))]
 
-    def read(self, partitions: Iterable[str]) -> DataFrame:
-        """The rows of some partitions, with ``batch``. Other partitions are not even listed."""
+    def read(self, partitions: Iterable[str], batch: int | None = None) -> DataFrame:
+        """The rows of some partitions, from one batch or all. No other folder is even listed."""
         schema = StructType([*self.schema, StructField(BATCH, LongType())])
-        folders = list(filter(Storage(self.spark).exists, map(self._folder, partitions)))
+        wanted = (self._folder(value, batch) for value in partitions)
+        folders = list(filter(Storage(self.spark).exists, wanted))
         if not folders:
             return literal_table(self.spark, [], schema)
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         return reader.parquet(*map(escape_glob, folders))
 
-    def _folder(self, value: str) -> str:
-        return join(self.path, f"{self.partition}={value}")
+    def _folder(self, value: str, batch: int | None) -> str:
+        folder = join(self.path, f"{self.partition}={value}")
+        return folder if batch is None else join(folder, f"{BATCH}={batch}")
 
 
 def add_to_totals(
