@@ -1,7 +1,6 @@
 """Models are judged on trips they did not learn from, or on a truth planted in the input."""
 
 import random
-from collections import Counter
 from datetime import date, timedelta
 
 import numpy as np
@@ -206,16 +205,22 @@ def test_trips_that_are_odd_only_in_combination_are_found(spark):
         ride(2, 20.0, vendorid=101),
         ride(2, 1.2, pace=66, vendorid=102),
         ride(3, 20.0, price=0.24, vendorid=103),
+        ride(3, 20.0, trip_distance=1.2, vendorid=104),
     ]
-    reversal = ride(3, 20.0, fare_amount=-80.0, vendorid=104)
+    reversal = ride(3, 20.0, fare_amount=-80.0, vendorid=105)
     facts = facts_of(spark, [*ordinary, *incomplete, *planted, reversal, reversal])
 
     rows = as_pandas(outliers.rank_suspicious_trips(facts))
 
-    found = Counter(zip(rows.vendorid, rows.reason))
-    assert found == {(101, "distance"): 1, (102, "minutes"): 1, (103, "fare"): 1, (104, "fare"): 2}
+    assert sorted(zip(rows.vendorid, rows.reason, rows.rank_in_reason, strict=True)) == [
+        (101, "distance", 2),
+        (102, "minutes", 1),
+        (103, "fare", 1),
+        (104, "distance", 1),
+        (105, "not_positive", 1),
+        (105, "not_positive", 1),
+    ]
     assert rows.score.is_monotonic_decreasing
-    assert dict(zip(rows.vendorid, rows.rank_in_reason)) == {101: 1, 102: 1, 103: 3, 104: 1}
     assert rows.set_index("vendorid").typical_distance[101] == pytest.approx(1.2, abs=0.05)
 
 

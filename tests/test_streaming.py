@@ -11,7 +11,7 @@ from tests.builders import NAN, OLD_LAYOUT, at, trip, write_file, write_month
 from tests.comparing import as_tuples, assert_rows
 from tripmart.sources.trip_files import scan_trips
 from tripmart.streaming import ingest, live_figures
-from tripmart.streaming.feed import Feed
+from tripmart.streaming.feed import SMALL_STATE_PARTITIONS, Feed
 
 JOBS = {
     "facts": (ingest.ingest_new_months, ingest.read_ingested_facts),
@@ -64,6 +64,17 @@ def test_a_repeated_batch_and_an_idle_run_change_nothing(name, feed, landing, ou
     assert_rows(run(name, file_by_file, output), expected)
 
 
+@pytest.mark.parametrize("name", ["monthly", "zones"])
+def test_state_stays_small_and_the_session_stays_as_it_was(spark, name, feed, landing, output):
+    write_month(landing, "2025-01", trips=20)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    query = JOBS[name][0](feed, output)
+    query.awaitTermination()
+    (state,) = query.lastProgress.stateOperators
+    assert (state.numRowsTotal, state.numShufflePartitions) == (1, SMALL_STATE_PARTITIONS)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+
+
 def test_only_unseen_files_are_read_however_old_they_are(feed, landing, output):
     write_month(landing, "2025-02", trips=2)
     assert run("facts", feed, output).count() == 2

@@ -10,9 +10,10 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from tests.builders import OLD_LAYOUT, damage, facts_of, trip, write_month
-from tests.comparing import as_tuples, assert_rows
+from tests.comparing import as_tuples, assert_matches_sql, assert_rows
+from tripmart import sql
 from tripmart.operators import facts as fact_rows
-from tripmart.plans import load, upkeep
+from tripmart.plans import load, queries, upkeep
 from tripmart.plans.clean import clean_files
 from tripmart.plans.publish import DASHBOARD_TABLE, publish_delivery
 from tripmart.schema import FACT_TABLE, PAYMENT_TABLE, PICKUP, RATECODE_TABLE, STAR_TABLES
@@ -164,6 +165,12 @@ def test_the_footprint_matches_the_files_on_disk(spark, loaded):
     assert_rows(june, [("2023-06", 2, 2, sum(sizes))])
 
 
+def test_the_footprint_accounts_for_every_trip(spark, odd_dir):
+    trips = f"SELECT {sql.MONTH} AS month, count(*) AS trips FROM warehouse_trips GROUP BY ALL"
+    footprint = queries.storage_footprint(spark, odd_dir)
+    assert_matches_sql(footprint.select("month", "trips"), trips, odd_dir)
+
+
 @pytest.mark.parametrize("key", fact_rows.LOOKUP_KEYS)
 def test_reclustering_gives_files_that_a_lookup_can_skip(
     spark, warehouse, sample_dir, monkeypatch, key

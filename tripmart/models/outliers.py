@@ -26,6 +26,7 @@ from tripmart.runtime import checkpoint, in_parallel
 from tripmart.schema import DROPOFF_ZONE, PICKUP, PICKUP_ZONE
 
 FEWEST_PEERS = 8
+ORDINARY_SPREADS = 4
 
 # Logarithms are counted in steps of this size, about 2% of the value.
 _STEP = 0.02
@@ -50,7 +51,7 @@ class Check:
 
 
 def checks() -> list[Check]:
-    """The three checks; a trip's reason is the name of the one it does worst in."""
+    """The three checks, each named after the value that it judges."""
     miles = _above_zero(F.col("trip_distance"))
     # The outer bands are open-ended, so that absurd distances are not each other's only peers.
     length = F.floor(F.log2(clamp(miles, 0.25, 12)) * 2)
@@ -85,8 +86,8 @@ def learn_norms(facts: DataFrame, check: Check) -> DataFrame:
 def score_trips(facts: DataFrame) -> DataFrame:
     """Add to every trip its ``score``, ``reason`` and the typical value for each check.
 
-    The score combines how many spreads each value lies from its centre; ordinary trips stay below
-    about 4. A check that lacks an input or enough peers counts for nothing.
+    The score combines how many spreads each value lies from its centre. A check that lacks an
+    input or enough peers counts for nothing.
     """
     all_checks = checks()
     norms = in_parallel(
@@ -102,10 +103,9 @@ def score_trips(facts: DataFrame) -> DataFrame:
         scored = lookup(scored, norm, is_peer).withColumns(measured).drop(*norm.columns)
 
     offsets = {check.name: F.col(f"_off_{check.name}") for check in all_checks}
-    worst = F.greatest(*offsets.values())
     return scored.select(
         reduce(F.hypot, map(F.zeroifnull, offsets.values())).alias("score"),
-        F.coalesce(*(F.when(off == worst, name) for name, off in offsets.items())).alias("reason"),
+        _reason(all_checks, offsets).alias("reason"),
         *facts.columns,
         *(f"typical_{name}" for name in offsets),
     )
@@ -126,6 +126,20 @@ def rank_suspicious_trips(facts: DataFrame, min_score: float = 6) -> DataFrame:
     return ranks.join(flagged, ["score", "reason"]).orderBy(F.desc("score"))
 
 
+def _reason(all_checks: list[Check], offsets: dict[str, Column]) -> Column:
+    """The value most likely to be wrong, or ``not_positive`` where that needs no model.
+
+    The distance enters all checks, so it takes the blame when more than one of them fails.
+    """
+    failed = sum(F.when(off > ORDINARY_SPREADS, 1).otherwise(0) for off in offsets.values())
+    worst = F.greatest(*offsets.values())
+    return F.coalesce(
+        F.when(F.least(*(check.value for check in all_checks)) <= 0, "not_positive"),
+        F.when(failed > 1, "distance"),
+        *(F.when(off == worst, name) for name, off in offsets.items()),
+    )
+
+
 def _above_zero(value: Column) -> Column:
     """Lift zero and negative values to a small positive one, which is still far from normal."""
     return F.when(value < 0.01, 0.01).otherwise(value)

@@ -2,6 +2,7 @@
 
 import re
 from dataclasses import dataclass, field
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,10 @@ from tripmart.storage import Storage, escape_glob, join
 _NO_AGE_LIMIT = "36500d"
 _SCHEME_AND_HOST = "[^/]*(?://[^/]*)?+"
 
+SMALL_STATE_PARTITIONS = 4
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_changing_settings = Lock()
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -49,6 +54,20 @@ class Feed:
         pace = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return writer.option("checkpointLocation", join(output, "progress")).trigger(**pace).start()
 
+    def start_with_small_state(self, writer: DataStreamWriter, output: str) -> StreamingQuery:
+        """Start a job whose state is some hundred rows at most.
+
+        A stream takes over the session's number of shuffle partitions when it starts, and commits a
+        state file for each in every batch. The thousands that suit batch jobs would dwarf the work.
+        """
+        with _changing_settings:
+            usual = self.spark.conf.get(_SHUFFLE_PARTITIONS)
+            self.spark.conf.set(_SHUFFLE_PARTITIONS, SMALL_STATE_PARTITIONS)
+            try:
+                return self.start(writer, output)
+            finally:
+                self.spark.conf.set(_SHUFFLE_PARTITIONS, usual)
+
     def _file_name(self) -> Column:
         """The entry of the landing folder that a row came in, be it a file or a folder of parts."""
         _, landing = Storage(self.spark).resolve(self.landing)

@@ -1,7 +1,5 @@
 """Dashboard figures that stay current as raw trips arrive."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -26,8 +24,9 @@ def track_monthly_kpis(feed: Feed, output: str) -> StreamingQuery:
     def store(changed: DataFrame, _batch: int) -> None:
         overwrite_partitions(monthly_kpis(changed), totals_path(output), "month")
 
-    tallies = _running_tally(feed, PICKUP_MONTH, HEADLINE_MEASURES)
-    return feed.start(tallies.writeStream.outputMode("update").foreachBatch(store), output)
+    tallies = roll_up(_facts(feed), [PICKUP_MONTH], HEADLINE_MEASURES)
+    writer = tallies.writeStream.outputMode("update").foreachBatch(store)
+    return feed.start_with_small_state(writer, output)
 
 
 def read_monthly_kpis(feed: Feed, output: str) -> DataFrame:
@@ -47,8 +46,9 @@ def track_top_zones(
     def store(revenue: DataFrame, _batch: int) -> None:
         top_zones(revenue, zones, k=k).write.mode("overwrite").parquet(totals_path(output))
 
-    tallies = _running_tally(feed, PICKUP_ZONE, ["cents"])
-    return feed.start(tallies.writeStream.outputMode("complete").foreachBatch(store), output)
+    tallies = roll_up(_facts(feed), [PICKUP_ZONE], ["cents"])
+    writer = tallies.writeStream.outputMode("complete").foreachBatch(store)
+    return feed.start_with_small_state(writer, output)
 
 
 def read_top_zones(feed: Feed, output: str) -> DataFrame:
@@ -91,7 +91,3 @@ def read_hourly_demand(feed: Feed, output: str) -> DataFrame:
 
 def _facts(feed: Feed) -> DataFrame:
     return project_fact(clean_trips(feed.rows()))
-
-
-def _running_tally(feed: Feed, key: str, measures: Sequence[str]) -> DataFrame:
-    return roll_up(_facts(feed), [key], measures)
