@@ -2,9 +2,10 @@ import pytest
 
 from tests.builders import write_month
 from tests.comparing import assert_rows
-from tests.test_warehouse import trips_by_month
+from tests.inspecting import trips_by_month
 from tripmart.catalog import ready_made_queries
 from tripmart.cli import main
+from tripmart.dashboard.summary import SUMMARY_TABLE
 from tripmart.schema import STAR_TABLES
 from tripmart.sources.csv_files import scan_fact_csv
 from tripmart.sources.database import Database
@@ -36,6 +37,7 @@ def test_backfill_then_dashboard(command):
 
 
 def test_the_life_of_a_warehouse_step_by_step(spark, warehouse, command, tmp_path):
+    assert "2024-12" in command("audit row_count_audit @raw")
     assert "2024-12 cleaned: 1 of 2 rows" in command("clean @raw @clean")
     command("load @clean --db")
     command("load-zones @zones --db")
@@ -49,6 +51,9 @@ def test_the_life_of_a_warehouse_step_by_step(spark, warehouse, command, tmp_pat
     assert scan_fact_csv(spark, str(tmp_path / "export")).count() == 2
     command("merge @raw --staging @clean --db")
     assert trips_by_month(warehouse) == {"2024-12": 1, "2025-01": 2}
+    assert "North" in command("report speed_by_hour --months 2025-01 --db")
+    command("summarize --db")
+    assert warehouse.read(SUMMARY_TABLE).count() == 3
     command("reset --db")
     assert not any(map(warehouse.has, STAR_TABLES))
 

@@ -6,10 +6,11 @@ from tests.builders import bundle_of, facts_of, trip
 from tests.comparing import as_tuples, assert_rows
 from tripmart.dashboard import panels, queries
 from tripmart.dashboard.refresh import refresh_dashboard
-from tripmart.dashboard.summary import SUMMARY_TABLE, refresh_summary
+from tripmart.dashboard.summary import SUMMARY_TABLE, summarize_delivery, summarize_facts
 from tripmart.operators.cleaning import clean_trips
 from tripmart.operators.facts import project_fact
 from tripmart.operators.literals import literal_table
+from tripmart.plans.load import replace_fact
 from tripmart.sources.tables import YELLOW, read_bundle
 
 UNKNOWN = "Zona desconocida"
@@ -86,7 +87,7 @@ def test_a_missing_zone_lookup_gives_a_warning_and_placeholders(spark, facts, tm
 @pytest.mark.parametrize("months", [None, ["2025-01", "2025-06"]])
 def test_the_summary_gives_the_same_panels_as_the_trips(spark, warehouse, odd_dir, zones, months):
     delivery = read_bundle(spark, odd_dir, YELLOW)
-    refresh_summary(warehouse, delivery)
+    summarize_delivery(warehouse, delivery)
     summary, trips = warehouse.read(SUMMARY_TABLE), project_fact(clean_trips(delivery))
     for panel in (
         panels.period_summary,
@@ -100,9 +101,21 @@ def test_the_summary_gives_the_same_panels_as_the_trips(spark, warehouse, odd_di
 
 def test_refreshing_replaces_whole_months_and_can_be_repeated(spark, warehouse):
     first = ["2025-01-05", "2025-02-05", "2025-02-06", "2025-03-05"]
-    refresh_summary(warehouse, bundle_of(spark, [trip(day) for day in first]))
+    summarize_delivery(warehouse, bundle_of(spark, [trip(day) for day in first]))
     later = bundle_of(spark, [trip("2025-02-07"), trip("2025-03-05", fare_amount=0.0)])
     for _ in range(2):
-        assert refresh_summary(warehouse, later) == ["2025-02", "2025-03"]
+        summarize_delivery(warehouse, later)
         days = warehouse.read(SUMMARY_TABLE).select("date", "trips")
         assert_rows(days, [(date(2025, 1, 5), 1), (date(2025, 2, 7), 1)])
+
+
+def test_the_summary_follows_the_stored_facts_in_the_chosen_months(spark, warehouse):
+    def days_after(trips, months):
+        replace_fact(warehouse, facts_of(spark, [trip(day) for day in trips]))
+        summarize_facts(warehouse, months)
+        return sorted(str(row.date) for row in warehouse.read(SUMMARY_TABLE).collect())
+
+    first = ["2025-01-05", "2025-02-05", "2025-03-05"]
+    assert days_after([*first, None], None) == first
+    assert days_after(["2025-02-09"], ["2025-02", "2025-03"]) == ["2025-01-05", "2025-02-09"]
+    assert days_after(["2025-02-09"], None) == ["2025-02-09"]

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 
 from tests.builders import at, facts_of, trip
 from tests.comparing import assert_rows
-from tests.test_months import NAMES
 from tripmart.functions import clock, money, trips, zones
 from tripmart.operators.literals import literal_table
 from tripmart.schema import DROPOFF, PICKUP
@@ -46,11 +45,6 @@ def test_month_arithmetic_crosses_year_ends(spark):
     assert_rows(results, [(at("2024-12-01"), at("2025-01-01"), "2025-02", -13)])
 
 
-def test_month_from_path_agrees_with_the_rule_for_listed_files(spark):
-    names = literal_table(spark, zip(NAMES), "name string")
-    assert_rows(names.select("name", clock.month_from_path("name")), NAMES.items())
-
-
 def test_strict_month_from_path_names_the_offending_file(spark):
     with pytest.raises(PySparkException, match="trips.parquet"):
         spark.range(1).select(clock.month_from_path(F.lit("trips.parquet"), strict=True)).collect()

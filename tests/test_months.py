@@ -1,6 +1,9 @@
 import pytest
 
+from tests.comparing import assert_rows
+from tripmart.functions.clock import month_from_path
 from tripmart.months import check_month, check_months, file_month, months_of
+from tripmart.operators.literals import literal_table
 
 NAMES = {
     "yellow_tripdata_2025-01.parquet": "2025-01",
@@ -22,6 +25,11 @@ def test_file_month(name, month):
     assert file_month(name) == month
 
 
+def test_month_from_path_agrees_with_the_rule_for_listed_files(spark):
+    names = literal_table(spark, zip(NAMES), "name string")
+    assert_rows(names.select("name", month_from_path("name")), NAMES.items())
+
+
 @pytest.mark.parametrize(
     "month",
     ["2025/01", "2025-1", "2025-13", "25-01", "2025-01-01", "2025-01\n", "２０２５-01", None],

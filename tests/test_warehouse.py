@@ -1,16 +1,15 @@
 """Loading and maintaining the star schema."""
 
 from itertools import pairwise
-from pathlib import Path
-from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
-from tests.builders import OLD_LAYOUT, damage, facts_of, trip, write_month
+from tests.builders import OLD_LAYOUT, at, damage, facts_of, trip, write_month
 from tests.comparing import as_tuples, assert_matches_sql, assert_rows
+from tests.inspecting import fact_files, fact_folder, rows_scanned, trips_by_month
 from tripmart import sql
 from tripmart.operators import facts as fact_rows
 from tripmart.plans import load, queries, upkeep
@@ -20,18 +19,7 @@ from tripmart.schema import FACT_TABLE, PAYMENT_TABLE, PICKUP, RATECODE_TABLE, S
 from tripmart.sources.tables import read_facts
 from tripmart.sources.warehouse import Warehouse
 
-
-def trips_by_month(warehouse):
-    return dict(warehouse.facts().groupBy("pickup_month").count().collect())
-
-
-def fact_folder(warehouse):
-    return Path(urlparse(warehouse.location(FACT_TABLE)).path)
-
-
-def fact_files(warehouse, month="*"):
-    files = fact_folder(warehouse).glob(f"pickup_month={month}/*.parquet")
-    return {file: file.stat().st_mtime_ns for file in files}
+EARLIER = {"2023-06": 1, "2024-12": 1, None: 1}
 
 
 @pytest.fixture
@@ -51,9 +39,6 @@ def cleaned(spark, tmp_path):
     return [month.path for month in report.months]
 
 
-EARLIER = {"2023-06": 1, "2024-12": 1, None: 1}
-
-
 @pytest.mark.parametrize("overwrite_mode", ["static", "dynamic"])
 def test_replacing_leaves_no_earlier_fact(loaded, cleaned, session_setting, overwrite_mode):
     session_setting("spark.sql.sources.partitionOverwriteMode", overwrite_mode)
@@ -179,19 +164,47 @@ def test_reclustering_gives_files_that_a_lookup_can_skip(
     may = fact_rows.select_months(read_facts(spark, sample_dir), ["2024-05"])
     load.replace_fact(warehouse, may.repartition(3))
     upkeep.recluster_facts(warehouse, by=key)
-    assert_rows(warehouse.facts(), as_tuples(may))
+    assert_rows(warehouse.facts().select(may.columns), as_tuples(may))
 
     columns = (pq.ParquetFile(file).read([key])[0] for file in fact_files(warehouse))
-    files = sorted(filter(None, (column.drop_null().to_pylist() for column in columns)))
+    files = sorted(filter(None, (sorted(column.drop_null().to_pylist()) for column in columns)))
     assert len(files) >= 8
-    assert all(values == sorted(values) for values in files)
     assert all(lower[-1] <= upper[0] for lower, upper in pairwise(files))
 
 
+def test_one_copy_of_busy_days_lets_every_kind_of_lookup_skip_most_rows(
+    spark, warehouse, session_setting
+):
+    session_setting("parquet.page.row.count.limit", "100")
+    four_days = spark.range(86_400).selectExpr(
+        f"TIMESTAMP_NTZ '2025-01-01' + make_dt_interval(0, 0, 0, 4 * id) AS {PICKUP}",
+        "pmod(xxhash64(id, 1), 4) AS payment_type_id",
+        "pmod(xxhash64(id, 2), 4) AS ratecode_id",
+        "pmod(xxhash64(id, 3), 200) AS pulocationid",
+    )
+    warehouse.replace("busy_days", fact_rows.cluster_fact(four_days))
+    stored = warehouse.read("busy_days")
+    for found in [
+        fact_rows.select_period(stored, at("2025-01-02 08:00"), at("2025-01-02 09:00")),
+        *(stored.where(F.col(key) == 2) for key in fact_rows.LOOKUP_KEYS if key != PICKUP),
+    ]:
+        assert 0 < len(found.collect()) <= rows_scanned(found) < 0.4 * 86_400
+
+
+def test_a_period_includes_its_start_but_not_its_end(spark, warehouse):
+    times = ["2025-01-31 22:59:59", "2025-01-31 23:00", "2025-03-09 02:29:59", "2025-03-09 02:30"]
+    facts = facts_of(spark, [trip(time) for time in [*times, None]])
+    load.replace_fact(warehouse, facts)
+    for source in (facts, warehouse.facts()):
+        found = fact_rows.select_period(source, at(times[1]), at(times[3]))
+        assert_rows(found.select(PICKUP), [(at(times[1]),), (at(times[2]),)])
+
+
 def test_identical_rows_are_spread_over_the_writing_tasks(spark, monkeypatch):
     monkeypatch.setattr(fact_rows, "ROWS_PER_FILE", 1000)
-    same_time = F.lit("2025-01-01").cast("timestamp_ntz")
-    copies = spark.range(8000, numPartitions=16).select(same_time.alias(PICKUP))
+    same = dict.fromkeys(fact_rows.LOOKUP_KEYS, F.lit(1))
+    same[PICKUP] = F.lit("2025-01-01").cast("timestamp_ntz")
+    copies = spark.range(8000, numPartitions=16).withColumns(same).drop("id")
     tasks = fact_rows.cluster_fact(copies).groupBy(F.spark_partition_id()).count()
     assert tasks.agg(F.max("count")).first()[0] <= 2000
 

@@ -9,8 +9,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmart import __doc__ as summary
-from tripmart.catalog import ready_made_queries
+from tripmart.catalog import AUDITS, REPORTS, ready_made_queries, run_audit, run_report
 from tripmart.dashboard.refresh import refresh_dashboard
+from tripmart.dashboard.summary import summarize_facts
 from tripmart.operators.facts import LOOKUP_KEYS
 from tripmart.plans import load, upkeep
 from tripmart.plans.backfill import BackfillError, backfill_year
@@ -18,7 +19,8 @@ from tripmart.plans.clean import CleaningReport, clean_files
 from tripmart.plans.publish import publish_delivery
 from tripmart.schema import FACT_TABLE, PICKUP, ZONE_TABLE
 from tripmart.sources.csv_files import export_fact_csv
-from tripmart.sources.database import LOAD_MODES, Database
+from tripmart.sources.database import Database
+from tripmart.sources.modes import LOAD_MODES
 from tripmart.sources.trip_files import list_trip_files
 from tripmart.sources.warehouse import Warehouse
 from tripmart.streaming import ingest, live_figures
@@ -48,6 +50,8 @@ _ARGUMENTS = {
     "year": {"type": int, "help": "a pickup year"},
     "months": {"nargs": "+", "metavar": "YYYY-MM"},
     "job": {"choices": list(_STREAMS)},
+    "report": {"choices": list(REPORTS), "metavar": "report", "help": "one of: %(choices)s"},
+    "audit": {"choices": list(AUDITS), "metavar": "audit", "help": "one of: %(choices)s"},
     "name": {"help": "a name from the list that 'queries' prints"},
     "data_dir": {"help": "a data folder, with one Parquet table per name"},
     "--database": {"default": "tripmart", "help": "the warehouse (default: %(default)s)"},
@@ -145,6 +149,21 @@ def dashboard(args: Namespace) -> None:
     _hand_over(refresh_dashboard(facts, zones, args.months).as_table(), args)
 
 
+def summarize(args: Namespace) -> None:
+    """Build or refresh the day-by-zone summary of the stored facts."""
+    summarize_facts(_warehouse(args), args.months)
+
+
+def report(args: Namespace) -> None:
+    """Run a report or model on the warehouse."""
+    _hand_over(run_report(_warehouse(args), args.report, args.months), args)
+
+
+def audit(args: Namespace) -> None:
+    """Check raw files before loading them."""
+    _hand_over(run_audit(_session(), args.audit, args.source), args)
+
+
 def export_csv(args: Namespace) -> None:
     """Export the fact table as headerless CSV for a bulk loader, replacing an earlier export."""
     export_fact_csv(_warehouse(args).facts(), args.destination)
@@ -210,6 +229,9 @@ _COMMANDS: dict[str, tuple[Callable[[Namespace], None], Sequence[str]]] = {
     "merge": (merge, ["source", "--staging", *_WAREHOUSE]),
     "publish": (publish, ["source", "zones_csv", "--staging", *_WAREHOUSE, *_RESULT]),
     "dashboard": (dashboard, ["--months", "--url", "--connections", *_WAREHOUSE, *_RESULT]),
+    "summarize": (summarize, ["--months", *_WAREHOUSE]),
+    "report": (report, ["report", "--months", *_WAREHOUSE, *_RESULT]),
+    "audit": (audit, ["audit", "source", *_RESULT]),
     "export-csv": (export_csv, ["destination", *_WAREHOUSE]),
     "footprint": (footprint, [*_WAREHOUSE, *_RESULT]),
     "recluster": (recluster, ["--by", "--table", *_WAREHOUSE]),
@@ -270,8 +292,8 @@ def _hand_over(result: DataFrame, args: Namespace) -> None:
         result.show(args.rows, truncate=60)
 
 
-def _print_cleaning(report: CleaningReport) -> None:
-    for saved in report.months:
+def _print_cleaning(cleaning: CleaningReport) -> None:
+    for saved in cleaning.months:
         print(f"{saved.month} cleaned: {saved.rows_kept} of {saved.rows_in} rows")
-    for name in report.refused:
+    for name in cleaning.refused:
         print(f"{name} refused: no month in its name")

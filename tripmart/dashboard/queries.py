@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.dashboard import panels
 from tripmart.dashboard.refresh import refresh_dashboard
-from tripmart.dashboard.summary import SUMMARY_TABLE, refresh_summary
+from tripmart.dashboard.summary import SUMMARY_TABLE, summarize_delivery
 from tripmart.functions.money import dollars
 from tripmart.schema import PICKUP_ZONE
 from tripmart.sources import tables
@@ -73,7 +73,7 @@ def kpi_summary_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the day-by-zone summary, refresh it for the re-sent months and read it back."""
     warehouse = Warehouse.scratch(spark)
     for delivery in (tables.YELLOW, tables.YELLOW_RESENT):
-        refresh_summary(warehouse, read_bundle(spark, data_dir, delivery))
+        summarize_delivery(warehouse, read_bundle(spark, data_dir, delivery))
     return warehouse.read(SUMMARY_TABLE).select(
         "date", PICKUP_ZONE, "trips", dollars("cents").alias("revenue"), "seconds", "incidents"
     )

@@ -3,12 +3,14 @@
 Pass ``warehouse.read(SUMMARY_TABLE)`` to any panel but the hourly one in place of the facts.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 
 from tripmart.dashboard.tally import HEADLINE_MEASURES, roll_up
 from tripmart.functions.clock import month_key
 from tripmart.operators.cleaning import clean_trips
-from tripmart.operators.facts import project_fact
+from tripmart.operators.facts import project_fact, select_months
 from tripmart.runtime import checkpoint
 from tripmart.schema import PICKUP_MONTH, PICKUP_ZONE
 from tripmart.sources.bundles import delivered_months
@@ -17,22 +19,30 @@ from tripmart.sources.warehouse import Warehouse
 SUMMARY_TABLE = "daily_zone_summary"
 
 
-def refresh_summary(warehouse: Warehouse, delivery: DataFrame) -> list[str]:
-    """Summarise a delivery of raw trips with ``source_file``; return the months it covers.
+def summarize_facts(warehouse: Warehouse, months: Collection[str] | None = None) -> None:
+    """Bring the summary in line with the stored facts, for the given months or as a whole."""
+    _store(warehouse, select_months(warehouse.facts(), months), months)
+
+
+def summarize_delivery(warehouse: Warehouse, delivery: DataFrame) -> None:
+    """Refresh the summary from a bundle of raw trips, for the months that its files are named for.
 
-    Each delivered month is replaced whole, so days and zones that no longer occur disappear and
-    a repeated refresh changes nothing. Other months are not touched.
+    Each of those months is replaced whole, so days and zones that no longer occur disappear and a
+    repeated refresh changes nothing. Other months are not touched.
     """
-    facts = project_fact(clean_trips(delivery))
-    summary = checkpoint(
+    months = delivered_months(delivery) if warehouse.has(SUMMARY_TABLE) else None
+    _store(warehouse, project_fact(clean_trips(delivery)), months)
+
+
+def _store(warehouse: Warehouse, facts: DataFrame, months: Collection[str] | None) -> None:
+    summary = (
         roll_up(facts, ["date", PICKUP_ZONE], HEADLINE_MEASURES)
         .withColumn(PICKUP_MONTH, month_key("date"))
         .hint("rebalance", PICKUP_MONTH)
     )
-    delivered = delivered_months(delivery)
-    if warehouse.has(SUMMARY_TABLE):
-        filled = {month for (month,) in summary.select(PICKUP_MONTH).distinct().collect()}
-        warehouse.replace_months(SUMMARY_TABLE, summary, filled, emptied=delivered - filled)
-    else:
+    if months is None or not warehouse.has(SUMMARY_TABLE):
         warehouse.replace(SUMMARY_TABLE, summary)
-    return sorted(delivered)
+        return
+    summary = checkpoint(summary)
+    filled = {month for (month,) in summary.select(PICKUP_MONTH).distinct().collect()}
+    warehouse.replace_months(SUMMARY_TABLE, summary, filled, emptied=set(months) - filled)

@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 from tripmart.functions.values import ColumnOrName, as_column
 from tripmart.schema import CARD_PAYMENT, DISPUTED_PAYMENT, DROPOFF, PICKUP
 
+# Longer distances are meter faults. Cleaning keeps them, but a single one could decide a model.
+LONGEST_MILES = 100
+
 
 def trip_seconds(pickup: ColumnOrName = PICKUP, dropoff: ColumnOrName = DROPOFF) -> Column:
     """Wall-clock seconds from pickup to dropoff, with their fraction; may be negative."""

@@ -11,10 +11,9 @@ from pyspark.sql import functions as F
 
 from tripmart.functions.clock import is_weekend
 from tripmart.functions.rules import LONGEST_MINUTES, SHORTEST_MINUTES
-from tripmart.functions.trips import trip_minutes
+from tripmart.functions.trips import LONGEST_MILES, trip_minutes
 from tripmart.functions.values import clamp
 from tripmart.models.linear import category, cell_weight, fit_to_cells
-from tripmart.models.tariffs import LONGEST_MILES
 from tripmart.operators.cleaning import filter_duration, filter_positive_distance
 from tripmart.schema import DROPOFF_ZONE, PICKUP, PICKUP_ZONE
 

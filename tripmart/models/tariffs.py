@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.functions.trips import trip_minutes
+from tripmart.functions.trips import LONGEST_MILES, trip_minutes
 from tripmart.operators.cleaning import (
     filter_duration,
     filter_positive_distance,
@@ -11,8 +11,6 @@ from tripmart.operators.cleaning import (
 )
 from tripmart.schema import PICKUP
 
-# Longer distances are meter faults, and a single one would decide a least-squares fit.
-LONGEST_MILES = 100
 FEWEST_TRIPS = 10
 
 # Distance and duration count as collinear when this little of their variance is independent.

@@ -1,6 +1,7 @@
 """Shaping, selecting and arranging the rows of the fact table."""
 
 from collections.abc import Iterable
+from datetime import datetime
 from functools import reduce
 from itertools import groupby
 from math import ceil
@@ -10,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, TimestampNTZType
 
-from tripmart.functions.clock import month_bounds, month_key, truncate_to_second
+from tripmart.functions.clock import calendar_date, month_bounds, month_key, truncate_to_second
 from tripmart.functions.reuse import built_once
 from tripmart.functions.values import nan_to_null
 from tripmart.months import check_months
@@ -19,6 +20,7 @@ from tripmart.schema import (
     FACT_COLUMNS,
     FACT_SCHEMA,
     PICKUP,
+    PICKUP_DATE,
     PICKUP_MONTH,
     PICKUP_ZONE,
     SURCHARGES,
@@ -27,8 +29,8 @@ from tripmart.schema import (
 # File columns that the fact table names after the keys of their dimensions.
 _FACT_NAMES = {"ratecodeid": "ratecode_id", "payment_type": "payment_type_id"}
 
-# The columns by which facts are looked up.
-LOOKUP_KEYS = (PICKUP, PICKUP_ZONE, "payment_type_id", "ratecode_id")
+# The columns by which facts are looked up, from the fewest different values to the most.
+LOOKUP_KEYS = ("payment_type_id", "ratecode_id", PICKUP_ZONE, PICKUP)
 
 # About 100 MB of Parquet. A small load accepts smaller files in order to use more cores.
 ROWS_PER_FILE = 5_000_000
@@ -71,11 +73,34 @@ def with_pickup_month(facts: DataFrame) -> DataFrame:
     return facts.withColumn(PICKUP_MONTH, month_key(PICKUP))
 
 
+def with_time_keys(facts: DataFrame) -> DataFrame:
+    """Add what stored facts are found by in time: ``pickup_date`` and ``pickup_month``.
+
+    Spark does not check a ``timestamp_ntz`` condition against Parquet's statistics, so the pickup
+    time alone would never let it skip anything. It does check a date.
+    """
+    if PICKUP_DATE not in facts.columns:
+        facts = facts.withColumn(PICKUP_DATE, calendar_date(PICKUP))
+    return with_pickup_month(facts)
+
+
+def select_period(facts: DataFrame, start: datetime, end: datetime) -> DataFrame:
+    """Keep the facts picked up from ``start`` until before ``end``, both wall-clock times.
+
+    On a warehouse table, only the months and days that the period touches are read.
+    """
+    first, last = (F.lit(time.isoformat()).cast("timestamp_ntz") for time in (start, end))
+    for key, derive in {PICKUP_MONTH: month_key, PICKUP_DATE: calendar_date}.items():
+        if key in facts.columns:
+            facts = facts.where(F.col(key).between(derive(first), derive(last)))
+    return facts.where((F.col(PICKUP) >= first) & (F.col(PICKUP) < last))
+
+
 def select_months(facts: DataFrame, months: Iterable[str] | None = None) -> DataFrame:
     """Keep the facts picked up in the given months, by default all, with ``pickup_month``.
 
-    Facts without a pickup time are in no month. The filter reaches the scan: it prunes the
-    partitions of a warehouse table, and skips row groups by pickup time in any other.
+    Facts without a pickup time are in no month. On a warehouse table, only the selected
+    partitions are read. Any other source is handed the selection as ranges of the pickup time.
     """
     partitioned = PICKUP_MONTH in facts.columns
     if months is None:
@@ -110,23 +135,27 @@ def check_lookup_key(key: str) -> str:
 
 
 def cluster_fact(facts: DataFrame, by: str = PICKUP, row_count: int | None = None) -> DataFrame:
-    """Arrange facts for writing so that a lookup on ``by`` can skip most of the files.
+    """Arrange facts for writing so that lookups read little, above all those on ``by``.
 
-    Each task gets one contiguous range of month, key and pickup time, which keeps the minimum and
-    maximum that Parquet records per row group and page close together. The ranges hold equal
-    numbers of rows, so a dominant key spreads over many tasks. Even identical rows do, because
-    the input split they came from is the last range key.
+    Parquet records each column's minimum and maximum per row group and page. Every file gets one
+    contiguous range of ``by``, so a lookup on it skips whole files. Inside a file, rows of one day
+    are sorted by the other lookup keys, so that on a large table lookups on those skip pages.
+    Look up by time with ``select_period``.
 
-    The number of ranges follows from the number of rows, so that files come out at a good size
-    whatever the session's shuffle settings. The rows are counted unless ``row_count`` is given.
+    The ranges hold equal numbers of rows, which spreads a dominant key over many tasks. Even
+    identical rows are spread, because the input split they came from is the last range key. The
+    number of ranges follows from ``row_count``, or from a count if that is not given, so files
+    come out at a good size whatever the session's shuffle settings.
     """
-    order = list(dict.fromkeys([PICKUP_MONTH, check_lookup_key(by), PICKUP]))
+    across_files = list(dict.fromkeys([PICKUP_MONTH, check_lookup_key(by), PICKUP]))
+    others = [key for key in LOOKUP_KEYS if key not in across_files]
+    within_files = [*across_files[:-1], PICKUP_DATE, *others]
     if row_count is None:
         row_count = facts.count()
     cores = facts.sparkSession.sparkContext.defaultParallelism
     ranges = max(ceil(row_count / ROWS_PER_FILE), min(cores, 2 + row_count // _ROWS_PER_CORE))
     return (
-        with_pickup_month(facts)
-        .repartitionByRange(ranges, *order, F.spark_partition_id())
-        .sortWithinPartitions(*order)
+        with_time_keys(facts)
+        .repartitionByRange(ranges, *across_files, F.spark_partition_id())
+        .sortWithinPartitions(*within_files)
     )

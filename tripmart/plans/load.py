@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tripmart.operators.columns import union_all
 from tripmart.operators.dimensions import dim_payment_type, dim_ratecode, dim_taxi_zone
-from tripmart.operators.facts import LOOKUP_KEYS, cluster_fact, project_fact, with_pickup_month
+from tripmart.operators.facts import LOOKUP_KEYS, cluster_fact, project_fact, with_time_keys
 from tripmart.operators.literals import literal_table
 from tripmart.plans.clean import CleaningReport, CleanMonth, clean_files
 from tripmart.schema import (
@@ -17,12 +17,14 @@ from tripmart.schema import (
     FACT_SCHEMA,
     FACT_TABLE,
     PAYMENT_TABLE,
+    PICKUP_DATE,
     PICKUP_MONTH,
     RATECODE_TABLE,
     ZONE_TABLE,
 )
 from tripmart.sources.csv_files import scan_zone_csv
-from tripmart.sources.database import Database, check_mode
+from tripmart.sources.database import Database
+from tripmart.sources.modes import check_mode
 from tripmart.sources.trip_files import scan_trips
 from tripmart.sources.warehouse import Warehouse
 
@@ -46,7 +48,7 @@ def ensure_fact_table(warehouse: Warehouse) -> None:
 
 
 def _stored_form(facts: DataFrame) -> DataFrame:
-    return with_pickup_month(facts).select(*FACT_COLUMNS, PICKUP_MONTH)
+    return with_time_keys(facts).select(*FACT_COLUMNS, PICKUP_DATE, PICKUP_MONTH)
 
 
 def load_code_dimensions(warehouse: Warehouse) -> None:
@@ -86,8 +88,8 @@ def load_star(
 ) -> None:
     """Load cleaned files into the fact table, replacing it or appending to it.
 
-    ``dimensions`` also rewrites the two code dimensions. ``cluster`` lays the new facts out by
-    pickup time, which is the load's only shuffle.
+    ``dimensions`` also rewrites the two code dimensions. ``cluster`` lays the new facts out for
+    lookups, which is the load's only shuffle.
     """
     write = {"replace": replace_fact, "append": append_fact}[check_mode(mode)]
     facts = read_as_facts(warehouse.spark, cleaned_paths)
@@ -97,7 +99,7 @@ def load_star(
 
 
 def clustered_facts(spark: SparkSession, cleaned: Sequence[CleanMonth]) -> DataFrame:
-    """The facts of freshly cleaned months, laid out by pickup time."""
+    """The facts of freshly cleaned months, laid out for lookups."""
     facts = union_all(project_fact(month.read(spark)) for month in cleaned)
     return cluster_fact(facts, row_count=sum(month.rows_kept for month in cleaned))
 

@@ -9,7 +9,6 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.functions.clock import calendar_date
 from tripmart.functions.money import sum_dollars
 from tripmart.operators import facts as fact_rows
 from tripmart.operators.cleaning import clean_trips
@@ -25,6 +24,7 @@ from tripmart.schema import (
     FACT_TABLE,
     PAYMENT_TABLE,
     PICKUP,
+    PICKUP_DATE,
     PICKUP_ZONE,
     RATECODE_TABLE,
     SOURCE_FILE,
@@ -203,10 +203,9 @@ def cluster_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     def store(lookup: str) -> DataFrame:
         key, table = keys[lookup], f"{FACT_TABLE}_by_{lookup}"
         warehouse.replace(table, fact_rows.cluster_fact(facts, key, row_count))
-        value = calendar_date(key) if key == PICKUP else F.col(key)
         return (
             warehouse.read(table)
-            .groupBy(value.alias("value"))
+            .groupBy(F.col(PICKUP_DATE if key == PICKUP else key).alias("value"))
             .agg(F.count("*").alias("trips"), sum_dollars("total_amount").alias("revenue"))
             .withColumn("value", F.col("value").cast("string"))
             .select(F.lit(lookup).alias("lookup"), "*")

@@ -14,6 +14,7 @@ DROPOFF = "tpep_dropoff_datetime"
 PICKUP_ZONE = "pulocationid"
 DROPOFF_ZONE = "dolocationid"
 ROUTE = (PICKUP_ZONE, DROPOFF_ZONE)
+PICKUP_DATE = "pickup_date"
 PICKUP_MONTH = "pickup_month"
 SOURCE_FILE = "source_file"
 SOURCE_MONTH = "source_month"

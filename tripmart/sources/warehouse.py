@@ -46,7 +46,7 @@ class Warehouse:
         return self.spark.table(self._name(table))
 
     def facts(self) -> DataFrame:
-        """The fifteen fact columns and ``pickup_month``."""
+        """The fifteen fact columns, with ``pickup_date`` and ``pickup_month`` to skip data by."""
         return self.read(FACT_TABLE)
 
     def zones(self) -> DataFrame | None:
