@@ -1,4 +1,4 @@
-"""Models are judged on trips they did not learn from, or on a truth planted in the input."""
+"""Models are scored on trips they did not learn from, or on a truth planted in the input."""
 
 import random
 from datetime import date, timedelta
@@ -212,13 +212,12 @@ def test_trips_that_are_odd_only_in_combination_are_found(spark):
 
     rows = as_pandas(outliers.rank_suspicious_trips(facts))
 
-    assert sorted(zip(rows.vendorid, rows.reason, rows.rank_in_reason, strict=True)) == [
-        (101, "distance", 2),
-        (102, "minutes", 1),
-        (103, "fare", 1),
-        (104, "distance", 1),
-        (105, "not_positive", 1),
-        (105, "not_positive", 1),
+    assert sorted(zip(rows.vendorid, rows.reason, rows.rank_in_reason, rows.copies)) == [
+        (101, "distance", 2, 1),
+        (102, "minutes", 1, 1),
+        (103, "fare", 1, 1),
+        (104, "distance", 1, 1),
+        (105, "not_positive", 1, 2),
     ]
     assert rows.score.is_monotonic_decreasing
     assert rows.set_index("vendorid").typical_distance[101] == pytest.approx(1.2, abs=0.05)
@@ -227,7 +226,7 @@ def test_trips_that_are_odd_only_in_combination_are_found(spark):
 def test_the_review_list_is_short_and_holds_the_impossible_trips(spark, sample_dir):
     facts = read_facts(spark, sample_dir)
     listed = queries.score_suspicious_trips(spark, sample_dir).select(facts.columns)
-    impossible = facts.dropna().where("trip_distance > 1000 OR fare_amount < 0")
+    impossible = facts.dropna().where("trip_distance > 1000 OR fare_amount < 0").distinct()
     assert impossible.count() > 10
     assert impossible.exceptAll(listed).count() <= impossible.count() / 20
     assert listed.count() < facts.count() / 50

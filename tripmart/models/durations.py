@@ -21,7 +21,7 @@ _SHORTEST_MILES = 0.05
 
 
 def measured_trips(facts: DataFrame) -> DataFrame:
-    """The trips that a duration model can learn from or be judged on."""
+    """The trips that a duration model can learn from or be scored on."""
     return filter_positive_distance(filter_duration(facts))
 
 

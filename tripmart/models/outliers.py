@@ -13,6 +13,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripmart.functions.reuse import built_once
 from tripmart.functions.trips import trip_minutes
 from tripmart.functions.values import clamp
 from tripmart.operators.lookup import lookup
@@ -46,23 +47,32 @@ class Check:
     unit: Column
     peers: dict[str, Column]
 
+    @property
+    def centre(self) -> str:
+        return f"{self.name}_centre"
+
+    @property
+    def offset(self) -> str:
+        return f"{self.name}_offset"
+
     def log_rate(self) -> Column:
         return F.log(_above_zero(self.value) / self.unit)
 
 
-def checks() -> list[Check]:
-    """The three checks, each named after the value that it judges."""
+@built_once
+def checks() -> tuple[Check, ...]:
+    """The three checks, each named after the value that it tests."""
     miles = _above_zero(F.col("trip_distance"))
     # The outer bands are open-ended, so that absurd distances are not each other's only peers.
     length = F.floor(F.log2(clamp(miles, 0.25, 12)) * 2)
     route = {"_from": F.col(PICKUP_ZONE), "_to": F.col(DROPOFF_ZONE)}
     traffic = {"_length": length, "_part_of_day": F.floor(F.hour(PICKUP) / 3)}
     tariff = {"_length": length, "_year": F.year(PICKUP), "_rate": F.col("ratecode_id")}
-    return [
+    return (
         Check("distance", F.col("trip_distance"), F.lit(1.0), route),
         Check("minutes", trip_minutes(), miles, traffic),
         Check("fare", F.col("fare_amount"), miles, tariff),
-    ]
+    )
 
 
 def learn_norms(facts: DataFrame, check: Check) -> DataFrame:
@@ -84,40 +94,41 @@ def learn_norms(facts: DataFrame, check: Check) -> DataFrame:
 
 
 def score_trips(facts: DataFrame) -> DataFrame:
-    """Add to every trip its ``score``, ``reason`` and the typical value for each check.
+    """Add to every trip its ``score``, and per check its centre and its offset from that.
 
-    The score combines how many spreads each value lies from its centre. A check that lacks an
-    input or enough peers counts for nothing.
+    An offset is measured in spreads, and the score is the length of the three offsets together. A
+    check that lacks an input or enough peers counts for nothing.
     """
-    all_checks = checks()
     norms = in_parallel(
-        facts.sparkSession, lambda check: checkpoint(learn_norms(facts, check)), all_checks
+        facts.sparkSession, lambda check: checkpoint(learn_norms(facts, check)), checks()
     )
     scored = facts
-    for check, norm in zip(all_checks, norms, strict=True):
+    for check, norm in zip(checks(), norms, strict=True):
         is_peer = reduce(and_, (own == F.col(f"_peer{name}") for name, own in check.peers.items()))
         measured = {
-            f"typical_{check.name}": F.round(F.exp("_centre") * check.unit, 2),
-            f"_off_{check.name}": F.abs(check.log_rate() - F.col("_centre")) / F.col("_spread"),
+            check.centre: F.col("_centre"),
+            check.offset: F.abs(check.log_rate() - F.col("_centre")) / F.col("_spread"),
         }
         scored = lookup(scored, norm, is_peer).withColumns(measured).drop(*norm.columns)
-
-    offsets = {check.name: F.col(f"_off_{check.name}") for check in all_checks}
-    return scored.select(
-        reduce(F.hypot, map(F.zeroifnull, offsets.values())).alias("score"),
-        _reason(all_checks, offsets).alias("reason"),
-        *facts.columns,
-        *(f"typical_{name}" for name in offsets),
-    )
+    squares = (F.pow(F.coalesce(check.offset, F.lit(0.0)), 2) for check in checks())
+    return scored.withColumn("score", F.sqrt(sum(squares)))
 
 
 def rank_suspicious_trips(facts: DataFrame, min_score: float = 6) -> DataFrame:
-    """All trips that score at least ``min_score``, worst first.
+    """All trips that score at least ``min_score``, worst first, with a reason and typical values.
 
-    ``rank_in_reason`` numbers the trips of each reason, with equal scores sharing a rank, so that
+    Identical rows are one case to look at, and ``copies`` says how many there are.
+    ``rank_in_reason`` numbers the cases of each reason, with equal scores sharing a rank, so that
     one kind of fault that is common cannot bury the worst cases of the others.
     """
-    flagged = checkpoint(score_trips(facts).where(F.col("score") >= min_score))
+    scored = score_trips(facts).where(F.col("score") >= min_score)
+    flagged = checkpoint(scored.groupBy(*scored.columns).agg(F.count("*").alias("copies"))).select(
+        "score",
+        _reason().alias("reason"),
+        "copies",
+        *facts.columns,
+        *(F.round(F.exp(c.centre) * c.unit, 2).alias(f"typical_{c.name}") for c in checks()),
+    )
     histogram = flagged.groupBy("score", "reason").count()
     worse = F.col("count_total") - F.col("count_through")
     ranks = cumulative_counts(histogram, ["reason"], "score", ["count"]).select(
@@ -126,17 +137,18 @@ def rank_suspicious_trips(facts: DataFrame, min_score: float = 6) -> DataFrame:
     return ranks.join(flagged, ["score", "reason"]).orderBy(F.desc("score"))
 
 
-def _reason(all_checks: list[Check], offsets: dict[str, Column]) -> Column:
+def _reason() -> Column:
     """The value most likely to be wrong, or ``not_positive`` where that needs no model.
 
     The distance enters all checks, so it takes the blame when more than one of them fails.
     """
-    failed = sum(F.when(off > ORDINARY_SPREADS, 1).otherwise(0) for off in offsets.values())
+    offsets = {check.name: F.col(check.offset) for check in checks()}
+    failed = sum(F.when(offset > ORDINARY_SPREADS, 1).otherwise(0) for offset in offsets.values())
     worst = F.greatest(*offsets.values())
     return F.coalesce(
-        F.when(F.least(*(check.value for check in all_checks)) <= 0, "not_positive"),
+        F.when(F.least(*(check.value for check in checks())) <= 0, "not_positive"),
         F.when(failed > 1, "distance"),
-        *(F.when(off == worst, name) for name, off in offsets.items()),
+        *(F.when(offset == worst, name) for name, offset in offsets.items()),
     )
 
 
