@@ -1,7 +1,7 @@
 import pytest
 
 from tests.builders import write_month
-from tests.comparing import assert_rows
+from tests.comparing import as_tuples, assert_rows
 from tests.inspecting import trips_by_month
 from tripmart.catalog import ready_made_queries
 from tripmart.cli import main
@@ -45,6 +45,8 @@ def test_the_life_of_a_warehouse_step_by_step(spark, warehouse, command, tmp_pat
     assert trips_by_month(warehouse) == {"2024-12": 2, "2025-01": 4}
     command("remove-repeats 2025-01 --db")
     command("recluster --by pulocationid --db")
+    copy = command("lookup-copy --by ratecode_id --db").strip()
+    assert_rows(warehouse.read(copy), as_tuples(warehouse.facts()))
     command("delete-year 2024 --db")
     assert "2024-12" not in command("footprint --db")
     command("export-csv @export --db")
@@ -56,6 +58,7 @@ def test_the_life_of_a_warehouse_step_by_step(spark, warehouse, command, tmp_pat
     assert warehouse.read(SUMMARY_TABLE).count() == 3
     command("reset --db")
     assert not any(map(warehouse.has, STAR_TABLES))
+    command("dashboard --db", status=1)
 
 
 def test_publish_can_save_its_figures(spark, command, tmp_path):

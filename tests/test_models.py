@@ -142,6 +142,20 @@ def test_the_forecast_holds_its_own_against_simple_rules(spark, sample_dir, last
     assert error <= 1.02 * min(((actual - rule) ** 2).sum() for rule in rules)
 
 
+def test_the_outlook_four_weeks_ago_was_what_the_backtest_shows_now(spark, sample_dir):
+    facts = read_facts(spark, sample_dir)
+    backtest = forecast.backtest_zone_demand(facts).drop("actual_trips")
+    start = backtest.agg(F.min("date")).first()[0]
+    known_then = facts.where(F.col(PICKUP).cast("date") < start)
+    assert_rows(forecast.zone_demand_outlook(known_then), as_tuples(backtest))
+
+
+def test_a_single_day_of_history_is_carried_forward(spark):
+    facts = facts_of(spark, [trip("2024-02-28")] * 3 + [trip(None), trip(pulocationid=None)])
+    expected = [(1, date(2024, 2, 29) + timedelta(ahead), 3.0) for ahead in range(4)]
+    assert_rows(forecast.zone_demand_outlook(facts, days=4), expected)
+
+
 def test_the_forecast_learns_weekends_but_neither_accidents_nor_the_future(spark):
     start = date(2024, 7, 1)
 

@@ -172,6 +172,15 @@ def test_reclustering_gives_files_that_a_lookup_can_skip(
     assert all(lower[-1] <= upper[0] for lower, upper in pairwise(files))
 
 
+def test_reclustering_a_month_merges_its_files_and_leaves_the_others(spark, loaded):
+    for day in range(2, 6):
+        load.append_fact(loaded, facts_of(spark, [trip(f"2023-06-0{day}")]))
+    rows, other_month = as_tuples(loaded.facts()), fact_files(loaded, "2024-12")
+    upkeep.recluster_facts(loaded, months=["2023-06"])
+    assert len(fact_files(loaded, "2023-06")) <= 2 and fact_files(loaded, "2024-12") == other_month
+    assert_rows(loaded.facts(), rows)
+
+
 def test_one_copy_of_busy_days_lets_every_kind_of_lookup_skip_most_rows(
     spark, warehouse, session_setting
 ):

@@ -48,6 +48,7 @@ REPORTS = {
     "approx_busiest_routes": (estimates.busiest_routes,),
     "fare_model_by_rate_code": (tariffs.fit_tariffs,),
     "forecast_zone_demand": (forecast.backtest_zone_demand,),
+    "zone_demand_outlook": (forecast.zone_demand_outlook,),
     "cluster_zones_by_hourly_profile": (zone_types.cluster_zones,),
     "score_suspicious_trips": (outliers.rank_suspicious_trips,),
 }

@@ -6,6 +6,7 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from functools import partial
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmart import __doc__ as summary
@@ -175,8 +176,13 @@ def footprint(args: Namespace) -> None:
 
 
 def recluster(args: Namespace) -> None:
-    """Rewrite the facts so that lookups on one key read little data."""
-    upkeep.recluster_facts(_warehouse(args), args.by, args.table)
+    """Rewrite facts into files of a good size, laid out for lookups on one key above all."""
+    upkeep.recluster_facts(_warehouse(args), args.by, args.months)
+
+
+def lookup_copy(args: Namespace) -> None:
+    """Store a further copy of the facts that is laid out for lookups on another key."""
+    print(upkeep.copy_facts_for_lookup(_warehouse(args), args.by))
 
 
 def remove_repeats(args: Namespace) -> None:
@@ -234,7 +240,8 @@ _COMMANDS: dict[str, tuple[Callable[[Namespace], None], Sequence[str]]] = {
     "audit": (audit, ["audit", "source", *_RESULT]),
     "export-csv": (export_csv, ["destination", *_WAREHOUSE]),
     "footprint": (footprint, [*_WAREHOUSE, *_RESULT]),
-    "recluster": (recluster, ["--by", "--table", *_WAREHOUSE]),
+    "recluster": (recluster, ["--by", "--months", *_WAREHOUSE]),
+    "lookup-copy": (lookup_copy, ["--by", *_WAREHOUSE]),
     "remove-repeats": (remove_repeats, ["months", *_WAREHOUSE]),
     "delete-year": (delete_year, ["year", *_WAREHOUSE]),
     "reset": (reset, _WAREHOUSE),
@@ -262,7 +269,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("tripmart").setLevel(logging.INFO)
     try:
         args.run(args)
-    except (BackfillError, OSError, ValueError) as error:
+    except (AnalysisException, BackfillError, OSError, ValueError) as error:
         log.error("%s: %s", type(error).__name__, error)
         return 1
     return 0

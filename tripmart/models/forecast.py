@@ -34,11 +34,8 @@ def daily_pickups(facts: DataFrame) -> DataFrame:
 
 def backtest_zone_demand(facts: DataFrame, days: int = HORIZON_DAYS) -> DataFrame:
     """Forecast the last ``days`` stored dates from the earlier ones, beside what happened."""
-    daily = checkpoint(daily_pickups(facts))
+    daily, last = _history(facts)
     actual = daily.withColumnRenamed("trips", "actual_trips")
-    last = daily.agg(F.max("date")).first()[0]
-    if last is None:
-        return actual.withColumn("forecast_trips", F.lit(0.0))
     return (
         forecast_zone_demand(daily, last - timedelta(days - 1), days)
         .join(actual, [PICKUP_ZONE, "date"], "left")
@@ -47,6 +44,18 @@ def backtest_zone_demand(facts: DataFrame, days: int = HORIZON_DAYS) -> DataFram
     )
 
 
+def zone_demand_outlook(facts: DataFrame, days: int = HORIZON_DAYS) -> DataFrame:
+    """Forecast the ``days`` dates that follow the last stored one, for planning the fleet."""
+    daily, last = _history(facts)
+    return forecast_zone_demand(daily, last + timedelta(1), days)
+
+
+def _history(facts: DataFrame) -> tuple[DataFrame, date]:
+    """The daily pickups and their last date. Without any there is no zone, so any date will do."""
+    daily = checkpoint(daily_pickups(facts))
+    return daily, daily.agg(F.max("date")).first()[0] or date(2000, 1, 1)
+
+
 def forecast_zone_demand(daily: DataFrame, start: date, days: int = HORIZON_DAYS) -> DataFrame:
     """Forecast ``days`` dates from ``start`` on for every zone that had a pickup before it.
 

@@ -45,6 +45,11 @@ def forecast_zone_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.backtest_zone_demand(read_facts(spark, data_dir))
 
 
+def zone_demand_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast each zone's pickups for the four weeks after the last stored trip."""
+    return forecast.zone_demand_outlook(read_facts(spark, data_dir))
+
+
 def cluster_zones_by_hourly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group pickup zones into four types by how their demand spreads over the day."""
     return zone_types.cluster_zones(read_facts(spark, data_dir))

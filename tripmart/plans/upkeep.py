@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.months import check_months, months_of
-from tripmart.operators.facts import cluster_fact, select_months
+from tripmart.operators.facts import check_lookup_key, cluster_fact, select_months
 from tripmart.schema import FACT_TABLE, PICKUP, PICKUP_MONTH, STAR_TABLES
 from tripmart.sources.warehouse import Warehouse
 
@@ -25,13 +25,28 @@ def reset_warehouse(warehouse: Warehouse) -> None:
         warehouse.drop(table)
 
 
-def recluster_facts(warehouse: Warehouse, by: str = PICKUP, table: str = FACT_TABLE) -> None:
-    """Rewrite the facts for lookups on ``by``, in place or as a further copy named ``table``.
+def recluster_facts(
+    warehouse: Warehouse, by: str = PICKUP, months: Iterable[str] | None = None
+) -> None:
+    """Rewrite the facts of some months, by default the whole table, for lookups on ``by``.
 
-    Rewriting in place also merges the small files that repeated appends leave behind. It does not
-    keep a backfill's receipts, so resume an interrupted backfill first.
+    This also merges the small files that repeated appends leave behind. It does not keep a
+    backfill's receipts, so resume an interrupted backfill first.
     """
+    if months is None:
+        warehouse.replace(FACT_TABLE, cluster_fact(warehouse.facts(), by))
+    else:
+        _rewrite_months(warehouse, months, by)
+
+
+def copy_facts_for_lookup(warehouse: Warehouse, by: str) -> str:
+    """Store a further copy of the facts, laid out for lookups on ``by``; return its table name.
+
+    The copy is a snapshot, which later loads do not update.
+    """
+    table = f"{FACT_TABLE}_by_{check_lookup_key(by)}"
     warehouse.replace(table, cluster_fact(warehouse.facts(), by))
+    return table
 
 
 def remove_repeated_facts(warehouse: Warehouse, months: Iterable[str]) -> None:
@@ -40,10 +55,16 @@ def remove_repeated_facts(warehouse: Warehouse, months: Iterable[str]) -> None:
     This repairs a month that was appended twice after its raw file is gone. Rows that the vendor
     itself reported twice go as well, so where the file still exists, merge it again instead.
     """
+    _rewrite_months(warehouse, months, PICKUP, distinct=True)
+
+
+def _rewrite_months(
+    warehouse: Warehouse, months: Iterable[str], by: str, distinct: bool = False
+) -> None:
     facts = select_months(warehouse.facts(), check_months(months))
     sizes = dict(facts.groupBy(PICKUP_MONTH).count().collect())
-    distinct = cluster_fact(facts.distinct(), row_count=sum(sizes.values()))
-    warehouse.replace_months(FACT_TABLE, distinct, filled=list(sizes))
+    rewritten = cluster_fact(facts.distinct() if distinct else facts, by, sum(sizes.values()))
+    warehouse.replace_months(FACT_TABLE, rewritten, filled=list(sizes))
 
 
 def storage_footprint(warehouse: Warehouse) -> DataFrame:
