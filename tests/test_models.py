@@ -156,7 +156,8 @@ def test_a_single_day_of_history_is_carried_forward(spark):
     assert_rows(forecast.zone_demand_outlook(facts, days=4), expected)
 
 
-def test_the_forecast_learns_weekends_but_neither_accidents_nor_the_future(spark):
+@pytest.mark.parametrize("strays", [[], [(1, date(2009, 1, 1), 1)]], ids=["plain", "stray trip"])
+def test_the_forecast_learns_weekends_but_neither_accidents_nor_the_future(spark, strays):
     start = date(2024, 7, 1)
 
     def usual(zone, day):
@@ -169,7 +170,7 @@ def test_the_forecast_learns_weekends_but_neither_accidents_nor_the_future(spark
         for day in [start + timedelta(offset)]
         for zone in (1, 2)
     ]
-    daily = literal_table(spark, rows, "pulocationid bigint, date date, trips bigint")
+    daily = literal_table(spark, rows + strays, "pulocationid bigint, date date, trips bigint")
     for zone, day, trips in as_tuples(forecast.forecast_zone_demand(daily, start, 7)):
         assert trips == pytest.approx(usual(zone, day), rel=0.02)
 

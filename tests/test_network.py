@@ -60,6 +60,7 @@ def test_zone_flow_rank_is_the_converged_solution(spark, data_dir):
         pytest.param([(5, 5, 3)], id="one zone"),
         pytest.param([(0, leaf, leaf) for leaf in range(1, 30)], id="almost only dead ends"),
         pytest.param([(1, 2, 1), (2, 1, 1), (3, 1, 1), (-4, -4, 2)], id="closed loops"),
+        pytest.param([(-(2**63), 2**63 - 1, 1)], id="extreme ids"),
     ],
 )
 def test_page_rank_on_awkward_graphs(spark, links):

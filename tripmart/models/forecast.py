@@ -67,12 +67,13 @@ def forecast_zone_demand(daily: DataFrame, start: date, days: int = HORIZON_DAYS
     age = F.col("age")
     history = daily.withColumn("age", F.datediff(F.lit(start), "date")).where(age > 0)
 
-    city = _city_series(history)
+    city = _comparable_weeks(_city_series(history))
     weekdays = _weekday_factors(city)
     levels = city / np.resize(weekdays, len(city))
     city_forecast = _level_ahead(levels, days) * np.resize(weekdays, days)
 
-    odd_ages = _SHARE_DAYS - np.flatnonzero(np.isnan(_ordinary(levels[-_SHARE_DAYS:])))
+    recent = levels[-_SHARE_DAYS:]
+    odd_ages = _SHARE_DAYS - np.flatnonzero(np.isnan(recent) | _is_odd(recent, recent))
     is_ordinary = (age <= _SHARE_DAYS) & ~age.isin(odd_ages.tolist())
     shares = _zone_shares(history.withColumn("trips", F.when(is_ordinary, F.col("trips"))))
 
@@ -119,22 +120,25 @@ def _city_series(history: DataFrame) -> np.ndarray:
     return np.array([totals.get(age, 0) if age <= oldest else np.nan for age in ages], dtype=float)
 
 
-def _ordinary(counts: np.ndarray) -> np.ndarray:
-    """Blank out counts too far from the median for season or chance: outages and double loads."""
-    if np.isnan(counts).all():
-        return counts
-    median = np.nanmedian(counts)
-    season, chance = 0.35 * median, 3 * np.sqrt(median + 1)
-    return np.where(np.abs(counts - median) <= season + chance, counts, np.nan)
+def _comparable_weeks(city: np.ndarray) -> np.ndarray:
+    """Blank out weeks unlike the last few, such as the empty ones after one misdated trip."""
+    weekly = city.reshape(-1, 7).sum(axis=1)
+    return np.where(np.repeat(_is_odd(weekly, weekly[-3:]), 7), np.nan, city)
+
+
+def _is_odd(counts: np.ndarray, peers: np.ndarray) -> np.ndarray:
+    """Which counts are further from their peers' middle one than season and chance explain."""
+    if np.isnan(peers).all():
+        return np.zeros(len(counts), dtype=bool)
+    middle = np.nanquantile(peers, 0.5, method="lower")
+    season, chance = 0.35 * middle, 3 * np.sqrt(middle + 1)
+    return np.abs(counts - middle) > season + chance
 
 
 def _typical(counts: np.ndarray) -> float:
-    """The mean of the ordinary counts; NaN if nothing is known."""
+    """The mean without outages and double loads; NaN if nothing is known."""
     known = counts[~np.isnan(counts)]
-    if not known.size:
-        return np.nan
-    ordinary = _ordinary(known)
-    return np.median(known) if np.isnan(ordinary).all() else np.nanmean(ordinary)
+    return known[~_is_odd(known, known)].mean() if known.size else np.nan
 
 
 def _weekday_factors(city: np.ndarray) -> np.ndarray:

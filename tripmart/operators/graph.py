@@ -41,11 +41,11 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
         .groupBy("node")
         .agg(F.sum("weight").alias("leaving"))
     )
-    n, lowest = nodes.agg(F.count("*"), F.min("node")).first()
+    n = nodes.count()
     if n == 0:
         return nodes.select("node", F.lit(0.0).alias("score"))
 
-    hub, one_row = F.lit(lowest - 1), links.sparkSession.range(1, numPartitions=1)
+    hub, one_row = F.lit(_unused_number(nodes)), links.sparkSession.range(1, numPartitions=1)
     followed = damping * F.col("weight") / F.col("leaving")
     jumping = F.when(F.isnull("leaving"), 1.0).otherwise(1 - damping)
     moves = [
@@ -64,6 +64,11 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
     return scores.withColumn("score", F.col("score") / scores.agg(F.sum("score")).scalar())
 
 
+def _unused_number(nodes: DataFrame) -> int:
+    successors = nodes.select(F.try_add("node", F.lit(1)).alias("node"))
+    return successors.join(nodes, "node", "left_anti").agg(F.min("node")).first()[0]
+
+
 def _steady_state(moves: DataFrame, scores: DataFrame, tolerance: float) -> DataFrame:
     """Pass scores along ``moves`` until they settle. Every node must have a move to itself.
 
