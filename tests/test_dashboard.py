@@ -58,6 +58,11 @@ def test_the_default_is_all_months_but_not_undated_trips(facts, zones):
     assert refresh_dashboard(facts, zones).period.first().total_trips == 6
 
 
+def test_overlapping_selections_are_compared_in_one_table(facts):
+    compared = panels.compare_periods(facts, {"march": ["2025-03"], "both": ["2025-03", "2025-01"]})
+    assert_rows(compared.select("selection", "total_trips"), [("march", 1), ("both", 6)])
+
+
 def test_a_selection_without_trips_keeps_its_single_figures(facts, zones):
     shown = refresh_dashboard(facts, zones, ["2019-06"]).as_table()
     expected = [("period", None, 0.0), ("minutes", "all", None), ("incidents", "all", None)]

@@ -12,7 +12,7 @@ from tripmart.catalog import ready_made_queries
 from tripmart.dashboard import panels
 from tripmart.operators.cleaning import clean_trips
 from tripmart.operators.facts import project_fact
-from tripmart.operators.lookup import lookup
+from tripmart.operators.lookup import keep_keys_of, lookup
 from tripmart.plans.load import replace_fact
 from tripmart.sources.tables import YELLOW, read_bundle, read_facts, read_zones
 
@@ -75,3 +75,12 @@ def test_a_lookup_too_large_to_broadcast_is_salted_and_equal(spark, session_sett
     assert_rows(large, as_tuples(small))
     tasks = large.groupBy(F.spark_partition_id()).agg(F.count_if(F.col("key") == 0).alias("hot"))
     assert tasks.agg(F.max("hot")).first()[0] <= 2000 / 3
+
+
+@pytest.mark.parametrize(("limit_keys", "joins"), [(4, False), (3, True)])
+def test_few_keys_are_a_filter_and_more_are_a_join(spark, limit_keys, joins):
+    rows = spark.range(12).select(F.nullifzero(F.col("id") % 6).alias("key"))
+    other = spark.range(8).select(F.nullifzero(F.col("id") % 4).alias("key"))
+    kept = keep_keys_of(rows, other, "key", limit_keys)
+    assert ("Join" in plan_of(kept)) == joins
+    assert_rows(kept, [(1,), (2,), (3,)] * 2)

@@ -29,7 +29,10 @@ def test_the_folder_that_a_cluster_names_is_used():
 
 
 def test_a_local_session_falls_back_to_a_temporary_folder():
-    assert Path(runtime.shared_folder(session_without_a_checkpoint_folder("local[2]"))).is_dir()
+    spark = session_without_a_checkpoint_folder("local[2]")
+    runtime.shared_folder(spark)
+    (folder,) = spark.sparkContext.setCheckpointDir.call_args.args
+    assert Path(folder).is_dir()
 
 
 def test_scratch_folders_are_new_and_lie_in_the_shared_folder(spark):

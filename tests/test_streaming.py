@@ -64,6 +64,14 @@ def test_a_repeated_batch_and_an_idle_run_change_nothing(name, feed, landing, ou
     assert_rows(run(name, file_by_file, output), expected)
 
 
+@pytest.mark.parametrize("name", JOBS)
+def test_a_first_file_without_rows_does_no_harm(name, feed, landing, output):
+    write_file(landing / "empty_2025-01.parquet", [])
+    assert run(name, feed, output).count() == 0
+    write_file(landing / "full_2025-01.parquet", [trip()])
+    assert run(name, feed, output).count() == 1
+
+
 @pytest.mark.parametrize("name", ["monthly", "zones"])
 def test_state_stays_small_and_the_session_stays_as_it_was(spark, name, feed, landing, output):
     write_month(landing, "2025-01", trips=20)

@@ -6,6 +6,7 @@ for all). Tasks aggregate their own rows first, so only a few rows per task are
 
 import logging
 from collections.abc import Iterable, Mapping
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,7 +26,7 @@ Months = Iterable[str] | None
 
 def available_months(source: DataFrame) -> DataFrame:
     """The months that have trips, ascending: the choices of the month filter."""
-    months = tally(source, None, PICKUP_MONTH).distinct().toDF("month")
+    months = roll_up(source, [PICKUP_MONTH], ["trips"]).select(F.col(PICKUP_MONTH).alias("month"))
     return sort_by_period(months, "month")
 
 
@@ -37,12 +38,14 @@ def period_summary(source: DataFrame, months: Months = None) -> DataFrame:
 def compare_periods(source: DataFrame, selections: Mapping[str, Months]) -> DataFrame:
     """The period summary of several named selections, from one pass over the trips."""
 
-    def summary(name: str, months: Months) -> Column:
-        selected = F.lit(True) if months is None else month_key("date").isin(check_months(months))
+    def summary(name: str, months: list[str] | None) -> Column:
+        selected = F.lit(True) if months is None else month_key("date").isin(months)
         return F.struct(F.lit(name).alias("selection"), *_period(selected))
 
-    summaries = F.array(*(summary(name, months) for name, months in selections.items()))
-    daily = roll_up(source, ["date"], ["trips"])
+    lists = [None if months is None else check_months(months) for months in selections.values()]
+    needed = None if None in lists else chain.from_iterable(lists)
+    summaries = F.array(*map(summary, selections, lists))
+    daily = roll_up(tally(source, needed, "date", "trips"), ["date"], ["trips"])
     return daily.agg(summaries.alias("summaries")).select(F.inline("summaries"))
 
 

@@ -27,6 +27,7 @@ def _whole_seconds() -> Column:
 
 _KEYS = {
     PICKUP_MONTH: lambda: F.col(PICKUP_MONTH),
+    "month_start": lambda: F.trunc(calendar_date(PICKUP), "month"),
     "date": lambda: calendar_date(PICKUP),
     "hour_of_day": lambda: F.hour(PICKUP),
     PICKUP_ZONE: lambda: F.col(PICKUP_ZONE),
@@ -62,6 +63,11 @@ def sums(measures: Sequence[str]) -> list[Column]:
 
 def roll_up(source: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
     """A tally of all months with one row per combination of keys."""
+    if PICKUP_MONTH in keys and PICKUP_MONTH not in source.columns:
+        # Spelling out a month costs more than the rest of a trip's tally, so do it per group.
+        dated = ["month_start" if key == PICKUP_MONTH else key for key in keys]
+        named = roll_up(source, dated, measures).withColumn(PICKUP_MONTH, month_key("month_start"))
+        return named.select(*keys, *measures)
     return tally(source, None, *keys, *measures).groupBy(*keys).agg(*sums(measures))
 
 

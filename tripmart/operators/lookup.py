@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_LIMIT_BYTES = 32 * 2**20
+FILTER_LIMIT_KEYS = 1000
 SALTS = 64
 
 
@@ -33,3 +34,17 @@ def lookup(
     copies = table.withColumn("_copy", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     joined = salted.join(copies.hint("merge"), on & (F.col("_salt") == F.col("_copy")), how)
     return joined.drop("_salt", "_copy")
+
+
+def keep_keys_of(
+    rows: DataFrame, other: DataFrame, key: str, limit_keys: int = FILTER_LIMIT_KEYS
+) -> DataFrame:
+    """Keep the rows whose non-null ``key`` also occurs in ``other``.
+
+    A few keys become a filter, which lets the scan skip the rest. More than that become a lookup.
+    """
+    wanted = other.select(F.col(key).alias("_wanted")).distinct()
+    first = wanted.take(limit_keys + 1)
+    if len(first) <= limit_keys:
+        return rows.where(F.col(key).isin([value for (value,) in first]))
+    return lookup(rows, wanted, F.col(key) == F.col("_wanted"), "inner").drop("_wanted")

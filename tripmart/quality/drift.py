@@ -9,10 +9,9 @@ from tripmart.functions.values import as_column
 from tripmart.operators.cleaning import clean_trips
 from tripmart.operators.columns import union_months
 from tripmart.operators.literals import literal_table
-from tripmart.operators.lookup import lookup
+from tripmart.operators.lookup import keep_keys_of
 from tripmart.operators.order_statistics import cumulative_counts
 from tripmart.quality.profiling import file_columns
-from tripmart.runtime import checkpoint
 from tripmart.schema import SOURCE_FILE
 
 DRIFT_MEASURES = ("trip_distance", "fare_amount", "total_amount", "trip_seconds")
@@ -78,13 +77,11 @@ def delivery_diff(earlier: DataFrame, later: DataFrame) -> DataFrame:
     """For each file of a later bundle: rows kept, removed and added, and the change in revenue.
 
     Trips have no id, so a corrected row counts as one removed and one added. Both versions are
-    counted per distinct row in one aggregation, and files that were not re-sent are not shuffled.
+    counted per distinct row in one aggregation, and files that were not re-sent are skipped.
     """
-    resent = checkpoint(later.select(F.col(SOURCE_FILE).alias("_resent")).distinct())
-    replaced = lookup(earlier, resent, F.col(SOURCE_FILE) == F.col("_resent"), "inner")
     versions = union_months(
         [
-            replaced.drop("_resent").withColumn("_is_later", F.lit(False)),
+            keep_keys_of(earlier, later, SOURCE_FILE).withColumn("_is_later", F.lit(False)),
             later.withColumn("_is_later", F.lit(True)),
         ]
     )

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripmart.dashboard.tally import monthly_kpis, roll_up
+from tripmart.dashboard.tally import HEADLINE_MEASURES, monthly_kpis, roll_up
 from tripmart.functions.clock import month_key, months_apart, shift_month
 from tripmart.functions.money import cents, dollars, sum_cents
 from tripmart.functions.trips import cost_per_mile, incident_causes, incident_flag
@@ -28,7 +28,8 @@ SUBTOTAL = "All"
 def monthly_kpi_comparison(facts: DataFrame) -> DataFrame:
     """Each month's headline figures, with its trips relative to a month and a year before."""
     earlier = {"vs_prior_month": 1, "vs_prior_year": 12}
-    months = with_lags(monthly_kpis(facts), [], "month", "trips", earlier, shift_month)
+    figures = monthly_kpis(roll_up(facts, [PICKUP_MONTH], HEADLINE_MEASURES))
+    months = with_lags(figures, [], "month", "trips", earlier, shift_month)
     return months.withColumns({name: F.col("trips") / F.col(name) for name in earlier})
 
 

@@ -22,15 +22,12 @@ def shared_folder(spark: SparkSession) -> str:
     machine, falls back to a temporary one.
     """
     context = spark.sparkContext
-    in_use = context.getCheckpointDir()
-    folder = spark.conf.get(CHECKPOINT_SETTING, None) or in_use
-    if folder is None:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+    named = spark.conf.get(CHECKPOINT_SETTING, None)
+    if context.getCheckpointDir() is None:
+        if named is None and not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="tripmart-")
-    if in_use is None:
-        context.setCheckpointDir(folder)
-    return folder
+        context.setCheckpointDir(named or tempfile.mkdtemp(prefix="tripmart-"))
+    return named or context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
