@@ -10,7 +10,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.functions.clock import calendar_date
+from tripmart.functions.clock import calendar_date, month_key
 from tripmart.functions.money import cents, sum_cents
 from tripmart.functions.trips import cost_per_mile, incident_flag
 from tripmart.operators.facts import select_months
