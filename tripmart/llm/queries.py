@@ -1,12 +1,20 @@
 """The corpus operators with their production settings, bound to the tables of a data folder."""
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripmart.llm.licenses import scan_licenses
 from tripmart.llm.line_dedup import dedup_lines
+from tripmart.llm.mixing import cyclic_weights, plan_mix
 from tripmart.llm.near_duplicates import find_near_duplicates
+from tripmart.llm.packing import pack_pieces
 from tripmart.llm.quality import judge_quality
 from tripmart.llm.substring_dedup import dedup_substrings
+from tripmart.llm.tokens import tokenize_into_pieces
+from tripmart.llm.top_k import quantize, top_k_search
+from tripmart.llm.toxicity import train_chain
 from tripmart.llm.url_filters import ALLOW, BLOCK, judge_urls, rule_table
 from tripmart.llm.words import words
 from tripmart.sources.tables import table_path
@@ -20,16 +28,43 @@ URL_RULES = (
     (BLOCK, "net/fr/"),
 )
 
+VECTOR_SCALE = 64
+NEIGHBOURS = 20
+# The vectors whose id is a multiple of this are the queries of the search.
+QUERY_EVERY = 20
+
+# Sources take these weights in turn, in the order of their names.
+SOURCE_WEIGHTS = (5, 2, 1)
+
+TOKENIZER_FILE = "byte_bpe_50k.json"
+END_OF_DOCUMENT = 2
+SEQUENCE_TOKENS = 1024
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def training_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Tokenize documents for packing; the folder defaults to the variable ``TOKENIZER_DIR``."""
+    file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    pieces = tokenize_into_pieces(docs, file, END_OF_DOCUMENT, SEQUENCE_TOKENS)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page by the longest rule that fits its URL."""
     return judge_urls(read_table(spark, data_dir, "pages"), rule_table(spark, URL_RULES))
 
 
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find, among all embeddings, those with the highest inner product with each query vector."""
+    vectors = read_table(spark, data_dir, "embeddings").select(
+        "vec_id", quantize("embedding", VECTOR_SCALE).alias("vector")
+    )
+    return top_k_search(vectors.where(F.col("vec_id") % QUERY_EVERY == 0), vectors, NEIGHBOURS)
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put every document into its group of near copies, and keep the first of each group."""
     return find_near_duplicates(read_table(spark, data_dir))
@@ -53,6 +88,24 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn the labelled categories, first spam and then toxic language, and score every text."""
+    docs = read_table(spark, data_dir)
+    labels = read_table(spark, data_dir, "labels").select(
+        "doc_id", (1 - F.col("quality")).alias("spam"), "toxic"
+    )
+    return (
+        train_chain(docs, labels, ["spam", "toxic"])
+        .score(docs)
+        .select(
+            "doc_id",
+            F.col("scores.toxic").alias("toxic_score"),
+            (F.col("scores.toxic") > 0.5).alias("toxic"),
+            F.col("scores.spam").alias("spam_score"),
+        )
+    )
+
+
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document without the runs of lines that occur earlier in the corpus."""
     return dedup_lines(read_table(spark, data_dir)).drop("removed")
@@ -64,3 +117,30 @@ def deduplicated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
     return dedup_substrings(read_table(spark, data_dir)).select(
         "doc_id", "n_words", "n_removed", kept.alias("kept_sha256")
     )
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the license notices in every document, and the most restrictive terms among them."""
+    return scan_licenses(read_table(spark, data_dir))
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tokenize all documents and give each piece its place in a training sequence."""
+    return pack_pieces(training_pieces(read_table(spark, data_dir)).drop("ids"), SEQUENCE_TOKENS)
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mix the sources to their weights, and count the words that the mix takes of each document."""
+    docs = read_table(spark, data_dir)
+    mix = plan_mix(docs, cyclic_weights(docs, SOURCE_WEIGHTS))
+    placed = mix.placements.groupBy("doc_id").agg(
+        F.count("*").alias("copies"), F.min("shard").alias("first_shard")
+    )
+    return (
+        mix.documents.join(placed, "doc_id", "left")
+        .fillna({"copies": 0})
+        .withColumn("taken", F.col("size") * F.col("copies"))
+        .select(
+            "doc_id", "size", "source_size", "target", "taken", "source", "copies", "first_shard"
+        )
+    )
