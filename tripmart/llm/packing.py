@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tripmart.llm.batches import offsets
-from tripmart.llm.frames import stored, unused_name, with_totals_before
+from tripmart.llm.frames import stored, with_totals_before
 from tripmart.llm.packing_plan import Plan, plan_packing
 
 # The pieces of one length are numbered in parts of about this many.
@@ -38,25 +38,24 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     histogram = np.array([counts.get(length, 0) for length in range(capacity + 1)])
     slots = pieces.sparkSession.sparkContext.broadcast(_slots(plan_packing(histogram)))
     shorter = offsets(histogram)
-    lane, rank = unused_name(pieces, "lane"), unused_name(pieces, "rank")
 
     def place(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first_pieces, first_sequences, slot_offsets = slots.value
         for batch in batches:
-            numbers = shorter[batch["length"].to_numpy()] + batch[rank].to_numpy()
+            numbers = shorter[batch["length"].to_numpy()] + batch["rank"].to_numpy()
             own = np.searchsorted(first_pieces, numbers, "right") - 1
             sequence_ids = first_sequences[own] + numbers - first_pieces[own]
-            placed = batch.drop_columns(rank).append_column("sequence_id", pa.array(sequence_ids))
-            yield placed.append_column("offset", pa.array(slot_offsets[own]))
+            yield pa.record_batch([batch["row"], sequence_ids, slot_offsets[own]], ["row", *_PLACE])
 
     # A common length gets many lanes, so that its pieces are spread over all tasks.
     lane_rows = min(_LANE_ROWS, max(1, histogram.sum() // capacity))
     n_lanes = F.lit((histogram // lane_rows + 1).tolist())[F.col("length").cast("int")]
-    laned = pieces.withColumn(lane, F.pmod(F.xxhash64("doc_id", "piece"), n_lanes))
-    ranked = with_totals_before(laned, {rank: F.lit(1)}, ["length"], lane, ["doc_id", "piece"])
-    ordered = ranked.to(StructType(list(pieces.schema)).add(rank, "long"))
-    schema = StructType(list(pieces.schema)).add("sequence_id", "long").add("offset", "long")
-    return ordered.mapInArrow(place, schema)
+    lane = F.pmod(F.xxhash64("doc_id", "piece"), n_lanes)
+    laned = pieces.select(F.struct("*").alias("row"), "length", lane.alias("lane"))
+    order = ["row.doc_id", "row.piece"]
+    ranked = with_totals_before(laned, {"rank": F.lit(1)}, ["length"], "lane", order)
+    schema = StructType().add("row", pieces.schema).add("sequence_id", "long").add("offset", "long")
+    return ranked.mapInArrow(place, schema).select("row.*", *_PLACE)
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
