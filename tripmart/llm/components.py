@@ -15,17 +15,17 @@ def connected_components(links: DataFrame) -> DataFrame:
     long chain in few passes and never add to the number of links. Each step is an aggregate and
     a join, so a node with very many links is combined before the shuffle and split after it.
     """
-    edges = stored(
-        links.select(F.greatest(*links.columns).alias("high"), F.least(*links.columns).alias("low"))
-        .where(F.col("high") != F.col("low"))
-    )
+    high, low = F.greatest(*links.columns), F.least(*links.columns)
+    edges = stored(links.where(high != low).select(high.alias("high"), low.alias("low")))
     while not _only_stars(edges):
         edges = stored(_small_star(_large_star(edges)))
     return edges.toDF("doc_id", "component_id")
 
 
 def _least_neighbours(edges: DataFrame, name: str) -> DataFrame:
-    return edges.groupBy("high").agg(F.min("low").alias("least")).toDF(name, "least")
+    # As an aggregate, the node is shuffled afresh for the join, which lets Spark split hot nodes.
+    least = edges.groupBy("high").agg(F.max("high").alias(name), F.min("low").alias("least"))
+    return least.drop("high")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

@@ -14,6 +14,8 @@ def stored(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a table in the shared folder, and read that table.
 
     Unlike a checkpoint, the table is compressed, can be read by column and has true statistics.
+    Aggregates are stored before they are joined back to their rows, because only then does Spark
+    split the rows of a hot key over several tasks.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "corpus")

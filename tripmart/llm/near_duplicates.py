@@ -58,8 +58,8 @@ def drop_near_duplicates(docs: DataFrame, scheme: TensoredMinHash = TensoredMinH
 def _components(docs: DataFrame, scheme: TensoredMinHash, block_documents: int) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     signed = stored(texts.mapInArrow(partial(scheme.sign, with_sets=False), _SIGNATURE))
-    firsts = signed.where(F.col("n_shingles") > 0).groupBy("content").agg(
-        F.min("doc_id").alias("first")
+    firsts = stored(
+        signed.where(F.col("n_shingles") > 0).groupBy("content").agg(F.min("doc_id").alias("first"))
     )
     distinct = signed.join(firsts.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
     members = _bucket_members(distinct, scheme)
@@ -80,12 +80,11 @@ def _components(docs: DataFrame, scheme: TensoredMinHash, block_documents: int)
     if not shortlist.isEmpty():
         labels = connected_components(labels.union(verified(shortlist)))
 
-    component = F.coalesce("component_id", "first", "doc_id")
     return (
         signed.join(firsts, "content", "left")
         .withColumn("first", F.coalesce("first", "doc_id"))
         .join(labels.withColumnRenamed("doc_id", "first"), "first", "left")
-        .select("doc_id", "n_shingles", component.alias("component_id"))
+        .select("doc_id", "n_shingles", F.coalesce("component_id", "first").alias("component_id"))
         .withColumn("kept", F.col("doc_id") == F.col("component_id"))
     )
 
@@ -96,7 +95,7 @@ def _bucket_members(signed: DataFrame, scheme: TensoredMinHash) -> DataFrame:
     halves = signed.select(
         "doc_id", weight.alias("weight"), F.posexplode("halves").alias("number", "half")
     )
-    shared = halves.groupBy("half").count().where(F.col("count") > 1)
+    shared = stored(halves.groupBy("half").count().where(F.col("count") > 1))
     is_left, half = F.col("number") < scheme.half_keys, F.struct("number", "half")
     table = F.col("left.number") * scheme.half_keys + F.col("right.number") % scheme.half_keys
     keys = (
@@ -118,7 +117,7 @@ def _bucket_members(signed: DataFrame, scheme: TensoredMinHash) -> DataFrame:
             table.alias("table"),
         )
     )
-    leaders = (
+    leaders = stored(
         keys.groupBy("bucket")
         .agg(F.min("doc_id").alias("leader"), F.count("*").alias("members"))
         .where(F.col("members") > 1)
@@ -128,15 +127,15 @@ def _bucket_members(signed: DataFrame, scheme: TensoredMinHash) -> DataFrame:
 
 def _leader_tiles(members: DataFrame, block_documents: int) -> DataFrame:
     """Deal each leader's closest followers into blocks, and add the leader to every block."""
-    followers = (
+    followers = stored(
         members.where(F.col("doc_id") != F.col("leader"))
         .groupBy("doc_id", "weight", "leader")
         .count()
         .groupBy("doc_id", "weight")
         .agg(F.max_by("leader", F.struct("count", -F.col("leader"))).alias("leader"))
     )
-    leaders = followers.groupBy("leader").agg(
-        F.ceil(F.sum("weight") / block_documents).alias("blocks")
+    leaders = stored(
+        followers.groupBy("leader").agg(F.ceil(F.sum("weight") / block_documents).alias("blocks"))
     )
     dealt = followers.join(leaders, "leader").select("leader", _block_of("blocks"), "doc_id")
     led = leaders.select("leader", F.explode(indexes(F.col("blocks"))), "leader")
@@ -154,7 +153,7 @@ def _unsettled_tiles(members: DataFrame, block_documents: int) -> DataFrame:
     One of the two is a stray: it lies outside the bucket's largest component. So a tile is a block
     of strays with a block of all members, and the largest component never meets itself.
     """
-    buckets = (
+    buckets = stored(
         members.groupBy("bucket", "component_id")
         .agg(F.sum("weight").alias("weight"))
         .groupBy("bucket")

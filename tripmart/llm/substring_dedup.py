@@ -117,7 +117,11 @@ def factorize(
 
 def _whole_text_factors(outlines: DataFrame) -> DataFrame:
     """An exact copy of an earlier text is one factor, and adds nothing to the reference."""
-    firsts = outlines.groupBy("digest").agg(F.min("doc_id").alias("source_id"))
+    firsts = stored(
+        outlines.groupBy("digest")
+        .agg(F.min("doc_id").alias("source_id"), F.count("*").alias("copies"))
+        .where(F.col("copies") > 1)
+    )
     zero = F.lit(0).cast("long")
     return (
         outlines.join(firsts, "digest")
@@ -133,7 +137,7 @@ def _shared_passages(outlines: DataFrame, block_passages: int) -> DataFrame:
     An anchor with more passages than a block holds is ``crowded`` and is split into ``salts``.
     """
     anchors = outlines.select("doc_id", F.posexplode("anchors").alias("number", "anchor"))
-    shared = (
+    shared = stored(
         anchors.groupBy("anchor")
         .count()
         .where(F.col("count") > 1)

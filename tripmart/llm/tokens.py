@@ -1,6 +1,7 @@
 """Turning documents into pieces of token ids with a published tokenizer."""
 
 import json
+import os
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -14,8 +15,8 @@ from tripmart.llm.batches import offsets, ranges, text_slices
 
 MAX_TOKENIZER_BYTES = 64 * 2**20
 # A worker forgets the rarest words that it has encoded when all of them take more than this.
-_MEMO_BYTES = 40 * 2**20
-_SLICE_BYTES = 8 * 2**20
+_MEMO_BYTES = 36 * 2**20
+_SLICE_BYTES = 6 * 2**20
 _CHUNKS_AT_ONCE = 4096
 _ID = np.dtype("<u4")
 _PIECE = "doc_id long, piece int, start long, length long, ids binary"
@@ -45,6 +46,8 @@ def tokenize_into_pieces(
         # A worker keeps a broadcast value between tasks, and with it the encoder and its memo.
         state = shared.value
         if "encoder" not in state:
+            # A task has one core, so the tokenizer must not start threads for all of them.
+            os.environ["TOKENIZERS_PARALLELISM"] = "false"
             state["encoder"] = Encoder(state["definition"])
         for batch in text_slices(batches, _SLICE_BYTES):
             ids, counts = state["encoder"].encode(batch["text"])
