@@ -24,8 +24,8 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 def _least_neighbours(edges: DataFrame, name: str) -> DataFrame:
     # As an aggregate, the node is shuffled afresh for the join, which lets Spark split hot nodes.
-    least = edges.groupBy("high").agg(F.max("high").alias(name), F.min("low").alias("least"))
-    return least.drop("high")
+    least = edges.groupBy("high").agg(F.max("high"), F.min("low"))
+    return least.toDF("key", name, "least").drop("key")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
