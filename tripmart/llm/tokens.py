@@ -6,7 +6,6 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -16,7 +15,7 @@ from tripmart.llm.batches import offsets, ranges, text_slices
 MAX_TOKENIZER_BYTES = 64 * 2**20
 # A worker forgets the rarest words that it has encoded when all of them take more than this.
 _MEMO_BYTES = 36 * 2**20
-_SLICE_BYTES = 6 * 2**20
+_SLICE_BYTES = 4 * 2**20
 _CHUNKS_AT_ONCE = 4096
 _ID = np.dtype("<u4")
 _PIECE = "doc_id long, piece int, start long, length long, ids binary"
@@ -51,6 +50,7 @@ def tokenize_into_pieces(
             state["encoder"] = Encoder(state["definition"])
         for batch in text_slices(batches, _SLICE_BYTES):
             ids, counts = state["encoder"].encode(batch["text"])
+            pa.default_memory_pool().release_unused()
             ended = np.insert(ids, offsets(counts)[1:], end_id)
             yield _pieces(batch["doc_id"], ended, counts + 1, max_length)
 
@@ -162,12 +162,13 @@ def _pieces(
     stops = counts[owners] - (n_pieces[owners] - 1 - numbers) * max_length
     lengths = np.minimum(stops, max_length)
     bounds = pa.py_buffer((offsets(lengths) * _ID.itemsize).astype(np.int32))
+    packed = pa.Array.from_buffers(pa.binary(), len(owners), [None, bounds, pa.py_buffer(ids)])
     return pa.record_batch(
         {
             "doc_id": doc_ids.take(owners),
             "piece": numbers.astype(np.int32),
             "start": stops - lengths,
             "length": lengths,
-            "ids": pa.Array.from_buffers(pa.binary(), len(owners), [None, bounds, pa.py_buffer(ids)]),
+            "ids": packed,
         }
     )
