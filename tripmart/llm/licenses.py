@@ -5,7 +5,7 @@ are at least twice as long as its templates, so a notice lies whole in some wind
 their Jaccard similarity from below, and the number of bands is set so that even this similarity
 collides almost surely. A template that a window retrieves is verified by exact containment.
 
-The scan shuffles nothing. Its cost does not grow with the number of templates.
+The scan shuffles nothing, and no window is compared with a template that it did not retrieve.
 """
 
 import re
@@ -146,7 +146,8 @@ class TemplateIndex:
             starts = text_starts[owners] + group.stride * ranges(np.zeros_like(counts), n_windows)
             stops = np.minimum(starts + 2 * group.stride, text_starts[owners + 1])
             # A window with too few shingles of any template cannot pass, so it is not signed.
-            hopeful = np.flatnonzero(known_before[stops] - known_before[starts] >= group.least_needed)
+            n_known = known_before[stops] - known_before[starts]
+            hopeful = np.flatnonzero(n_known >= group.least_needed)
             for first in range(0, len(hopeful), _WINDOWS_AT_ONCE):
                 windows = hopeful[first : first + _WINDOWS_AT_ONCE]
                 sizes = stops[windows] - starts[windows]

@@ -115,12 +115,11 @@ def _repeated_stretches(docs: DataFrame, min_lines: int) -> DataFrame:
             has_word(line), F.struct(number.alias("number"), F.xxhash64(line).alias("symbol"))
         ),
     )
-    all_lines = stored(
-        docs.select("doc_id", F.posexplode(F.array_compact(identified)).alias("place", "line"))
-        .select("doc_id", "place", "line.*")
-    )
+    placed = docs.select("doc_id", F.posexplode(F.array_compact(identified)).alias("place", "line"))
+    all_lines = stored(placed.select("doc_id", "place", "line.*"))
     repeated = all_lines.groupBy("symbol").count().where(F.col("count") > 1)
-    gaps_before = F.col("place") - F.row_number().over(Window.partitionBy("doc_id").orderBy("place"))
+    in_order = Window.partitionBy("doc_id").orderBy("place")
+    gaps_before = F.col("place") - F.row_number().over(in_order)
     return stored(
         all_lines.join(repeated, "symbol", "left_semi")
         .withColumn("stretch", gaps_before)

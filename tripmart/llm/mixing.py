@@ -108,9 +108,8 @@ def _plan(docs: DataFrame, weights: DataFrame, settings: MixSettings) -> Mix:
         raise ValueError(f"Epochs, blocks and shards must be positive: {settings}")
     sizes = stored(docs.select("doc_id", "source", word_count("text").alias("size")))
     sources = stored(_with_targets(sizes, weights, settings))
-    documents = lookup(
-        sizes, sources.withColumnRenamed("source", "named"), F.col("source").eqNullSafe(F.col("named"))
-    ).drop("named")
+    named = sources.withColumnRenamed("source", "named")
+    documents = lookup(sizes, named, F.col("source").eqNullSafe(F.col("named"))).drop("named")
     copies = stored(_copies(documents, settings))
     return Mix(
         sources.select("source", "source_size", "weight", "target"),
@@ -180,7 +179,8 @@ def _copies(documents: DataFrame, settings: MixSettings) -> DataFrame:
         .withColumn("epoch", F.explode(indexes(times)))
         .select(*fillers.columns)
         .union(fillers)
-        .select("doc_id", "epoch", "number", F.floor(turn / settings.block_documents).alias("block"))
+        .withColumn("block", F.floor(turn / settings.block_documents))
+        .select("doc_id", "epoch", "number", "block")
     )
 
 

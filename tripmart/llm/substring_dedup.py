@@ -152,9 +152,10 @@ def _shared_passages(outlines: DataFrame, block_passages: int) -> DataFrame:
 
 def _with_earliest_in_every_salt(windows: DataFrame) -> DataFrame:
     """Copy the earliest occurrence of each window to all the blocks that hold later ones."""
+    first = F.min(F.struct("doc_id", "start"))
     earliest = (
         windows.groupBy("anchor", "text")
-        .agg(F.min(F.struct("doc_id", "start")).alias("first"), F.collect_set("salt").alias("salts"))
+        .agg(first.alias("first"), F.collect_set("salt").alias("salts"))
         .where(F.size("salts") > 1)
     )
     return windows.union(earliest.select("anchor", F.explode("salts"), "first.*", "text"))
@@ -210,7 +211,8 @@ class _Parser:
         factors, cursors = [], words.starts
         while len(cursors):
             sources = earliest[cursors]
-            limits = np.minimum(room[cursors], room[sources]) * (doc_ids[sources] < doc_ids[cursors])
+            is_earlier = doc_ids[sources] < doc_ids[cursors]
+            limits = np.minimum(room[cursors], room[sources]) * is_earlier
             lengths = _match_lengths(words.codes, cursors, sources, limits)
             found = lengths >= self.width
             factors.append(np.stack([cursors, sources, lengths])[:, found])

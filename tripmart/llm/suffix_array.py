@@ -72,7 +72,7 @@ def _with_common_prefixes(entries: DataFrame, levels: list[DataFrame]) -> DataFr
     entries = stored(
         entries.join(_ranks_at(levels[0], "own"), "own").withColumnRenamed("own_rank", "symbol")
     )
-    before = entries.select((F.col("index") + 1).alias("index"), "symbol", F.col("own").alias("other"))
+    before = entries.select(F.col("index") + 1, "symbol", "own").toDF("index", "symbol", "other")
     # Neighbours that differ in their first symbol need no search.
     pairs = entries.join(before, ["index", "symbol"]).select(
         "index", "own", "other", F.lit(0).alias("lcp")

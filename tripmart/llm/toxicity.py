@@ -221,7 +221,8 @@ def _restrict(
     for batch in batches:
         places = find(vocabulary, batch["features"].flatten().to_numpy())
         owners = batch["features"].value_parent_indices().to_numpy()[places >= 0]
-        kept = lists(places[places >= 0].astype(np.int32), np.bincount(owners, minlength=len(batch)))
+        counts = np.bincount(owners, minlength=len(batch))
+        kept = lists(places[places >= 0].astype(np.int32), counts)
         yield batch.drop_columns("features").append_column("features", kept)
 
 
