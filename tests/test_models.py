@@ -26,13 +26,17 @@ def data_dir(request):
     return request.getfixturevalue(request.param)
 
 
-@pytest.fixture(scope="module", params=["as it is", "flooded with copies of one trip"])
+@pytest.fixture(scope="module", params=["as it is", "with a third of all trips in one cell"])
 def training_dir(request, spark, sample_dir, tmp_path_factory):
     if request.param == "as it is":
         return sample_dir
     folder = tmp_path_factory.mktemp("flooded")
-    odd_one = trip("2023-05-02 17:00", 9000, vendorid=2, pulocationid=114, payment_type_id=4)
-    flooded = read_facts(spark, sample_dir).union(facts_of(spark, [odd_one] * 12_000))
+    busy_cell = [
+        trip(f"{day} 17:00", 9000, vendorid=2, pulocationid=114, payment_type_id=payment)
+        for day in ("2023-05-02", "2023-10-03", "2024-03-05", "2024-09-03")
+        for payment in (1, 4)
+    ]
+    flooded = read_facts(spark, sample_dir).union(facts_of(spark, busy_cell * 1500))
     flooded.write.parquet(str(folder / "warehouse_trips.parquet"))
     return str(folder)
 
@@ -150,6 +154,27 @@ def test_the_outlook_four_weeks_ago_was_what_the_backtest_shows_now(spark, sampl
     assert_rows(forecast.zone_demand_outlook(known_then), as_tuples(backtest))
 
 
+@pytest.mark.parametrize("stray", ["2025-01-25", "2026-05-31"])
+def test_a_trip_dated_in_the_future_does_not_move_the_forecast(spark, sample_dir, stray):
+    facts = read_facts(spark, sample_dir)
+    expected = as_tuples(forecast.zone_demand_outlook(facts))
+    misdated = facts.union(facts_of(spark, [trip(stray)]))
+    assert_rows(forecast.zone_demand_outlook(misdated), expected)
+    beyond = date.fromisoformat(stray) + timedelta(1)
+    later = forecast.forecast_zone_demand(forecast.daily_pickups(misdated), beyond)
+    total = sum(row[2] for row in expected)
+    assert as_pandas(later).forecast_trips.sum() == pytest.approx(total, rel=0.15)
+
+
+def test_days_of_any_age_feed_the_forecast(spark):
+    start = date(2024, 7, 1)
+    rows = [(1 if age < 500 else 2, start - timedelta(age), 100) for age in range(1, 800)]
+    daily = literal_table(spark, rows, "pulocationid bigint, date date, trips bigint")
+    ahead = forecast.forecast_zone_demand(daily, start, 1).drop("date")
+    trips = dict(as_tuples(ahead))
+    assert 1 < trips[2] < 25 and trips[1] + trips[2] == pytest.approx(100, rel=0.01)
+
+
 def test_a_single_day_of_history_is_carried_forward(spark):
     facts = facts_of(spark, [trip("2024-02-28")] * 3 + [trip(None), trip(pulocationid=None)])
     expected = [(1, date(2024, 2, 29) + timedelta(ahead), 3.0) for ahead in range(4)]
@@ -238,6 +263,21 @@ def test_trips_that_are_odd_only_in_combination_are_found(spark):
     assert rows.set_index("vendorid").typical_distance[101] == pytest.approx(1.2, abs=0.05)
 
 
+def test_rare_routes_are_checked_too(spark, sample_dir):
+    def ride(zone, miles):
+        route = {"pulocationid": 114, "dolocationid": zone}
+        paid = {"trip_distance": miles, "fare_amount": 3 + 4 * miles}
+        return trip("2024-03-05 12:00", round(miles * 240), **route, **paid)
+
+    rare = facts_of(spark, [ride(901, 1.1), ride(901, 1.3), ride(901, 22.0), ride(902, 2.0)])
+    scored = outliers.score_trips(read_facts(spark, sample_dir).union(rare))
+    complete = scored.dropna(subset=rare.columns).where("trip_distance > 0")
+    assert complete.where("distance_offset IS NULL").isEmpty()
+    suspicious = F.col("distance_offset") >= outliers.REVIEW_SCORE
+    found = scored.where("dolocationid IN (901, 902)").select("trip_distance", suspicious)
+    assert_rows(found, [(1.1, False), (1.3, False), (22.0, True), (2.0, False)])
+
+
 def test_the_review_list_is_short_and_holds_the_impossible_trips(spark, sample_dir):
     facts = read_facts(spark, sample_dir)
     listed = queries.score_suspicious_trips(spark, sample_dir).select(facts.columns)

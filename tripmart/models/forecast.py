@@ -1,13 +1,14 @@
 """Forecasting daily pickups per zone.
 
 A single zone's daily counts are mostly noise, so the forecast is made for the whole city and then
-divided among the zones by their shares, which differ between working days and weekends.
+divided among the zones by their shares, which differ between working days and weekends. All earlier
+days are learned from, with weights that halve at fixed intervals. The city's series has one row per
+date, so the calendar bounds the windows over it.
 """
 
 from datetime import date, timedelta
 
-import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmart.dashboard.tally import roll_up
@@ -17,9 +18,14 @@ from tripmart.schema import PICKUP_ZONE
 
 HORIZON_DAYS = 28
 
-_LEVEL_DAYS = 28
-_SHARE_DAYS = 26 * 7
-_HISTORY_DAYS = YEAR_OF_WEEKS + _LEVEL_DAYS
+# The recorded days over which a day's weight halves.
+_LEVEL_HALF_LIFE = 12
+_PATTERN_HALF_LIFE = 180
+# More days than this without a single trip are missing records, not a lack of demand.
+_LONGEST_LULL = 7
+# A day is compared with the same weekday of this many weeks to either side.
+_PEER_WEEKS = 4
+_SEASON_BASE_DAYS = 28
 
 # The number of trips at which an effect that was measured is half believed.
 _SEASON_PRIOR_TRIPS = 2000
@@ -34,26 +40,34 @@ def daily_pickups(facts: DataFrame) -> DataFrame:
 
 def backtest_zone_demand(facts: DataFrame, days: int = HORIZON_DAYS) -> DataFrame:
     """Forecast the last ``days`` stored dates from the earlier ones, beside what happened."""
-    daily, last = _history(facts)
-    actual = daily.withColumnRenamed("trips", "actual_trips")
+    daily = checkpoint(daily_pickups(facts))
+    start = _one_date(daily.agg(F.max("date"))) - timedelta(days - 1)
     return (
-        forecast_zone_demand(daily, last - timedelta(days - 1), days)
-        .join(actual, [PICKUP_ZONE, "date"], "left")
+        forecast_zone_demand(daily, start, days)
+        .join(daily.withColumnRenamed("trips", "actual_trips"), [PICKUP_ZONE, "date"], "left")
         .fillna({"actual_trips": 0})
         .select(PICKUP_ZONE, "date", "actual_trips", "forecast_trips")
     )
 
 
 def zone_demand_outlook(facts: DataFrame, days: int = HORIZON_DAYS) -> DataFrame:
-    """Forecast the ``days`` dates that follow the last stored one, for planning the fleet."""
-    daily, last = _history(facts)
-    return forecast_zone_demand(daily, last + timedelta(1), days)
-
+    """Forecast the ``days`` dates that follow the records, for planning the fleet.
 
-def _history(facts: DataFrame) -> tuple[DataFrame, date]:
-    """The daily pickups and their last date. Without any there is no zone, so any date will do."""
+    Less than a week of dates beyond a gap in the records is taken for misdated trips, and does not
+    move the records' end.
+    """
     daily = checkpoint(daily_pickups(facts))
-    return daily, daily.agg(F.max("date")).first()[0] or date(2000, 1, 1)
+    by_date = Window.orderBy("date")
+    after_gap = F.datediff("date", F.lag("date").over(by_date)) > _LONGEST_LULL + 1
+    stretches = (
+        daily.select("date")
+        .distinct()
+        .withColumn("stretch", F.count_if(after_gap).over(by_date))
+        .groupBy("stretch")
+        .agg((F.count("*") >= 7).alias("is_long"), F.max("date").alias("last"))
+    )
+    last = _one_date(stretches.agg(F.max(F.struct("is_long", "last"))["last"]))
+    return forecast_zone_demand(daily, last + timedelta(1), days)
 
 
 def forecast_zone_demand(daily: DataFrame, start: date, days: int = HORIZON_DAYS) -> DataFrame:
@@ -64,29 +78,108 @@ def forecast_zone_demand(daily: DataFrame, start: date, days: int = HORIZON_DAYS
     """
     if not 0 < days <= YEAR_OF_WEEKS:
         raise ValueError(f"The horizon must be between 1 and {YEAR_OF_WEEKS} days")
-    age = F.col("age")
-    history = daily.withColumn("age", F.datediff(F.lit(start), "date")).where(age > 0)
+    history = daily.where(F.col("date") < F.lit(start))
+    city = checkpoint(_city_days(history))
+    ahead = _city_forecast(city, start, days).withColumn("weekend", is_weekend("date"))
+    by_kind = ahead.groupBy("weekend").agg(F.collect_list(F.struct("date", "city")).alias("days"))
+    weighted = history.join(city.select("date", "share_weight"), "date")
+    return (
+        _zone_shares(weighted.withColumn("trips", F.col("trips") * F.col("share_weight")))
+        .join(by_kind, "weekend")
+        .select(PICKUP_ZONE, "share", F.inline("days"))
+        .select(PICKUP_ZONE, "date", (F.col("city") * F.col("share")).alias("forecast_trips"))
+    )
+
 
-    city = _comparable_weeks(_city_series(history))
-    weekdays = _weekday_factors(city)
-    levels = city / np.resize(weekdays, len(city))
-    city_forecast = _level_ahead(levels, days) * np.resize(weekdays, days)
+def _one_date(answer: DataFrame) -> date:
+    """Without any pickups there is no zone to forecast for, so any date will do."""
+    return answer.first()[0] or date(2000, 1, 1)
 
-    recent = levels[-_SHARE_DAYS:]
-    odd_ages = _SHARE_DAYS - np.flatnonzero(np.isnan(recent) | _is_odd(recent, recent))
-    is_ordinary = (age <= _SHARE_DAYS) & ~age.isin(odd_ages.tolist())
-    shares = _zone_shares(history.withColumn("trips", F.when(is_ordinary, F.col("trips"))))
 
-    day = F.date_add(F.lit(start), "ahead")
+def _city_days(history: DataFrame) -> DataFrame:
+    """The city's ``trips`` on each recorded ``date``, with the weekday's ``factor`` and weights.
+
+    An outage or a double load is not ``ordinary``. It says nothing about the level, and counts for
+    the zones' shares no more than a usual day does.
+    """
+    day, trips, usual = F.col("date"), F.col("trips"), F.col("usual")
+    lull = F.datediff(F.lead(day).over(Window.orderBy(day)), day) - 1
+    weekday = Window.partitionBy(F.weekday(day))
+    peers = weekday.orderBy(day).rowsBetween(-_PEER_WEEKS, _PEER_WEEKS)
+    season_and_chance = 0.35 * usual + 3 * F.sqrt(usual + 1)
+
+    weight = F.when(F.col("ordinary"), _decay(_PATTERN_HALF_LIFE)).otherwise(0)
+    everything = Window.partitionBy()
+    mean = F.try_divide(F.sum(weight * trips).over(everything), F.sum(weight).over(everything))
+    factor = (F.sum(weight * trips).over(weekday) + _WEEKDAY_PRIOR_TRIPS) / (
+        F.sum(weight).over(weekday) * mean + _WEEKDAY_PRIOR_TRIPS
+    )
     return (
-        shares.select("*", F.posexplode(F.lit(city_forecast.tolist())).alias("ahead", "city"))
-        .where(is_weekend(day) == F.col("weekend"))
+        history.groupBy(day)
+        .agg(F.sum(trips).alias("trips"))
+        .withColumn("lull", F.when(lull <= _LONGEST_LULL, lull).otherwise(0))
+        .withColumn("later", F.explode(F.sequence(F.lit(0), "lull")))
         .select(
-            PICKUP_ZONE, day.alias("date"), (F.col("city") * F.col("share")).alias("forecast_trips")
+            F.date_add(day, "later").alias("date"),
+            F.when(F.col("later") == 0, trips).otherwise(0).alias("trips"),
+        )
+        .withColumn("age", F.row_number().over(Window.orderBy(day.desc())))
+        .withColumn("usual", F.percentile_approx(trips, 0.5).over(peers))
+        .withColumn("ordinary", F.abs(trips - usual) <= season_and_chance)
+        .withColumn("factor", factor)
+        .withColumn(
+            "share_weight",
+            _decay(_PATTERN_HALF_LIFE)
+            * F.when(F.col("ordinary") | (trips < usual), 1).otherwise((usual + 1) / trips),
         )
     )
 
 
+def _decay(half_life: int) -> Column:
+    return F.pow(0.5, F.col("age") / half_life)
+
+
+def _city_forecast(city: DataFrame, start: date, days: int) -> DataFrame:
+    """The trips of the whole ``city`` on each ``date`` ahead: level times season times weekday."""
+    ordinary, weight = city.where("ordinary"), _decay(_LEVEL_HALF_LIFE)
+    level = ordinary.agg(
+        F.try_divide(F.sum(weight * F.col("trips")), F.sum(weight * F.col("factor")))
+    )
+    factors = city.groupBy(F.weekday("date").alias("weekday")).agg(F.max("factor").alias("factor"))
+    expected = F.zeroifnull(level.scalar()) * _season(ordinary, start, days).scalar()
+    return (
+        city.sparkSession.range(days, numPartitions=1)
+        .select(F.date_add(F.lit(start), F.col("id").cast("int")).alias("date"))
+        .join(factors, F.weekday("date") == F.col("weekday"), "left")
+        .select("date", (expected * F.coalesce("factor", F.lit(1.0))).alias("city"))
+    )
+
+
+def _season(city: DataFrame, start: date, days: int) -> DataFrame:
+    """How the level moved into the horizon's weeks in earlier years; each year counts half."""
+
+    def level(first_day: int, n_days: int, name: str) -> DataFrame:
+        into = F.datediff("date", F.lit(start)) - first_day
+        return (
+            city.where((into < 0) & (F.pmod(into, F.lit(YEAR_OF_WEEKS)) < n_days))
+            .groupBy(F.floor(into / YEAR_OF_WEEKS).alias("year"))
+            .agg((_SEASON_BASE_DAYS * F.sum("trips") / F.sum("factor")).alias(name))
+        )
+
+    def total(name: str) -> Column:
+        weight = F.pow(2.0, F.col("year") + 1)
+        return F.zeroifnull(F.sum(weight * F.col(name))) + _SEASON_PRIOR_TRIPS
+
+    before = F.col("before")
+    return (
+        level(-_SEASON_BASE_DAYS, _SEASON_BASE_DAYS, "before")
+        .join(level(0, days, "after"), "year")
+        # A larger swing than seasons bring means that the year's records have a gap or a repeat.
+        .where(F.col("after").between(0.7 * before, 1.4 * before))
+        .agg(total("after") / total("before"))
+    )
+
+
 def _zone_shares(history: DataFrame) -> DataFrame:
     """Each zone's share of the trips on working days and on weekends.
 
@@ -106,57 +199,3 @@ def _zone_shares(history: DataFrame) -> DataFrame:
     expected = weekly_share * F.sum("seen").over(all_zones)
     lift = (F.col("seen") + _WEEKEND_PRIOR_TRIPS) / (expected + _WEEKEND_PRIOR_TRIPS)
     return counts.select(PICKUP_ZONE, "weekend", (weekly_share * lift).alias("share"))
-
-
-def _city_series(history: DataFrame) -> np.ndarray:
-    """The city's trips on a fixed number of recent days, oldest first; NaN before records began.
-
-    The number of days is a multiple of seven, so the series starts on the horizon's weekday.
-    """
-    age = F.least("age", F.lit(_HISTORY_DAYS + 1))
-    totals = dict(history.groupBy(age).agg(F.sum("trips")).collect())
-    oldest = max(totals, default=0)
-    ages = range(_HISTORY_DAYS, 0, -1)
-    return np.array([totals.get(age, 0) if age <= oldest else np.nan for age in ages], dtype=float)
-
-
-def _comparable_weeks(city: np.ndarray) -> np.ndarray:
-    """Blank out weeks unlike the last few, such as the empty ones after one misdated trip."""
-    weekly = city.reshape(-1, 7).sum(axis=1)
-    return np.where(np.repeat(_is_odd(weekly, weekly[-3:]), 7), np.nan, city)
-
-
-def _is_odd(counts: np.ndarray, peers: np.ndarray) -> np.ndarray:
-    """Which counts are further from their peers' middle one than season and chance explain."""
-    if np.isnan(peers).all():
-        return np.zeros(len(counts), dtype=bool)
-    middle = np.nanquantile(peers, 0.5, method="lower")
-    season, chance = 0.35 * middle, 3 * np.sqrt(middle + 1)
-    return np.abs(counts - middle) > season + chance
-
-
-def _typical(counts: np.ndarray) -> float:
-    """The mean without outages and double loads; NaN if nothing is known."""
-    known = counts[~np.isnan(counts)]
-    return known[~_is_odd(known, known)].mean() if known.size else np.nan
-
-
-def _weekday_factors(city: np.ndarray) -> np.ndarray:
-    """How busy each of the horizon's first seven days is relative to the average day."""
-    weeks = np.count_nonzero(~np.isnan(city)) / 7
-    if weeks < 1:
-        return np.ones(7)
-    trips = weeks * np.array([_typical(city[offset::7]) for offset in range(7)])
-    return (trips + _WEEKDAY_PRIOR_TRIPS) / (trips.mean() + _WEEKDAY_PRIOR_TRIPS)
-
-
-def _level_ahead(levels: np.ndarray, days: int) -> float:
-    """The recent level, moved as it moved over the same weeks a year ago."""
-    recent = _typical(levels[-_LEVEL_DAYS:])
-    before, after = (
-        _LEVEL_DAYS * _typical(year_ago) + _SEASON_PRIOR_TRIPS
-        for year_ago in (levels[:_LEVEL_DAYS], levels[_LEVEL_DAYS : _LEVEL_DAYS + days])
-    )
-    season = after / before
-    # A larger swing than seasons bring means that last year's records have a gap or a repeat.
-    return float(np.nan_to_num(recent * (season if 0.7 < season < 1.4 else 1)))

@@ -14,17 +14,10 @@ from pyspark.sql import functions as F
 from tripmart.functions.values import ColumnOrName, as_column
 from tripmart.runtime import checkpoint
 
-_HEAVIEST_CELL = 200
-
 
 def cell_weight() -> Column:
-    """Aggregate: a cell's weight, which starts as its number of trips and then levels off.
-
-    Trips in one cell share whatever the model leaves out, so a million of them say little more than
-    a few hundred. This also keeps a mass of repeated rows from deciding the fit.
-    """
-    trips = F.count("*")
-    return (trips / (1 + trips / _HEAVIEST_CELL)).alias("weight")
+    """Aggregate: a cell's weight, which is its number of trips, so that every trip counts."""
+    return F.count("*").cast("double").alias("weight")
 
 
 def category(value: ColumnOrName) -> Column:

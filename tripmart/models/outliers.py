@@ -3,7 +3,8 @@
 Each of three checks compares one value with that of comparable trips: the distance with others on
 the route, the duration with others of that length and time of day, and the fare with others of that
 length under the same tariff. Normal is the median and the quartiles of a logarithm, which the bad
-trips in the training data do not move.
+trips in the training data do not move. A group of few trips leans on the wider groups that it is
+part of, such as its pickup zone and the whole city, so rare routes are checked too.
 """
 
 from dataclasses import dataclass
@@ -26,26 +27,31 @@ from tripmart.operators.order_statistics import (
 from tripmart.runtime import checkpoint, in_parallel
 from tripmart.schema import DROPOFF_ZONE, PICKUP, PICKUP_ZONE
 
-FEWEST_PEERS = 8
+REVIEW_SCORE = 6
 ORDINARY_SPREADS = 4
 
 # Logarithms are counted in steps of this size, about 2% of the value.
 _STEP = 0.02
 _QUARTILES_APART_IN_SIGMAS = 1.349
-# Few peers can agree by chance, so their spread is blended with that of two ordinary ones.
+# The number of peers at which a group's own spread counts as much as that of similar groups.
+_PRIOR_PEERS = 8
+# The spread to go by when no group has two trips.
 _PRIOR_SPREAD = 0.4
-_PRIOR_PEERS = 2
 _LEAST_SPREAD = 0.1
 
 
 @dataclass(frozen=True)
 class Check:
-    """A value of a trip, taken per ``unit``, and what the trips comparable to it have in common."""
+    """A value of a trip, taken per ``unit``, and what the trips comparable to it have in common.
+
+    ``wider`` lists the subsets of ``peers`` that thin groups lean on, from the widest one on.
+    """
 
     name: str
     value: Column
     unit: Column
     peers: dict[str, Column]
+    wider: list[list[str]]
 
     @property
     def centre(self) -> str:
@@ -69,35 +75,81 @@ def checks() -> tuple[Check, ...]:
     traffic = {"_length": length, "_part_of_day": F.floor(F.hour(PICKUP) / 3)}
     tariff = {"_length": length, "_year": F.year(PICKUP), "_rate": F.col("ratecode_id")}
     return (
-        Check("distance", F.col("trip_distance"), F.lit(1.0), route),
-        Check("minutes", trip_minutes(), miles, traffic),
-        Check("fare", F.col("fare_amount"), miles, tariff),
+        Check("distance", F.col("trip_distance"), F.lit(1.0), route, [["_to"], ["_from"]]),
+        Check("minutes", trip_minutes(), miles, traffic, [["_length"]]),
+        Check("fare", F.col("fare_amount"), miles, tariff, [["_length"], ["_length", "_rate"]]),
     )
 
 
 def learn_norms(facts: DataFrame, check: Check) -> DataFrame:
-    """The centre and spread of a check's value for each group of enough comparable trips."""
-    trips = facts.withColumns(check.peers).dropna(subset=list(check.peers)).where(check.value > 0)
-    spans = {"_low": percentile(0.25), "_centre": MEDIAN, "_high": percentile(0.75)}
-    rounded = F.rint(check.log_rate() / _STEP) * _STEP
-    n, seen = F.col("n"), (F.col("_high") - F.col("_low")) / _QUARTILES_APART_IN_SIGMAS
-    variance = (n * seen * seen + _PRIOR_PEERS * _PRIOR_SPREAD**2) / (n + _PRIOR_PEERS)
-    return (
-        discrete_statistics(trips, list(check.peers), rounded, spans)
-        .where(n >= FEWEST_PEERS)
-        .select(
-            *(F.col(name).alias(f"_peer{name}") for name in check.peers),
-            "_centre",
-            F.greatest(F.sqrt(variance), F.lit(_LEAST_SPREAD)).alias("_spread"),
+    """The centre and spread of a check's value for every group of comparable trips.
+
+    A trip is no evidence for itself, so a group of ``n`` has ``n - 1`` peers. With none, the norm
+    is that of the wider groups; with many, it is the group's own.
+    """
+    city, *wider, own = _group_statistics(facts, check)
+    peers, centre, spread = map(F.col, ("_peers", "_centre", "_spread"))
+    evidence = peers / (peers + _PRIOR_PEERS)
+    city_spread = _towards(F.lit(_PRIOR_SPREAD), F.col("_seen"), evidence)
+    norms = own.select(*check.peers).withColumns(
+        {"_centre": city.select("_median").scalar(), "_spread": city.select(city_spread).scalar()}
+    )
+    for keys, groups in zip(check.wider, wider, strict=True):
+        norms = norms.join(groups, keys).select(
+            *check.peers,
+            _towards(centre, F.col("_median"), evidence).alias("_centre"),
+            _towards(spread, F.col("_seen"), evidence).alias("_spread"),
         )
+
+    # One bad trip can inflate the spread of a thin group, so that leans on the typical group's.
+    pooled = own.agg(F.try_divide(F.sum(peers * F.log("_seen")), F.sum(peers))).scalar()
+    typical = F.coalesce(pooled, F.log(F.lit(_PRIOR_SPREAD)))
+    within = F.exp(2 * _towards(typical, F.log("_seen"), evidence))
+    between = F.greatest(spread * spread - F.col("_within"), F.lit(_LEAST_SPREAD**2))
+    trust = peers / (peers + F.col("_within") / between)
+    return norms.join(own.withColumn("_within", within), list(check.peers)).select(
+        *(F.col(name).alias(f"_peer{name}") for name in check.peers),
+        _towards(centre, F.col("_median"), trust).alias("_centre"),
+        F.sqrt(F.col("_within") + (1 - trust) * between).alias("_spread"),
     )
 
 
+def _group_statistics(facts: DataFrame, check: Check) -> list[DataFrame]:
+    """Peers, median and spread of the city, the wider groups and the check's own, in one pass."""
+    levels, level = [[], *check.wider, list(check.peers)], F.col("_level")
+
+    def key(name: str) -> Column:
+        return F.when(level.isin([n for n, keys in enumerate(levels) if name in keys]), F.col(name))
+
+    trips = facts.withColumns(check.peers).dropna(subset=list(check.peers)).where(check.value > 0)
+    at_every_level = (
+        trips.withColumn("_rounded", F.rint(check.log_rate() / _STEP) * _STEP)
+        .withColumn("_level", F.explode(F.lit(list(range(len(levels))))))
+        .withColumns({name: key(name) for name in check.peers})
+    )
+    spans = {"_low": percentile(0.25), "_median": MEDIAN, "_high": percentile(0.75)}
+    groups = discrete_statistics(at_every_level, ["_level", *check.peers], F.col("_rounded"), spans)
+    # The quartiles of few values lie closer together than those of their distribution.
+    n = F.col("n")
+    seen = F.try_divide((F.col("_high") - F.col("_low")) * n, (n - 1) * _QUARTILES_APART_IN_SIGMAS)
+    groups = checkpoint(
+        groups.withColumns({"_peers": n - 1, "_seen": F.greatest(seen, F.lit(_LEAST_SPREAD))})
+    )
+    return [
+        groups.where(level == number).select(*keys, "_peers", "_median", "_seen")
+        for number, keys in enumerate(levels)
+    ]
+
+
+def _towards(start: Column, goal: Column, share: Column) -> Column:
+    return start + share * (goal - start)
+
+
 def score_trips(facts: DataFrame) -> DataFrame:
     """Add to every trip its ``score``, and per check its centre and its offset from that.
 
     An offset is measured in spreads, and the score is the length of the three offsets together. A
-    check that lacks an input or enough peers counts for nothing.
+    check that lacks an input counts for nothing.
     """
     norms = in_parallel(
         facts.sparkSession, lambda check: checkpoint(learn_norms(facts, check)), checks()
@@ -114,7 +166,7 @@ def score_trips(facts: DataFrame) -> DataFrame:
     return scored.withColumn("score", F.sqrt(sum(squares)))
 
 
-def rank_suspicious_trips(facts: DataFrame, min_score: float = 6) -> DataFrame:
+def rank_suspicious_trips(facts: DataFrame, min_score: float = REVIEW_SCORE) -> DataFrame:
     """All trips that score at least ``min_score``, worst first, with a reason and typical values.
 
     Identical rows are one case to look at, and ``copies`` says how many there are.

@@ -46,7 +46,7 @@ def forecast_zone_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def zone_demand_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast each zone's pickups for the four weeks after the last stored trip."""
+    """Forecast each zone's pickups for the four weeks that follow the stored trips."""
     return forecast.zone_demand_outlook(read_facts(spark, data_dir))
 
 
@@ -55,9 +55,11 @@ def cluster_zones_by_hourly_profile(spark: SparkSession, data_dir: str) -> DataF
     return zone_types.cluster_zones(read_facts(spark, data_dir))
 
 
-def score_suspicious_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_suspicious_trips(
+    spark: SparkSession, data_dir: str, min_score: float = outliers.REVIEW_SCORE
+) -> DataFrame:
     """Rank for review the trips whose zones, distance, duration and fare do not fit together."""
-    return outliers.rank_suspicious_trips(read_facts(spark, data_dir))
+    return outliers.rank_suspicious_trips(read_facts(spark, data_dir), min_score)
 
 
 def _split(facts: DataFrame, month: str) -> tuple[DataFrame, DataFrame]:
