@@ -113,8 +113,10 @@ def shortest_paths(links: DataFrame) -> DataFrame:
     """The lowest total ``cost`` from each ``source`` to every other ``target`` it can reach.
 
     Costs must not be negative. Only the paths that got cheaper in the last step are extended by
-    another link, until none does.
+    another link, until none does. Extending multiplies rows, so the paths are first spread over
+    all cores by their source, however few they are.
     """
+    cores = links.sparkSession.sparkContext.defaultParallelism
     links = checkpoint(links.where(F.col("source") != F.col("target")))
     onward = links.select("source", "target", "cost").toDF("via", "beyond", "extra")
     onward = _broadcast_if_few(onward, links.count())
@@ -123,6 +125,7 @@ def shortest_paths(links: DataFrame) -> DataFrame:
     while not paths.where("improved").isEmpty():
         longer = (
             paths.where("improved")
+            .repartition(cores, "source")
             .join(onward, (F.col("target") == F.col("via")) & (F.col("source") != F.col("beyond")))
             .select(
                 "source",
