@@ -22,6 +22,7 @@ OLD_LAYOUT = pa.schema(
     for field in NEW_LAYOUT
     if field.name != "cbd_congestion_fee"
 )
+GREEN_LAYOUT = pa.schema(f.with_name(f.name.replace("tpep_", "lpep_")) for f in NEW_LAYOUT)
 ZONE_LAYOUT = pa.schema(
     {"LocationID": pa.int64(), "Borough": "string", "Zone": "string", "service_zone": "string"}
 )
@@ -98,3 +99,12 @@ def damage(path: str) -> None:
     content = Path(path).read_bytes()
     footer_start = len(content) - 8 - int.from_bytes(content[-8:-4], "little")
     Path(path).write_bytes(content[:4] + b"\xff" * (footer_start - 4) + content[footer_start:])
+
+
+def write_month_without_pages(folder: Path, month: str) -> str:
+    """A made-up damaged file: its footer declares thousands of rows whose pages are cut out."""
+    rows = [trip(f"{month}-15 08:00", 600 + n, fare_amount=8 + n / 7) for n in range(3000)]
+    path = write_file(folder / f"yellow_tripdata_{month}.parquet", rows)
+    content = Path(path).read_bytes()
+    Path(path).write_bytes(content[:4] + content[-8 - int.from_bytes(content[-8:-4], "little") :])
+    return path

@@ -43,6 +43,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_dir():
     """The data folder of realistic trips."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds the data folder sf0.01", 2)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

@@ -76,6 +76,20 @@ def test_the_star_schema_and_dashboard_work_from_a_database_too(spark, command):
     assert "2024-12-01/2024-12-01" in shown and "Quay (1)" in shown
 
 
+def test_the_life_of_a_relational_database(spark, warehouse, command):
+    database = Database.embedded(spark)
+    report = command(f"backfill-database @raw {database.url} --staging @clean --wait 0")
+    assert "2025-01 loaded: 2 of 3 rows" in report
+    database.drop_index("idx_ratecode")
+    assert command(f"index-database {database.url}") == "idx_ratecode created\n"
+    command(f"import-database {database.url} --db")
+    command(f"delete-year 2025 --url {database.url} --db")
+    assert database.read(STAR_TABLES[0]).isEmpty()
+    command(f"reset --url {database.url} --db")
+    assert not any(map(database.has, STAR_TABLES))
+    assert trips_by_month(warehouse) == {"2025-01": 2}
+
+
 def test_stream(spark, command, tmp_path):
     command("stream top-zones @raw @live --zones @zones")
     ranking = read_top_zones(Feed(spark, str(tmp_path / "raw")), str(tmp_path / "live"))

@@ -2,15 +2,19 @@ from datetime import date
 
 import pytest
 
-from tests.builders import bundle_of, facts_of, trip
+from tests.builders import bundle_of, facts_of, trip, write_month
 from tests.comparing import as_tuples, assert_rows
-from tripmart.dashboard import panels, queries
+from tripmart.catalog import run_report
+from tripmart.dashboard import panels, queries, summary
 from tripmart.dashboard.refresh import refresh_dashboard
 from tripmart.dashboard.summary import SUMMARY_TABLE, summarize_delivery, summarize_facts
 from tripmart.operators.cleaning import clean_trips
-from tripmart.operators.facts import project_fact
+from tripmart.operators.facts import project_fact, with_time_keys
 from tripmart.operators.literals import literal_table
-from tripmart.plans.load import replace_fact
+from tripmart.plans import upkeep
+from tripmart.plans.backfill import backfill_year
+from tripmart.plans.load import append_fact, merge_delivery, replace_fact
+from tripmart.schema import FACT_TABLE
 from tripmart.sources.tables import YELLOW, read_bundle
 
 UNKNOWN = "Zona desconocida"
@@ -93,7 +97,7 @@ def test_a_missing_zone_lookup_gives_a_warning_and_placeholders(spark, facts, tm
 def test_the_summary_gives_the_same_panels_as_the_trips(spark, warehouse, odd_dir, zones, months):
     delivery = read_bundle(spark, odd_dir, YELLOW)
     summarize_delivery(warehouse, delivery)
-    summary, trips = warehouse.read(SUMMARY_TABLE), project_fact(clean_trips(delivery))
+    stored, trips = warehouse.read(SUMMARY_TABLE), project_fact(clean_trips(delivery))
     for panel in (
         panels.period_summary,
         panels.daily_trips,
@@ -101,7 +105,7 @@ def test_the_summary_gives_the_same_panels_as_the_trips(spark, warehouse, odd_di
         panels.incident_rate,
         lambda source, selection: panels.top_zones(source, zones, selection),
     ):
-        assert_rows(panel(summary, months), as_tuples(panel(trips, months)), ordered=True)
+        assert_rows(panel(stored, months), as_tuples(panel(trips, months)), ordered=True)
 
 
 def test_refreshing_replaces_whole_months_and_can_be_repeated(spark, warehouse):
@@ -116,7 +120,8 @@ def test_refreshing_replaces_whole_months_and_can_be_repeated(spark, warehouse):
 
 def test_the_summary_follows_the_stored_facts_in_the_chosen_months(spark, warehouse):
     def days_after(trips, months):
-        replace_fact(warehouse, facts_of(spark, [trip(day) for day in trips]))
+        # As another tool would, this changes the table without going through a job.
+        warehouse.replace(FACT_TABLE, with_time_keys(facts_of(spark, [trip(day) for day in trips])))
         summarize_facts(warehouse, months)
         return sorted(str(row.date) for row in warehouse.read(SUMMARY_TABLE).collect())
 
@@ -124,3 +129,54 @@ def test_the_summary_follows_the_stored_facts_in_the_chosen_months(spark, wareho
     assert days_after([*first, None], None) == first
     assert days_after(["2025-02-09"], ["2025-02", "2025-03"]) == ["2025-01-05", "2025-02-09"]
     assert days_after(["2025-02-09"], None) == ["2025-02-09"]
+
+
+def summary_files(warehouse, month):
+    files = (file for t in summary.SUMMARY_TABLES for file in warehouse.read(t).inputFiles())
+    return {file for file in files if f"={month}/" in file}
+
+
+def test_every_job_keeps_the_summaries_equal_to_a_scan(warehouse, facts, tmp_path, monkeypatch):
+    raw, later, staging = (str(tmp_path / name) for name in ("raw", "later", "clean"))
+    write_month(tmp_path / "later", "2025-01", trips=0)
+    write_month(tmp_path / "later", "2024-07", trips=2, pulocationid=None)
+    write_month(tmp_path / "raw", "2025-05", trips=3)
+    write_month(tmp_path / "raw", "2025-06", trips=4)
+    replace_fact(warehouse, facts)
+    summary.complete_summaries(warehouse)
+    march = summary_files(warehouse, "2025-03")
+
+    def assert_current():
+        with monkeypatch.context() as patch:
+            patch.delattr(summary, "summarize_facts")
+            stored = summary.stored_dashboard(warehouse)
+        scanned = refresh_dashboard(warehouse.facts(), None)
+        assert not any(FACT_TABLE in file for file in stored.as_table().inputFiles())
+        assert_rows(stored.as_table(), as_tuples(scanned.as_table()))
+        listed = run_report(warehouse, "available_months")
+        assert listed.inputFiles() == []
+        assert_rows(listed, as_tuples(scanned.months.select("month")), ordered=True)
+
+    append_fact(warehouse, facts.where("month(tpep_pickup_datetime) = 1"))
+    assert_current()
+    upkeep.remove_repeated_facts(warehouse, ["2025-01"])
+    assert_current()
+    merge_delivery(warehouse, later, staging)
+    assert_current()
+    assert march and summary_files(warehouse, "2025-03") == march
+    upkeep.delete_year(warehouse, 2024)
+    assert_current()
+    backfill_year(warehouse, raw, staging)
+    assert_current()
+    upkeep.reset_warehouse(warehouse)
+    assert not summary.has_summaries(warehouse)
+    assert summary.stored_dashboard(warehouse).months.isEmpty()
+
+
+def test_a_job_that_stops_before_summarising_leaves_no_stale_figure(spark, warehouse, monkeypatch):
+    replace_fact(warehouse, facts_of(spark, [trip()]))
+    summary.complete_summaries(warehouse)
+    with monkeypatch.context() as patch:
+        patch.setattr(summary, "complete_summaries", lambda _: None)
+        append_fact(warehouse, facts_of(spark, [trip()]))
+    assert_rows(summary.stored_dashboard(warehouse).months, [("2025-01", 2)])

@@ -3,8 +3,20 @@
 from pathlib import Path
 
 import pytest
-
-from tests.builders import NAN, OLD_LAYOUT, bundle_of, facts_of, trip, write_file, write_month
+from py4j.protocol import Py4JJavaError
+
+from tests.builders import (
+    GREEN_LAYOUT,
+    NAN,
+    OLD_LAYOUT,
+    bundle_of,
+    damage,
+    facts_of,
+    trip,
+    write_file,
+    write_month,
+    write_month_without_pages,
+)
 from tests.comparing import as_tuples, assert_rows
 from tests.odd_data import ZONES
 from tripmart.plans.clean import clean_files
@@ -12,7 +24,7 @@ from tripmart.plans.load import load_zones
 from tripmart.sources.bundles import land
 from tripmart.sources.csv_files import export_fact_csv, scan_fact_csv, write_zone_csv
 from tripmart.sources.tables import read_zone_cells, read_zones
-from tripmart.sources.trip_files import list_trip_files, scan_files, scan_year
+from tripmart.sources.trip_files import DamagedFileError, list_trip_files, scan_files, scan_year
 
 
 def test_years_of_different_layouts_read_as_one_table(spark, tmp_path):
@@ -53,7 +65,7 @@ def test_cleaning_reports_counts_and_refuses_names_without_a_month(spark, tmp_pa
     report = clean_files(spark, str(raw), str(tmp_path / "clean"))
     counts = [(m.month, m.rows_in, m.rows_kept, m.read(spark).count()) for m in report.months]
     assert counts == [("2025-01", 5, 4, 4), ("2025-02", 1, 0, 0)]
-    assert report.refused == ["unnamed.parquet"]
+    assert report.refused == {"unnamed.parquet": "no month in its name"}
 
 
 def test_a_single_file_can_be_cleaned_against_a_given_month(spark, tmp_path):
@@ -78,6 +90,24 @@ def test_a_new_copy_replaces_the_old_one_and_cleans_to_itself(spark, tmp_path):
     assert_rows(again.read(spark), as_tuples(saved.read(spark)))
 
 
+def test_a_failed_cleaning_leaves_the_earlier_copy_and_nothing_else(spark, tmp_path):
+    raw, folder = tmp_path / "raw", tmp_path / "clean"
+    (saved,) = clean_files(spark, write_month(raw, "2025-01", trips=3), str(folder)).months
+    damage(write_month(raw, "2025-01"))
+    with pytest.raises(Py4JJavaError):
+        clean_files(spark, str(raw), str(folder))
+    with pytest.raises(DamagedFileError, match="0 of 3000 rows"):
+        clean_files(spark, write_month_without_pages(raw, "2025-01"), str(folder))
+    assert saved.read(spark).count() == 3 and list(folder.iterdir()) == [Path(saved.path)]
+
+
+def test_two_fleets_are_never_cleaned_into_one_copy(spark, tmp_path):
+    write_month(tmp_path / "raw", "2025-01")
+    write_file(tmp_path / "raw" / "green_tripdata_2025-01.parquet", [trip()], GREEN_LAYOUT)
+    with pytest.raises(ValueError, match="several fleets"):
+        clean_files(spark, str(tmp_path / "raw"), str(tmp_path / "clean"))
+
+
 def test_a_copy_is_never_cleaned_onto_itself(spark, tmp_path):
     folder = str(tmp_path / "clean")
     (saved,) = clean_files(spark, write_month(tmp_path, "2025-01"), folder).months

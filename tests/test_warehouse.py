@@ -7,7 +7,17 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
-from tests.builders import OLD_LAYOUT, at, damage, facts_of, trip, write_month
+from tests.builders import (
+    GREEN_LAYOUT,
+    OLD_LAYOUT,
+    at,
+    damage,
+    facts_of,
+    trip,
+    write_file,
+    write_month,
+    write_month_without_pages,
+)
 from tests.comparing import as_tuples, assert_matches_sql, assert_rows
 from tests.inspecting import fact_files, fact_folder, rows_scanned, trips_by_month
 from tripmart import sql
@@ -17,6 +27,7 @@ from tripmart.plans.clean import clean_files
 from tripmart.plans.publish import DASHBOARD_TABLE, publish_delivery
 from tripmart.schema import FACT_TABLE, PAYMENT_TABLE, PICKUP, RATECODE_TABLE, STAR_TABLES
 from tripmart.sources.tables import read_facts
+from tripmart.sources.trip_files import DamagedFileError
 from tripmart.sources.warehouse import Warehouse
 
 EARLIER = {"2023-06": 1, "2024-12": 1, None: 1}
@@ -98,6 +109,42 @@ def test_a_damaged_delivery_changes_nothing(loaded, tmp_path, session_setting):
     assert trips_by_month(loaded) == EARLIER
 
 
+def test_a_file_that_lost_its_pages_is_neither_merged_nor_loaded(loaded, tmp_path):
+    damaged = write_month_without_pages(tmp_path, "2024-12")
+    with pytest.raises(DamagedFileError):
+        load.merge_delivery(loaded, damaged, str(tmp_path / "clean"))
+    with pytest.raises(DamagedFileError):
+        load.load_star(loaded, [damaged])
+    assert trips_by_month(loaded) == EARLIER
+
+
+def test_the_other_fleet_does_not_replace_a_month(loaded, tmp_path):
+    name = "green_tripdata_2024-12.parquet"
+    write_file(tmp_path / "raw" / name, [trip("2024-12-01")] * 4, GREEN_LAYOUT)
+    write_month(tmp_path / "raw", "2025-01", trips=2)
+    report = load.merge_delivery(loaded, str(tmp_path / "raw"), str(tmp_path / "clean"))
+    assert report.refused == {name: "it is from the green fleet"}
+    assert trips_by_month(loaded) == EARLIER | {"2025-01": 2}
+
+
+@pytest.mark.parametrize("statement", ["DROP TABLE", "RENAME TO", "REPAIR TABLE"])
+def test_a_stop_in_the_middle_of_a_swap_leaves_a_whole_table(spark, loaded, monkeypatch, statement):
+    run_sql = spark.sql
+
+    def stop_at_the_statement(text):
+        if statement in text:
+            raise KeyboardInterrupt
+        return run_sql(text)
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(spark, "sql", stop_at_the_statement)
+        load.replace_fact(loaded, facts_of(spark, [trip()]))
+    reopened = Warehouse.create(spark, loaded.database)
+    assert trips_by_month(reopened) == (EARLIER if statement == "DROP TABLE" else {"2025-01": 1})
+    upkeep.reset_warehouse(reopened)
+    assert not Warehouse.create(spark, loaded.database).has(FACT_TABLE)
+
+
 def test_publishing_fills_every_table_and_every_panel(warehouse, tmp_path):
     write_month(tmp_path / "raw", "2025-01", trips=2)
     (tmp_path / "zones.csv").write_text("LocationID,Borough,Zone,service_zone\n1,North,Quay,In\n")

@@ -7,6 +7,7 @@ from importlib import import_module
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.dashboard import panels
+from tripmart.dashboard.summary import stored_months
 from tripmart.models import forecast, outliers, tariffs, zone_types
 from tripmart.operators.facts import select_months
 from tripmart.quality import billing, integrity, rejections
@@ -77,6 +78,8 @@ _QUERY_PACKAGES = (
 def run_report(warehouse: Warehouse, name: str, months: Iterable[str] | None = None) -> DataFrame:
     """Run one of ``REPORTS`` on the whole fact table, or on some months of it."""
     report, *dimensions = REPORTS[name]
+    if report is panels.available_months:
+        return stored_months(warehouse, months)
     facts = warehouse.facts() if months is None else select_months(warehouse.facts(), months)
     return report(facts, *map(warehouse.read, dimensions))
 

@@ -12,17 +12,18 @@ from pyspark.sql import DataFrame, SparkSession
 from tripmart import __doc__ as summary
 from tripmart.catalog import AUDITS, REPORTS, ready_made_queries, run_audit, run_report
 from tripmart.dashboard.refresh import refresh_dashboard
-from tripmart.dashboard.summary import summarize_facts
+from tripmart.dashboard.summary import complete_summaries, stored_dashboard, summarize_facts
 from tripmart.operators.facts import LOOKUP_KEYS
-from tripmart.plans import load, upkeep
+from tripmart.plans import load, relational, upkeep
 from tripmart.plans.backfill import BackfillError, backfill_year
 from tripmart.plans.clean import CleaningReport, clean_files
 from tripmart.plans.publish import publish_delivery
+from tripmart.plans.receipts import MonthResult
 from tripmart.schema import FACT_TABLE, PICKUP, ZONE_TABLE
 from tripmart.sources.csv_files import export_fact_csv
 from tripmart.sources.database import Database
 from tripmart.sources.modes import LOAD_MODES
-from tripmart.sources.trip_files import list_trip_files
+from tripmart.sources.trip_files import FLEET_PICKUPS, list_trip_files
 from tripmart.sources.warehouse import Warehouse
 from tripmart.streaming import ingest, live_figures
 from tripmart.streaming.feed import Feed
@@ -69,7 +70,9 @@ _ARGUMENTS = {
     "--mode": {"choices": LOAD_MODES, "default": "replace", "help": "default: %(default)s"},
     "--no-dimensions": {"action": "store_true", "help": "leave the dimensions as they are"},
     "--no-layout": {"action": "store_true", "help": "do not arrange or index facts for lookups"},
-    "--url": {"help": "read from this JDBC address instead of the warehouse"},
+    "--url": {"help": "use the database at this JDBC address instead of the warehouse"},
+    "--load-id": {"help": "the id of an append that broke off, to add only what is missing"},
+    "--fleet": {"choices": list(FLEET_PICKUPS), "default": "yellow", "help": "default: yellow"},
     "--connections": {"type": int, "default": 8, "help": "default: %(default)s"},
     "--by": {"choices": LOOKUP_KEYS, "default": PICKUP, "help": "default: %(default)s"},
     "--table": {"default": FACT_TABLE, "help": "the table to write (default: %(default)s)"},
@@ -78,15 +81,18 @@ _ARGUMENTS = {
     "--rows": {"type": int, "default": 100, "help": "rows to show (default: %(default)s)"},
 }
 _WAREHOUSE = ("--database", "--location")
+_EITHER_STORE = ("--url", "--connections", *_WAREHOUSE)
 _LOADING = ("--mode", "--no-dimensions", "--no-layout")
-_RECOVERY = ("--attempts", "--wait", "--keep-other-months", "--resume")
+_RETRIES = ("--attempts", "--wait")
+_RECOVERY = (*_RETRIES, "--keep-other-months", "--resume")
 _RESULT = ("--output", "--rows")
 
 
 def backfill(args: Namespace) -> None:
     """Clean and load a year of monthly files, skipping months that are absent or damaged."""
+    warehouse = _warehouse(args)
     results = backfill_year(
-        _warehouse(args),
+        warehouse,
         args.landing,
         args.staging,
         args.year,
@@ -96,14 +102,27 @@ def backfill(args: Namespace) -> None:
         replace=not args.keep_other_months,
         resume=args.resume,
     )
-    for result in results:
-        detail = result.reason or f"{result.rows_loaded} of {result.rows_in} rows"
-        print(f"{result.month} {result.status}: {detail}")
+    complete_summaries(warehouse)
+    _print_months(results)
+
+
+def backfill_database(args: Namespace) -> None:
+    """Clean a year of monthly files and load it into a relational database over JDBC."""
+    results = relational.backfill_database(
+        _database(args),
+        args.landing,
+        args.staging,
+        args.year,
+        zones_csv=args.zones,
+        attempts=args.attempts,
+        wait_seconds=args.wait,
+    )
+    _print_months(results)
 
 
 def clean(args: Namespace) -> None:
     """Clean raw files and save one copy per month."""
-    _print_cleaning(clean_files(_session(), args.source, args.destination, args.month))
+    _print_cleaning(clean_files(_session(), args.source, args.destination, args.month, args.fleet))
 
 
 def load_cleaned(args: Namespace) -> None:
@@ -111,6 +130,7 @@ def load_cleaned(args: Namespace) -> None:
     warehouse = _warehouse(args)
     paths = [file.path for file in list_trip_files(warehouse.spark, args.cleaned)]
     load.load_star(warehouse, paths, args.mode, not args.no_dimensions, not args.no_layout)
+    complete_summaries(warehouse)
 
 
 def load_zones(args: Namespace) -> None:
@@ -122,14 +142,31 @@ def load_database(args: Namespace) -> None:
     """Bulk-load cleaned files and the dimensions into a relational database over JDBC."""
     database = _database(args)
     paths = [file.path for file in list_trip_files(database.spark, args.cleaned)]
-    load.load_database(database, paths, args.mode, args.table, not args.no_layout)
+    indexes = not args.no_layout
+    relational.load_database(database, paths, args.mode, args.table, indexes, args.load_id)
     if not args.no_dimensions:
-        load.load_database_dimensions(database, args.zones)
+        relational.load_database_dimensions(database, args.zones)
+
+
+def index_database(args: Namespace) -> None:
+    """Create those lookup indexes of a relational database's fact table that are missing."""
+    for name in relational.ensure_fact_indexes(_database(args), args.table):
+        print(f"{name} created")
+
+
+def import_database(args: Namespace) -> None:
+    """Replace the warehouse's star schema with a relational database's, after verifying it."""
+    warehouse = _warehouse(args)
+    relational.import_database(_database(args), warehouse)
+    complete_summaries(warehouse)
 
 
 def merge(args: Namespace) -> None:
     """Merge raw files into the facts: re-sent months are replaced and new ones added."""
-    _print_cleaning(load.merge_delivery(_warehouse(args), args.source, args.staging))
+    warehouse = _warehouse(args)
+    cleaning = load.merge_delivery(warehouse, args.source, args.staging, args.fleet)
+    complete_summaries(warehouse)
+    _print_cleaning(cleaning)
 
 
 def publish(args: Namespace) -> None:
@@ -140,18 +177,20 @@ def publish(args: Namespace) -> None:
 
 def dashboard(args: Namespace) -> None:
     """Compute all dashboard panels for a selection of months."""
-    if args.url:
+    if args.url is not None:
         database = _database(args)
         facts = database.read(FACT_TABLE, PICKUP, args.months)
         zones = database.read(ZONE_TABLE) if database.has(ZONE_TABLE) else None
+        figures = refresh_dashboard(facts, zones, args.months)
+    elif (warehouse := _warehouse(args)).has(FACT_TABLE):
+        figures = stored_dashboard(warehouse, args.months)
     else:
-        warehouse = _warehouse(args)
-        facts, zones = warehouse.facts(), warehouse.zones()
-    _hand_over(refresh_dashboard(facts, zones, args.months).as_table(), args)
+        raise ValueError(f"Nothing has been loaded into the warehouse {args.database!r}")
+    _hand_over(figures.as_table(), args)
 
 
 def summarize(args: Namespace) -> None:
-    """Build or refresh the day-by-zone summary of the stored facts."""
+    """Summarise the stored facts afresh, as is needed after another tool changed them."""
     summarize_facts(_warehouse(args), args.months)
 
 
@@ -192,12 +231,18 @@ def remove_repeats(args: Namespace) -> None:
 
 def delete_year(args: Namespace) -> None:
     """Delete the trips picked up in one year."""
-    upkeep.delete_year(_warehouse(args), args.year)
+    if args.url is not None:
+        relational.delete_database_year(_database(args), args.year)
+    else:
+        upkeep.delete_year(_warehouse(args), args.year)
 
 
 def reset(args: Namespace) -> None:
     """Drop the fact table and the three dimensions."""
-    upkeep.reset_warehouse(_warehouse(args))
+    if args.url is not None:
+        relational.reset_database(_database(args))
+    else:
+        upkeep.reset_warehouse(_warehouse(args))
 
 
 def stream(args: Namespace) -> None:
@@ -225,16 +270,22 @@ def query(args: Namespace) -> None:
 
 _COMMANDS: dict[str, tuple[Callable[[Namespace], None], Sequence[str]]] = {
     "backfill": (backfill, ["landing", "--staging", "--year", "--zones", *_RECOVERY, *_WAREHOUSE]),
-    "clean": (clean, ["source", "destination", "--month"]),
+    "clean": (clean, ["source", "destination", "--month", "--fleet"]),
     "load": (load_cleaned, ["cleaned", *_LOADING, *_WAREHOUSE]),
     "load-zones": (load_zones, ["zones_csv", *_WAREHOUSE]),
     "load-database": (
         load_database,
-        ["cleaned", "url", "--zones", "--table", "--connections", *_LOADING],
+        ["cleaned", "url", "--zones", "--table", "--connections", "--load-id", *_LOADING],
+    ),
+    "backfill-database": (
+        backfill_database,
+        ["landing", "url", "--staging", "--year", "--zones", "--connections", *_RETRIES],
     ),
-    "merge": (merge, ["source", "--staging", *_WAREHOUSE]),
+    "index-database": (index_database, ["url", "--table", "--connections"]),
+    "import-database": (import_database, ["url", "--connections", *_WAREHOUSE]),
+    "merge": (merge, ["source", "--staging", "--fleet", *_WAREHOUSE]),
     "publish": (publish, ["source", "zones_csv", "--staging", *_WAREHOUSE, *_RESULT]),
-    "dashboard": (dashboard, ["--months", "--url", "--connections", *_WAREHOUSE, *_RESULT]),
+    "dashboard": (dashboard, ["--months", *_EITHER_STORE, *_RESULT]),
     "summarize": (summarize, ["--months", *_WAREHOUSE]),
     "report": (report, ["report", "--months", *_WAREHOUSE, *_RESULT]),
     "audit": (audit, ["audit", "source", *_RESULT]),
@@ -243,8 +294,8 @@ _COMMANDS: dict[str, tuple[Callable[[Namespace], None], Sequence[str]]] = {
     "recluster": (recluster, ["--by", "--months", *_WAREHOUSE]),
     "lookup-copy": (lookup_copy, ["--by", *_WAREHOUSE]),
     "remove-repeats": (remove_repeats, ["months", *_WAREHOUSE]),
-    "delete-year": (delete_year, ["year", *_WAREHOUSE]),
-    "reset": (reset, _WAREHOUSE),
+    "delete-year": (delete_year, ["year", *_EITHER_STORE]),
+    "reset": (reset, _EITHER_STORE),
     "stream": (stream, ["job", "landing", "destination", "--zones", "--interval"]),
     "queries": (queries, []),
     "query": (query, ["name", "data_dir", *_RESULT]),
@@ -302,5 +353,11 @@ def _hand_over(result: DataFrame, args: Namespace) -> None:
 def _print_cleaning(cleaning: CleaningReport) -> None:
     for saved in cleaning.months:
         print(f"{saved.month} cleaned: {saved.rows_kept} of {saved.rows_in} rows")
-    for name in cleaning.refused:
-        print(f"{name} refused: no month in its name")
+    for name, reason in cleaning.refused.items():
+        print(f"{name} refused: {reason}")
+
+
+def _print_months(results: Sequence[MonthResult]) -> None:
+    for result in results:
+        detail = result.reason or f"{result.rows_loaded} of {result.rows_in} rows"
+        print(f"{result.month} {result.status}: {detail}")

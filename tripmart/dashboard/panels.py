@@ -30,6 +30,12 @@ def available_months(source: DataFrame) -> DataFrame:
     return sort_by_period(months, "month")
 
 
+def monthly_trips(source: DataFrame, months: Months = None) -> DataFrame:
+    """Trips per pickup month, ascending. Months without trips are left out."""
+    monthly = tally(source, months, "date", "trips").groupBy(month_key("date").alias("month"))
+    return sort_by_period(monthly.agg(F.sum("trips").alias("trips")), "month")
+
+
 def period_summary(source: DataFrame, months: Months = None) -> DataFrame:
     """One row with the first and last pickup date and the number of trips."""
     return tally(source, months, "date", "trips").agg(*_period(F.lit(True)))

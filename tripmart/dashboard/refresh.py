@@ -14,8 +14,9 @@ from tripmart.schema import PICKUP_ZONE
 
 @dataclass(frozen=True)
 class Dashboard:
-    """The data behind each panel. All come from one snapshot, and none reads trips again."""
+    """The data behind the month list and each panel. All come from tallies, not from trips."""
 
+    months: DataFrame
     period: DataFrame
     daily: DataFrame
     zones: DataFrame
@@ -23,8 +24,26 @@ class Dashboard:
     incidents: DataFrame
     cost_per_mile: DataFrame
 
-    def as_table(self) -> DataFrame:
-        """All panels as rows of ``panel``, ``item`` and ``value``, for a charting tool."""
+    @classmethod
+    def from_tallies(
+        cls, hourly: DataFrame, zonal: DataFrame, zones: DataFrame | None
+    ) -> "Dashboard":
+        """Derive everything from one tally by date and hour and one by pickup zone."""
+        return cls(
+            months=panels.monthly_trips(hourly),
+            period=panels.period_summary(hourly),
+            daily=panels.daily_trips(hourly),
+            zones=panels.top_zones(zonal, zones),
+            minutes=panels.avg_trip_minutes(zonal),
+            incidents=panels.incident_rate(zonal),
+            cost_per_mile=panels.cost_per_mile_by_hour(hourly),
+        )
+
+    def as_table(self, zone_item: str = "zone_label") -> DataFrame:
+        """All panels as rows of ``panel``, ``item`` and ``value``, for a charting tool.
+
+        ``zone_item`` is the column of the zone panel that names its items.
+        """
 
         def rows(panel: str, item: Column, value: str) -> DataFrame:
             return getattr(self, panel).select(
@@ -38,7 +57,7 @@ class Dashboard:
             [
                 rows("period", F.concat(first, F.lit("/"), last), "total_trips"),
                 rows("daily", F.col("date"), "trips"),
-                rows("zones", F.col("zone_label"), "total_revenue"),
+                rows("zones", F.col(zone_item), "total_revenue"),
                 rows("minutes", F.lit("all"), "avg_minutes"),
                 rows("incidents", F.lit("all"), "incidence_rate"),
                 rows("cost_per_mile", F.format_string("%02d", "hour_of_day"), "avg_cost_per_mile"),
@@ -61,11 +80,4 @@ def refresh_dashboard(
         .agg(*sums(MEASURES))
     )
     hourly, zonal = totals.where(F.isnotnull("date")), totals.where(F.isnull("date"))
-    return Dashboard(
-        period=panels.period_summary(hourly),
-        daily=panels.daily_trips(hourly),
-        zones=panels.top_zones(zonal, zones),
-        minutes=panels.avg_trip_minutes(zonal),
-        incidents=panels.incident_rate(zonal),
-        cost_per_mile=panels.cost_per_mile_by_hour(hourly),
-    )
+    return Dashboard.from_tallies(hourly, zonal, zones)

@@ -1,48 +1,121 @@
-"""A stored tally per day and pickup zone, which answers month filters without reading trips.
+"""Stored tallies that answer the month list and every panel without reading trips.
 
-Pass ``warehouse.read(SUMMARY_TABLE)`` to any panel but the hourly one in place of the facts.
+There is one per day and pickup zone, and one per day and hour. Once a warehouse has them, every
+job that changes facts keeps them current: it drops the summaries of the months that it is about to
+touch, and afterwards summarises the months that lack one. A job that is stopped in between leaves
+a gap, which the next reader or job fills, but never a wrong figure.
 """
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tripmart.dashboard.tally import HEADLINE_MEASURES, roll_up
+from tripmart.dashboard.refresh import Dashboard, refresh_dashboard
+from tripmart.dashboard.tally import HEADLINE_MEASURES, MEASURES, roll_up, sums, tally
 from tripmart.functions.clock import month_key
+from tripmart.months import check_months
 from tripmart.operators.cleaning import clean_trips
 from tripmart.operators.facts import project_fact, select_months
-from tripmart.runtime import checkpoint
-from tripmart.schema import PICKUP_MONTH, PICKUP_ZONE
+from tripmart.operators.literals import literal_table
+from tripmart.runtime import checkpoint, in_parallel
+from tripmart.schema import FACT_SCHEMA, FACT_TABLE, PICKUP_MONTH, PICKUP_ZONE
 from tripmart.sources.bundles import delivered_months
-from tripmart.sources.warehouse import Warehouse
+from tripmart.sources.warehouse import Warehouse, month_folder
+from tripmart.storage import Storage
 
 SUMMARY_TABLE = "daily_zone_summary"
+HOURLY_TABLE = "daily_hour_summary"
+SUMMARY_TABLES = (SUMMARY_TABLE, HOURLY_TABLE)
+
+
+def stored_dashboard(warehouse: Warehouse, months: Iterable[str] | None = None) -> Dashboard:
+    """The month list and all panels for some months, by default all, from the summaries.
+
+    A warehouse gets its summaries on first use. One without a fact table has no trips to show.
+    """
+    months = None if months is None else check_months(months)
+    if not warehouse.has(FACT_TABLE):
+        return refresh_dashboard(literal_table(warehouse.spark, [], FACT_SCHEMA), warehouse.zones())
+    complete_summaries(warehouse)
+    zonal, hourly = (select_months(warehouse.read(table), months) for table in SUMMARY_TABLES)
+    return Dashboard.from_tallies(hourly, zonal, warehouse.zones())
+
+
+def stored_months(warehouse: Warehouse, among: Iterable[str] | None = None) -> DataFrame:
+    """The months that have trips, ascending. Folders are listed, but no file is opened."""
+    storage, table = Storage(warehouse.spark), warehouse.location(FACT_TABLE)
+    listed = warehouse.months(FACT_TABLE)
+    wanted = listed if among is None else listed.intersection(check_months(among))
+    filled = [(month,) for month in sorted(wanted) if storage.names_in(month_folder(table, month))]
+    return literal_table(warehouse.spark, filled, "month string")
+
+
+def has_summaries(warehouse: Warehouse) -> bool:
+    return any(map(warehouse.has, SUMMARY_TABLES))
+
+
+@contextmanager
+def changing_facts(warehouse: Warehouse, months: Collection[str] | None = None) -> Iterator[None]:
+    """Keep the summaries, if there are any, current through a change of some months or of all."""
+    forget_months(warehouse, months)
+    yield
+    if has_summaries(warehouse):
+        complete_summaries(warehouse)
+
+
+def forget_months(warehouse: Warehouse, months: Collection[str] | None) -> None:
+    """Drop the summaries of months whose facts are about to change; ``None`` means all."""
+    for table in filter(warehouse.has, SUMMARY_TABLES):
+        if outdated := warehouse.months(table) if months is None else months:
+            warehouse.drop_months(table, outdated)
+
+
+def complete_summaries(warehouse: Warehouse) -> None:
+    """Summarise the stored months that lack a summary, as the catalog tells."""
+    if not all(map(warehouse.has, SUMMARY_TABLES)):
+        summarize_facts(warehouse)
+        return
+    summarized = set.intersection(*map(warehouse.months, SUMMARY_TABLES))
+    if missing := warehouse.months(FACT_TABLE) - summarized:
+        summarize_facts(warehouse, missing)
 
 
 def summarize_facts(warehouse: Warehouse, months: Collection[str] | None = None) -> None:
-    """Bring the summary in line with the stored facts, for the given months or as a whole."""
-    _store(warehouse, select_months(warehouse.facts(), months), months)
+    """Summarise the stored facts afresh in one scan, for the given months or as a whole."""
+    by_zone, by_hour = ["date", PICKUP_ZONE], ["date", "hour_of_day"]
+    keys = [*by_zone, "hour_of_day"]
+    totals = checkpoint(
+        tally(warehouse.facts(), months, *keys, *MEASURES)
+        .groupingSets([by_zone, by_hour], *keys)
+        .agg(*sums(MEASURES))
+    )
+    contents = {
+        SUMMARY_TABLE: totals.where(F.isnull("hour_of_day")).select(*by_zone, *HEADLINE_MEASURES),
+        HOURLY_TABLE: totals.where(F.isnotnull("hour_of_day")).select(*by_hour, *MEASURES),
+    }
+    in_parallel(warehouse.spark, lambda t: _store(warehouse, t, contents[t], months), contents)
 
 
 def summarize_delivery(warehouse: Warehouse, delivery: DataFrame) -> None:
-    """Refresh the summary from a bundle of raw trips, for the months that its files are named for.
+    """Refresh the day-by-zone summary from raw trips, for a warehouse that keeps no facts.
 
-    Each of those months is replaced whole, so days and zones that no longer occur disappear and a
-    repeated refresh changes nothing. Other months are not touched.
+    Each month that the bundle's files are named for is replaced whole, so days and zones that no
+    longer occur disappear and a repeated refresh changes nothing. Other months are not touched.
     """
     months = delivered_months(delivery) if warehouse.has(SUMMARY_TABLE) else None
-    _store(warehouse, project_fact(clean_trips(delivery)), months)
+    summary = roll_up(project_fact(clean_trips(delivery)), ["date", PICKUP_ZONE], HEADLINE_MEASURES)
+    _store(warehouse, SUMMARY_TABLE, summary, months)
 
 
-def _store(warehouse: Warehouse, facts: DataFrame, months: Collection[str] | None) -> None:
-    summary = (
-        roll_up(facts, ["date", PICKUP_ZONE], HEADLINE_MEASURES)
-        .withColumn(PICKUP_MONTH, month_key("date"))
-        .hint("rebalance", PICKUP_MONTH)
-    )
-    if months is None or not warehouse.has(SUMMARY_TABLE):
-        warehouse.replace(SUMMARY_TABLE, summary)
+def _store(
+    warehouse: Warehouse, table: str, summary: DataFrame, months: Collection[str] | None
+) -> None:
+    summary = summary.withColumn(PICKUP_MONTH, month_key("date")).hint("rebalance", PICKUP_MONTH)
+    if months is None or not warehouse.has(table):
+        warehouse.replace(table, summary)
         return
     summary = checkpoint(summary)
     filled = {month for (month,) in summary.select(PICKUP_MONTH).distinct().collect()}
-    warehouse.replace_months(SUMMARY_TABLE, summary, filled, emptied=set(months) - filled)
+    warehouse.replace_months(table, summary, filled, emptied=set(months) - filled)

@@ -1,4 +1,4 @@
-"""Loading cleaned trips and the dimensions into the warehouse or a relational database."""
+"""Loading cleaned trips and the dimensions into the warehouse."""
 
 import logging
 from collections.abc import Sequence
@@ -7,11 +7,14 @@ from itertools import groupby
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.operators.columns import union_all
+from tripmart.dashboard.summary import changing_facts, forget_months, has_summaries
+from tripmart.operators.columns import normalize_columns, union_all
 from tripmart.operators.dimensions import dim_payment_type, dim_ratecode, dim_taxi_zone
-from tripmart.operators.facts import LOOKUP_KEYS, cluster_fact, project_fact, with_time_keys
+from tripmart.operators.facts import cluster_fact, project_fact, select_months, with_time_keys
 from tripmart.operators.literals import literal_table
 from tripmart.plans.clean import CleaningReport, CleanMonth, clean_files
+from tripmart.plans.receipts import LOADED, MonthResult, new_run_id, write_receipt
+from tripmart.runtime import in_parallel
 from tripmart.schema import (
     FACT_COLUMNS,
     FACT_SCHEMA,
@@ -23,9 +26,8 @@ from tripmart.schema import (
     ZONE_TABLE,
 )
 from tripmart.sources.csv_files import scan_zone_csv
-from tripmart.sources.database import Database
 from tripmart.sources.modes import check_mode
-from tripmart.sources.trip_files import scan_trips
+from tripmart.sources.trip_files import check_all_rows_read, scan_trips
 from tripmart.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -33,12 +35,19 @@ log = logging.getLogger(__name__)
 
 def replace_fact(warehouse: Warehouse, facts: DataFrame) -> None:
     """Make ``facts`` the whole fact table; no earlier fact of any year remains."""
-    warehouse.replace(FACT_TABLE, _stored_form(facts))
+    with changing_facts(warehouse):
+        warehouse.replace(FACT_TABLE, _stored_form(facts))
 
 
 def append_fact(warehouse: Warehouse, facts: DataFrame) -> None:
     """Add ``facts`` to the fact table, creating it if needed. Nothing is merged or removed."""
-    warehouse.append(FACT_TABLE, _stored_form(facts))
+    with changing_facts(warehouse, trips_per_month(facts) if has_summaries(warehouse) else ()):
+        warehouse.append(FACT_TABLE, _stored_form(facts))
+
+
+def trips_per_month(facts: DataFrame) -> dict[str, int]:
+    """Count the facts that have a pickup month. The calendar bounds the size of the result."""
+    return dict(select_months(facts).groupBy(PICKUP_MONTH).count().collect())
 
 
 def ensure_fact_table(warehouse: Warehouse) -> None:
@@ -53,8 +62,9 @@ def _stored_form(facts: DataFrame) -> DataFrame:
 
 def load_code_dimensions(warehouse: Warehouse) -> None:
     """Replace the payment type and rate code dimensions, each a single file of six rows."""
-    warehouse.replace(PAYMENT_TABLE, dim_payment_type(warehouse.spark).coalesce(1))
-    warehouse.replace(RATECODE_TABLE, dim_ratecode(warehouse.spark).coalesce(1))
+    spark = warehouse.spark
+    codes = {PAYMENT_TABLE: dim_payment_type(spark), RATECODE_TABLE: dim_ratecode(spark)}
+    in_parallel(spark, lambda table: warehouse.replace(table, codes[table].coalesce(1)), codes)
 
 
 def load_zones(warehouse: Warehouse, csv_path: str) -> None:
@@ -76,7 +86,8 @@ def read_as_facts(spark: SparkSession, cleaned_paths: Sequence[str]) -> DataFram
     """Read cleaned files of any layouts, each with its own schema, as one table of facts."""
     if not cleaned_paths:
         raise ValueError("There are no cleaned files to load")
-    return union_all(project_fact(scan_trips(spark, path)) for path in cleaned_paths)
+    scans = (normalize_columns(scan_trips(spark, path)) for path in cleaned_paths)
+    return union_all(map(project_fact, scans))
 
 
 def load_star(
@@ -89,13 +100,15 @@ def load_star(
     """Load cleaned files into the fact table, replacing it or appending to it.
 
     ``dimensions`` also rewrites the two code dimensions. ``cluster`` lays the new facts out for
-    lookups, which is the load's only shuffle.
+    lookups, which is the load's only shuffle. A damaged file is an error and changes nothing.
     """
     write = {"replace": replace_fact, "append": append_fact}[check_mode(mode)]
     facts = read_as_facts(warehouse.spark, cleaned_paths)
+    row_count = facts.count()
+    check_all_rows_read(warehouse.spark, cleaned_paths, row_count)
+    write(warehouse, cluster_fact(facts, row_count=row_count) if cluster else facts)
     if dimensions:
         load_code_dimensions(warehouse)
-    write(warehouse, cluster_fact(facts) if cluster else facts)
 
 
 def clustered_facts(spark: SparkSession, cleaned: Sequence[CleanMonth]) -> DataFrame:
@@ -104,11 +117,13 @@ def clustered_facts(spark: SparkSession, cleaned: Sequence[CleanMonth]) -> DataF
     return cluster_fact(facts, row_count=sum(month.rows_kept for month in cleaned))
 
 
-def load_months(warehouse: Warehouse, cleaned: Sequence[CleanMonth]) -> None:
+def swap_in_months(warehouse: Warehouse, cleaned: Sequence[CleanMonth]) -> None:
     """Make each cleaned month the whole content of that month in the existing fact table.
 
-    A new month is simply added. Unlike appending, this is safe to repeat after a failure.
+    A new month is simply added. Unlike appending, this is safe to repeat after a failure, and
+    different months can be swapped in at once. Their summaries are dropped, for the job to remake.
     """
+    forget_months(warehouse, [month.month for month in cleaned])
     warehouse.replace_months(
         FACT_TABLE,
         clustered_facts(warehouse.spark, cleaned),
@@ -117,45 +132,22 @@ def load_months(warehouse: Warehouse, cleaned: Sequence[CleanMonth]) -> None:
     )
 
 
-def merge_delivery(warehouse: Warehouse, source: str, staging: str) -> CleaningReport:
+def merge_delivery(
+    warehouse: Warehouse, source: str, staging: str, fleet: str = "yellow"
+) -> CleaningReport:
     """Merge raw files into the facts: re-sent months are replaced, new ones added, others kept.
 
-    All files are cleaned into ``staging`` before the first month is touched. Years are loaded one
-    after the other, which keeps a query plan to twelve files however long the delivery is.
+    Files of another fleet than the warehouse's ``fleet`` are refused and reported. All others are
+    cleaned into ``staging`` before the first month is touched. Years are loaded one after the
+    other, which keeps a query plan to twelve files however long the delivery is. Each month gets a
+    receipt, so that a resumed backfill does not put an older file back.
     """
-    report = clean_files(warehouse.spark, source, staging)
+    report, run_id = clean_files(warehouse.spark, source, staging, fleet=fleet), new_run_id()
     ensure_fact_table(warehouse)
-    for _, year in groupby(report.months, lambda cleaned: cleaned.month[:4]):
-        load_months(warehouse, list(year))
+    with changing_facts(warehouse, months=()):
+        for _, months in groupby(report.months, lambda cleaned: cleaned.month[:4]):
+            swap_in_months(warehouse, year := list(months))
+            for cleaned in year:
+                counts = cleaned.rows_in, cleaned.rows_kept
+                write_receipt(warehouse, MonthResult(cleaned.month, LOADED, *counts, run_id))
     return report
-
-
-def load_database(
-    database: Database,
-    cleaned_paths: Sequence[str],
-    mode: str = "replace",
-    table: str = FACT_TABLE,
-    indexes: bool = True,
-) -> None:
-    """Load cleaned files into a relational database's fact table, one transaction per file.
-
-    In replace mode the first file replaces the table and the others are appended. A table that
-    this load created is indexed at the end, which is cheaper than keeping indexes up meanwhile.
-    """
-    if not cleaned_paths:
-        raise ValueError("There are no cleaned files to load")
-    creates_table = check_mode(mode) == "replace" or not database.has(table)
-    for position, path in enumerate(cleaned_paths):
-        facts = read_as_facts(database.spark, [path]).select(*FACT_COLUMNS)
-        database.write(facts, table, "append" if position else mode)
-    if indexes and creates_table:
-        database.create_indexes(table, LOOKUP_KEYS)
-
-
-def load_database_dimensions(database: Database, zones_csv: str | None = None) -> None:
-    """Replace a relational database's code dimensions, and its zones if a CSV is given."""
-    database.write(dim_payment_type(database.spark), PAYMENT_TABLE, "replace")
-    database.write(dim_ratecode(database.spark), RATECODE_TABLE, "replace")
-    if zones_csv is not None:
-        database.write(read_zone_dimension(database.spark, zones_csv), ZONE_TABLE, "replace")
-        database.create_indexes(ZONE_TABLE, ["location_id"])

@@ -1,6 +1,7 @@
 """The whole way from delivered files to the dashboard's figures, as one job."""
 
-from tripmart.dashboard.refresh import Dashboard, refresh_dashboard
+from tripmart.dashboard.refresh import Dashboard
+from tripmart.dashboard.summary import stored_dashboard
 from tripmart.plans.load import load_code_dimensions, load_zones, merge_delivery
 from tripmart.sources.warehouse import Warehouse
 
@@ -10,12 +11,12 @@ DASHBOARD_TABLE = "dashboard"
 def publish_delivery(warehouse: Warehouse, source: str, staging: str, zones_csv: str) -> Dashboard:
     """Clean and load raw files and all dimensions, then refresh the dashboard for every month.
 
-    The figures come from the stored tables. They are returned, and saved as the table
-    ``dashboard`` for a charting tool to read.
+    The figures come from the stored summaries, so only the delivered months' trips are read. They
+    are returned, and saved as the table ``dashboard`` for a charting tool to read.
     """
     merge_delivery(warehouse, source, staging)
     load_code_dimensions(warehouse)
     load_zones(warehouse, zones_csv)
-    dashboard = refresh_dashboard(warehouse.facts(), warehouse.zones())
+    dashboard = stored_dashboard(warehouse)
     warehouse.replace(DASHBOARD_TABLE, dashboard.as_table())
     return dashboard

@@ -1,10 +1,12 @@
 """The load and upkeep jobs as ready-made queries over a data folder.
 
 Each runs its job in scratch space and returns what it then reads back, so the data folder is never
-changed.
+changed. Those that take a ``url`` use an embedded database without one; a database that is named
+has its star schema replaced, so it should be one for trying things out.
 """
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +16,7 @@ from tripmart.operators import facts as fact_rows
 from tripmart.operators.cleaning import clean_trips
 from tripmart.operators.columns import normalize_columns, union_all
 from tripmart.operators.literals import literal_table, no_rows
-from tripmart.plans import backfill, load, upkeep
+from tripmart.plans import backfill, load, relational, upkeep
 from tripmart.plans.clean import clean_bundle_as_month, clean_files
 from tripmart.plans.publish import publish_delivery
 from tripmart.quality.integrity import code_usage, monthly_totals
@@ -25,6 +27,7 @@ from tripmart.schema import (
     PAYMENT_TABLE,
     PICKUP,
     PICKUP_DATE,
+    PICKUP_MONTH,
     PICKUP_ZONE,
     RATECODE_TABLE,
     SOURCE_FILE,
@@ -125,12 +128,61 @@ def load_code_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_fact_to_database(spark: SparkSession, data_dir: str, url: str | None = None) -> DataFrame:
     """Bulk-load cleaned months over JDBC, by default into an embedded database; read them back."""
-    database = Database(spark, url) if url else Database.embedded(spark)
+    database = _database(spark, url)
     report = clean_files(spark, land(read_bundle(spark, data_dir, YELLOW_RESENT)), _staging(spark))
-    load.load_database(database, [copy.path for copy in report.months])
+    relational.load_database(database, [copy.path for copy in report.months])
     return database.read(FACT_TABLE, split_on=PICKUP)
 
 
+def ensure_database_indexes(
+    spark: SparkSession, data_dir: str, url: str | None = None
+) -> DataFrame:
+    """Append without and with indexing, then restore a lost index; list the indexes each time."""
+    database = _database(spark, url)
+    database.write(read_facts(spark, data_dir), FACT_TABLE, "replace")
+    cleaned = [_save_clean(spark, data_dir, YELLOW_RESENT)]
+
+    def restore_a_lost_index() -> None:
+        database.drop_index("idx_ratecode")
+        relational.ensure_fact_indexes(database)
+        relational.ensure_fact_indexes(database)
+
+    return _after_each(
+        [
+            lambda: relational.load_database(database, cleaned, "append", indexes=False),
+            lambda: relational.load_database(database, cleaned, "append"),
+            restore_a_lost_index,
+        ],
+        lambda: relational.index_report(database),
+    )
+
+
+def database_delete_year_and_reset(
+    spark: SparkSession, data_dir: str, url: str | None = None
+) -> DataFrame:
+    """Delete two years from a database, then reset it twice; show its tables after each step."""
+    database = _database_with_star(spark, data_dir, url)
+    return _after_each(
+        [
+            lambda: relational.delete_database_year(database, 2025),
+            lambda: relational.delete_database_year(database, 2023),
+            lambda: relational.reset_database(database),
+            lambda: relational.reset_database(database),
+        ],
+        lambda: relational.table_report(database),
+    )
+
+
+def import_database_warehouse(
+    spark: SparkSession, data_dir: str, url: str | None = None, connections: int = 8
+) -> DataFrame:
+    """Move a database's star schema into a warehouse, verified; return the warehouse's facts."""
+    database = replace(_database_with_star(spark, data_dir, url), connections=connections)
+    warehouse = Warehouse.scratch(spark)
+    relational.import_database(database, warehouse)
+    return warehouse.facts().drop(PICKUP_DATE)
+
+
 def raw_files_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take raw files and the zone CSV all the way to the dashboard; return its zone panel."""
     dashboard = publish_delivery(
@@ -234,10 +286,31 @@ def _staging(spark: SparkSession) -> str:
 
 def _warehouse_with(facts: DataFrame) -> Warehouse:
     warehouse = Warehouse.scratch(facts.sparkSession)
-    load.replace_fact(warehouse, facts)
+    load.replace_fact(warehouse, fact_rows.with_pickup_month(facts).hint("rebalance", PICKUP_MONTH))
     return warehouse
 
 
+def _database(spark: SparkSession, url: str | None) -> Database:
+    return Database(spark, url) if url else Database.embedded(spark)
+
+
+def _database_with_star(spark: SparkSession, data_dir: str, url: str | None) -> Database:
+    database = _database(spark, url)
+    database.write(read_facts(spark, data_dir), FACT_TABLE, "replace")
+    database.write(read_zones(spark, data_dir), ZONE_TABLE, "replace")
+    relational.load_database_dimensions(database)
+    return database
+
+
+def _after_each(steps: Iterable[Callable[[], object]], look: Callable[[], DataFrame]) -> DataFrame:
+    """Run the steps in turn, and keep what ``look`` shows after each under its ``step`` number."""
+    states = []
+    for number, step in enumerate(steps, 1):
+        step()
+        states.append(checkpoint(look().select(F.lit(number).alias("step"), "*")))
+    return union_all(states)
+
+
 def _clean_facts(spark: SparkSession, data_dir: str, bundle: str) -> DataFrame:
     return fact_rows.project_fact(clean_trips(read_bundle(spark, data_dir, bundle)))
 

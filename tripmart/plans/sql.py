@@ -50,6 +50,40 @@ LOAD_STAR_SCHEMA = f"SELECT * FROM {facts_of('yellow_trips')}"
 
 LOAD_FACT_TO_DATABASE = f"SELECT * FROM {facts_of('yellow_trips_resent')}"
 
+IMPORT_DATABASE_WAREHOUSE = f"SELECT *, {MONTH} AS pickup_month FROM warehouse_trips"
+
+ENSURE_DATABASE_INDEXES = f"""
+WITH added AS {facts_of("yellow_trips_resent")},
+     facts AS (SELECT 1 AS since, * FROM warehouse_trips
+               UNION ALL SELECT 1, * FROM added UNION ALL SELECT 2, * FROM added),
+     counts AS (
+         SELECT step, count(payment_type_id) AS payment_type_id, count(ratecode_id) AS ratecode_id,
+                count({PICKUP}) AS {PICKUP}, count(pulocationid) AS pulocationid
+         FROM (VALUES (1), (2), (3)) steps(step) LEFT JOIN facts ON since <= step GROUP BY step),
+     names(column_name, name) AS (VALUES
+         ('payment_type_id', 'idx_payment_type'), ('ratecode_id', 'idx_ratecode'),
+         ('{PICKUP}', 'idx_pickup_time'), ('pulocationid', 'idx_pickup_location'))
+SELECT step, column_name, CAST(step > 1 AS INT) AS n_indexes,
+       CASE WHEN step > 1 THEN name END AS index_name, n_values
+FROM (UNPIVOT counts ON COLUMNS(* EXCLUDE step) INTO NAME column_name VALUE n_values)
+JOIN names USING (column_name)
+"""
+
+DATABASE_DELETE_YEAR_AND_RESET = f"""
+WITH steps(step, deleted) AS (VALUES (1, [2025]), (2, [2025, 2023])),
+     standing AS (
+         SELECT step, 'fact_trips' AS table_name, true AS present, count(year) AS n_rows,
+                {REVENUE} AS revenue
+         FROM steps LEFT JOIN (SELECT *, coalesce(year({PICKUP}), 0) AS year FROM warehouse_trips)
+              ON NOT list_contains(deleted, year)
+         GROUP BY step
+         UNION ALL SELECT step, unnest(['dim_payment_type', 'dim_ratecode']), true, 6, NULL
+         FROM steps
+         UNION ALL SELECT step, 'dim_taxi_zone', true, (SELECT count(*) FROM zone_lookup), NULL
+         FROM steps)
+SELECT * FROM standing UNION ALL SELECT step + 2, table_name, false, NULL, NULL FROM standing
+"""
+
 APPEND_TO_FACT = f"""
 WITH added AS {facts_of("yellow_trips_resent")},
      once AS (SELECT * FROM warehouse_trips UNION ALL SELECT * FROM added),

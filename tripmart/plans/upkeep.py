@@ -5,8 +5,11 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripmart.dashboard.summary import SUMMARY_TABLES, changing_facts
 from tripmart.months import check_months, months_of
 from tripmart.operators.facts import check_lookup_key, cluster_fact, select_months
+from tripmart.plans.load import trips_per_month
+from tripmart.plans.receipts import keeping_receipts
 from tripmart.schema import FACT_TABLE, PICKUP, PICKUP_MONTH, STAR_TABLES
 from tripmart.sources.warehouse import Warehouse
 
@@ -16,12 +19,13 @@ def delete_year(warehouse: Warehouse, year: int) -> None:
 
     Other years, facts without a pickup time and the dimensions stay.
     """
-    warehouse.drop_months(FACT_TABLE, months_of(year))
+    with changing_facts(warehouse, months_of(year)):
+        warehouse.drop_months(FACT_TABLE, months_of(year))
 
 
 def reset_warehouse(warehouse: Warehouse) -> None:
-    """Drop the fact table and the three dimensions, as far as they exist. Other tables stay."""
-    for table in STAR_TABLES:
+    """Drop the facts, their summaries and the dimensions, as far as they exist. Others stay."""
+    for table in (*SUMMARY_TABLES, *STAR_TABLES):
         warehouse.drop(table)
 
 
@@ -30,11 +34,11 @@ def recluster_facts(
 ) -> None:
     """Rewrite the facts of some months, by default the whole table, for lookups on ``by``.
 
-    This also merges the small files that repeated appends leave behind. It does not keep a
-    backfill's receipts, so resume an interrupted backfill first.
+    This also merges the small files that repeated appends leave behind.
     """
     if months is None:
-        warehouse.replace(FACT_TABLE, cluster_fact(warehouse.facts(), by))
+        with keeping_receipts(warehouse, warehouse.months(FACT_TABLE)):
+            warehouse.replace(FACT_TABLE, cluster_fact(warehouse.facts(), by))
     else:
         _rewrite_months(warehouse, months, by)
 
@@ -55,16 +59,19 @@ def remove_repeated_facts(warehouse: Warehouse, months: Iterable[str]) -> None:
     This repairs a month that was appended twice after its raw file is gone. Rows that the vendor
     itself reported twice go as well, so where the file still exists, merge it again instead.
     """
-    _rewrite_months(warehouse, months, PICKUP, distinct=True)
+    months = check_months(months)
+    with changing_facts(warehouse, months):
+        _rewrite_months(warehouse, months, PICKUP, distinct=True)
 
 
 def _rewrite_months(
     warehouse: Warehouse, months: Iterable[str], by: str, distinct: bool = False
 ) -> None:
     facts = select_months(warehouse.facts(), check_months(months))
-    sizes = dict(facts.groupBy(PICKUP_MONTH).count().collect())
+    sizes = trips_per_month(facts)
     rewritten = cluster_fact(facts.distinct() if distinct else facts, by, sum(sizes.values()))
-    warehouse.replace_months(FACT_TABLE, rewritten, filled=list(sizes))
+    with keeping_receipts(warehouse, sizes):
+        warehouse.replace_months(FACT_TABLE, rewritten, filled=list(sizes))
 
 
 def storage_footprint(warehouse: Warehouse) -> DataFrame:

@@ -47,14 +47,17 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def in_parallel[Item, Result](
-    spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
+    spark: SparkSession,
+    job: Callable[[Item], Result],
+    items: Iterable[Item],
+    at_once: int = PARALLEL_JOBS,
 ) -> list[Result]:
     """Run one Spark job per item, several at a time, and return the results in item order.
 
     Overlapping the jobs keeps the cluster busy while any one of them plans, commits or waits for
     its last task. After a failure, running jobs finish and waiting ones are not started.
     """
-    pool = ThreadPoolExecutor(PARALLEL_JOBS)
+    pool = ThreadPoolExecutor(at_once)
     try:
         # Each wrapper holds its own copy of the caller's job group and scheduler pool.
         futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]

@@ -4,7 +4,8 @@ Layouts change over the years in ways that schema merging rejects, such as a cou
 double in one year and as an integer in the next. Every file is therefore read with its own schema.
 """
 
-from collections.abc import Iterable
+import uuid
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,9 +16,18 @@ from tripmart.months import check_month, file_month, monthly_file_name, months_o
 from tripmart.operators.columns import union_months
 from tripmart.operators.literals import literal_table
 from tripmart.runtime import in_parallel
-from tripmart.schema import SOURCE_FILE, SOURCE_MONTH
+from tripmart.schema import PICKUP, SOURCE_FILE, SOURCE_MONTH
 from tripmart.storage import Storage, base_name, escape_glob, join
 
+# Each fleet's files are known by the name of their pickup time.
+FLEET_PICKUPS = {"yellow": PICKUP, "green": "lpep_pickup_datetime"}
+
+_FOOTERS_AT_ONCE = 32
+
+
+class DamagedFileError(OSError):
+    """A file gave another number of rows than its footer declares."""
+
 
 @dataclass(frozen=True)
 class TripFile:
@@ -52,11 +62,43 @@ def list_year(spark: SparkSession, folder: str, year: int, fleet: str = "yellow"
 
 
 def scan_trips(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """Read one raw or cleaned file as it is. Damage is an error, whatever the session allows."""
+    """Read one raw or cleaned file as it is.
+
+    Unreadable pages are an error, whatever the session allows. Missing ones can go unnoticed, so
+    jobs that store what they read also call ``check_all_rows_read``.
+    """
     reader = spark.read.options(ignoreCorruptFiles=False, ignoreMissingFiles=False)
     return (reader.schema(schema) if schema else reader).parquet(escape_glob(path))
 
 
+def fleet_of(trips: DataFrame) -> str | None:
+    """The fleet whose layout a raw file has, if any."""
+    names = {name.lower() for name in trips.columns}
+    return next((fleet for fleet, pickup in FLEET_PICKUPS.items() if pickup in names), None)
+
+
+def check_all_rows_read(spark: SparkSession, paths: Sequence[str], rows_read: int) -> None:
+    """Raise ``DamagedFileError`` unless the files' footers declare exactly ``rows_read`` rows.
+
+    Spark hands a row group to the task whose byte range holds its middle. If a file has lost so
+    much that this lies beyond its end, no task reads the group and nothing fails.
+    """
+    declared = sum(_declared_rows(spark, path) for path in paths)
+    if declared != rows_read:
+        names = ", ".join(map(base_name, paths))
+        raise DamagedFileError(f"Only {rows_read} of {declared} rows can be read from {names}")
+
+
+def _declared_rows(spark: SparkSession, path: str) -> int:
+    file_system, location = Storage(spark).resolve(path)
+    settings = spark._jsparkSession.sessionState().newHadoopConf()
+    settings.setInt("parquet.metadata.read.parallelism", _FOOTERS_AT_ONCE)
+    reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    footers = reader.readAllFootersInParallel(settings, file_system.getFileStatus(location))
+    parts = (footer.getParquetMetadata().getBlocks().toArray() for footer in footers.toArray())
+    return sum(row_group.getRowCount() for row_groups in parts for row_group in row_groups)
+
+
 def scan_files(spark: SparkSession, files: Iterable[TripFile]) -> DataFrame:
     """Read files of any layouts as one uncleaned table that says where each row came from."""
 
@@ -82,8 +124,31 @@ def clean_copy_path(folder: str, month: str) -> str:
     return join(folder, f"clean_{check_month(month)}.parquet")
 
 
-def write_clean(clean: DataFrame, folder: str, month: str) -> str:
-    """Save a month's cleaned rows in place of any earlier copy and return the copy's path."""
-    path = clean_copy_path(folder, month)
-    clean.drop(SOURCE_MONTH).write.mode("overwrite").parquet(path)
+def write_clean(
+    clean: DataFrame, folder: str, month: str, check: Callable[[], None] = lambda: None
+) -> str:
+    """Save a month's cleaned rows in place of any earlier copy and return the copy's path.
+
+    The rows first go to a hidden draft beside the copy, and then ``check`` may reject them by
+    raising an error. An earlier copy is not touched before the draft is complete and accepted.
+    """
+    storage, rows = Storage(clean.sparkSession), clean.drop(SOURCE_MONTH)
+    path, draft = clean_copy_path(folder, month), join(folder, f".draft-{uuid.uuid4().hex}")
+    drafted = join(draft, base_name(path))
+    try:
+        rows.write.parquet(drafted)
+        check()
+    except BaseException:
+        _discard_draft(storage, draft)
+        raise
+    if storage.exists(path):
+        scan_trips(storage.spark, drafted, rows.schema).write.mode("overwrite").parquet(path)
+    else:
+        storage.move(drafted, path)
+    _discard_draft(storage, draft)
     return path
+
+
+def _discard_draft(storage: Storage, draft: str) -> None:
+    file_system, location = storage.resolve(draft)
+    file_system.delete(location, True)

@@ -8,31 +8,44 @@ given table.
 import re
 import uuid
 from collections.abc import Collection
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-from tripmart.months import check_months
+from tripmart.months import MONTH_PATTERN, check_months
 from tripmart.runtime import scratch_folder
 from tripmart.schema import FACT_TABLE, PICKUP_MONTH, ZONE_TABLE
 from tripmart.storage import Storage, join
 
+# The name of a table's complete replacement, which the catalog lists only once it is written.
+_SUCCESSOR = re.compile(r"(\w+)__next_[0-9a-f]{32}")
+# Ends the name of a view that marks a renamed table as yet to find its partitions.
+_UNSYNCED = "__unsynced"
+
 
 @dataclass(frozen=True)
 class Warehouse:
-    """A handle on the database that holds the star schema. It keeps no state of its own."""
+    """A handle on the database that holds the star schema."""
 
     spark: SparkSession
     database: str
+    _locations: dict[str, str] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     @classmethod
     def create(cls, spark: SparkSession, database: str, location: str | None = None) -> "Warehouse":
-        """Open a warehouse, creating its database first if the catalog does not have it."""
+        """Open a warehouse, creating its database first if the catalog does not have it.
+
+        A swap of tables that was stopped halfway is finished.
+        """
+        warehouse = cls(spark, database)
+        if spark.catalog.databaseExists(_identifier(database)):
+            warehouse._recover()
+            return warehouse
         statement = f"CREATE DATABASE IF NOT EXISTS {_identifier(database)}"
         if location is not None:
             statement += f" LOCATION {_text(Storage(spark).qualified(location))}"
         spark.sql(statement)
-        return cls(spark, database)
+        return warehouse
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
@@ -53,6 +66,11 @@ class Warehouse:
         """The zone dimension, or ``None`` if it has not been loaded."""
         return self.read(ZONE_TABLE) if self.has(ZONE_TABLE) else None
 
+    def months(self, table: str) -> set[str]:
+        """The months that the catalog lists for a table, also those left without rows."""
+        listed = self.spark.sql(f"SHOW PARTITIONS {self._name(table)}").collect()
+        return set(re.findall(MONTH_PATTERN, " ".join(row.partition for row in listed)))
+
     def append(self, table: str, rows: DataFrame) -> None:
         """Add rows, creating the table if needed. Rows appended twice are stored twice."""
         _writer(rows).mode("append").saveAsTable(self._name(table))
@@ -66,13 +84,11 @@ class Warehouse:
         if not self.has(table):
             _writer(rows).saveAsTable(self._name(table))
             return
-        successor = self._name(f"{table}_{uuid.uuid4().hex}")
-        _writer(rows).saveAsTable(successor)
-        self.drop(table)
-        self.spark.sql(f"ALTER TABLE {successor} RENAME TO {self._name(table)}")
-        if PICKUP_MONTH in rows.columns:
-            # Not every catalog points the partitions of a renamed table at their new folders.
-            self.spark.sql(f"REPAIR TABLE {self._name(table)} SYNC PARTITIONS")
+        self._drop_successors(table)
+        successor = f"{table}__next_{uuid.uuid4().hex}"
+        _writer(rows).saveAsTable(self._name(successor))
+        self._drop(table)
+        self._promote(successor, table)
 
     def replace_months(
         self, table: str, rows: DataFrame, filled: Collection[str], emptied: Collection[str] = ()
@@ -101,12 +117,55 @@ class Warehouse:
 
     def drop(self, table: str) -> None:
         """Drop a table from the catalog, which owns its data. An absent table is no error."""
-        self.spark.sql(f"DROP TABLE IF EXISTS {self._name(table)}")
+        self._drop_successors(table)
+        self._drop(table)
 
     def location(self, table: str) -> str:
         """The folder in which the catalog keeps a table."""
-        details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self._name(table)}").collect()
-        return {row.col_name: row.data_type for row in details}["Location"]
+        if table not in self._locations:
+            details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self._name(table)}").collect()
+            self._locations[table] = {row.col_name: row.data_type for row in details}["Location"]
+        return self._locations[table]
+
+    def _tables(self) -> list[str]:
+        listed = self.spark.sql(f"SHOW TABLES IN {_identifier(self.database)}")
+        return [row.tableName for row in listed.collect()]
+
+    def _successors(self) -> dict[str, str]:
+        """The tables that wait to replace another, each with the name of that other."""
+        return {found[0]: found[1] for found in map(_SUCCESSOR.fullmatch, self._tables()) if found}
+
+    def _promote(self, successor: str, table: str) -> None:
+        partitioned = PICKUP_MONTH in self.read(successor).columns
+        if partitioned:
+            self.spark.sql(f"CREATE OR REPLACE VIEW {self._name(table + _UNSYNCED)} AS SELECT 1 n")
+        self.spark.sql(f"ALTER TABLE {self._name(successor)} RENAME TO {self._name(table)}")
+        if partitioned:
+            self._sync_partitions(table)
+
+    def _sync_partitions(self, table: str) -> None:
+        # Not every catalog points the partitions of a renamed table at their new folders.
+        if self.has(table):
+            self.spark.sql(f"REPAIR TABLE {self._name(table)} SYNC PARTITIONS")
+        self.spark.sql(f"DROP VIEW IF EXISTS {self._name(table + _UNSYNCED)}")
+
+    def _recover(self) -> None:
+        for successor, table in self._successors().items():
+            if not self.has(table):
+                self._promote(successor, table)
+        for name in self._tables():
+            if name.endswith(_UNSYNCED):
+                self._sync_partitions(name.removesuffix(_UNSYNCED))
+
+    def _drop_successors(self, table: str) -> None:
+        """Drop what a stopped job meant to replace a table with, lest it take its place later."""
+        for successor, replaced in self._successors().items():
+            if replaced == table.lower():
+                self._drop(successor)
+
+    def _drop(self, table: str) -> None:
+        self._locations.pop(table, None)
+        self.spark.sql(f"DROP TABLE IF EXISTS {self._name(table)}")
 
     def _name(self, table: str) -> str:
         return f"{_identifier(self.database)}.{_identifier(table)}"
