@@ -7,7 +7,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.builders import NAN, OLD_LAYOUT, at, trip, write_file, write_month
+from tests.builders import NAN, OLD_LAYOUT, at, damage, trip, write_file, write_month
 from tests.comparing import as_tuples, assert_rows
 from tripmart.sources.trip_files import scan_trips
 from tripmart.streaming import ingest, live_figures
@@ -162,3 +162,34 @@ def test_rejected_rows_are_quarantined_as_they_came(spark, feed, landing, output
     assert_rows(run("quality", feed, output), [(name, "kept", 1), (name, "fare", 1)])
     assert_rows(ingest.read_kept(feed, output), [(*good, name)])
     assert_rows(ingest.read_quarantine(feed, output), [(*bad, name, "fare")])
+
+
+@pytest.mark.parametrize("small_batch_rows", [0, 10])
+def test_a_late_batch_reads_only_the_stored_days_it_touches(
+    feed, landing, output, monkeypatch, small_batch_rows
+):
+    monkeypatch.setattr(ingest, "SMALL_BATCH_ROWS", small_batch_rows)
+    write_month(landing, "2025-01", trips=3)
+    run("distinct", feed, output)
+    (other_day,) = Path(output, "rows", "pickup_date=2025-01-03").rglob("*.parquet")
+    damage(str(other_day))
+    write_file(landing / "late_2025-01.parquet", [trip("2025-01-01 08:00"), trip("2025-01-01")])
+    assert run("distinct", feed, output).where("pickup_date < '2025-01-03'").count() == 3
+
+
+def test_the_last_ranking_stays_readable_when_the_next_one_fails(spark, feed, landing, output):
+    write_month(landing, "2025-01")
+    ranking = as_tuples(run("zones", feed, output))
+    write_month(landing, "2025-02")
+    broken = spark.range(3).selectExpr(
+        "id AS location_id", "string(raise_error('lost')) AS zone_name", "'North' AS borough"
+    )
+    with pytest.raises(Exception, match="lost"):
+        live_figures.track_top_zones(feed, output, broken).awaitTermination()
+    assert_rows(live_figures.read_top_zones(feed, output), ranking)
+
+
+def test_a_stream_has_its_own_session_with_the_settings_of_the_shared_one(feed, session_setting):
+    session_setting("spark.sql.parquet.compression.codec", "zstd")
+    own = feed.for_small_state().spark
+    assert own is not feed.spark and own.conf.get("spark.sql.parquet.compression.codec") == "zstd"

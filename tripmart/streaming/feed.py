@@ -1,8 +1,6 @@
 """The landing folder as a stream of raw trips."""
 
-import re
-from dataclasses import dataclass, field
-from threading import Lock
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,11 +12,8 @@ from tripmart.storage import Storage, escape_glob, join
 
 # By default Spark ignores a file that is dated a week before the newest one it has seen.
 _NO_AGE_LIMIT = "36500d"
-_SCHEME_AND_HOST = "[^/]*(?://[^/]*)?+"
 
 SMALL_STATE_PARTITIONS = 4
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-_changing_settings = Lock()
 
 
 @dataclass(frozen=True)
@@ -54,24 +49,24 @@ class Feed:
         pace = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return writer.option("checkpointLocation", join(output, "progress")).trigger(**pace).start()
 
-    def start_with_small_state(self, writer: DataStreamWriter, output: str) -> StreamingQuery:
-        """Start a job whose state is some hundred rows at most.
+    def for_small_state(self) -> "Feed":
+        """The same feed in a session of its own, for a job whose state is some hundred rows.
 
-        A stream takes over the session's number of shuffle partitions when it starts, and commits a
+        A stream takes over its session's number of shuffle partitions when it starts, and commits a
         state file for each in every batch. The thousands that suit batch jobs would dwarf the work.
         """
-        with _changing_settings:
-            usual = self.spark.conf.get(_SHUFFLE_PARTITIONS)
-            self.spark.conf.set(_SHUFFLE_PARTITIONS, SMALL_STATE_PARTITIONS)
-            try:
-                return self.start(writer, output)
-            finally:
-                self.spark.conf.set(_SHUFFLE_PARTITIONS, usual)
+        own = self.spark.newSession()
+        for name, value in self.spark.conf.getAll.items():
+            if own.conf.isModifiable(name):
+                own.conf.set(name, value)
+        own.conf.set("spark.sql.shuffle.partitions", SMALL_STATE_PARTITIONS)
+        return replace(self, spark=own)
 
     def _file_name(self) -> Column:
         """The entry of the landing folder that a row came in, be it a file or a folder of parts."""
-        _, landing = Storage(self.spark).resolve(self.landing)
-        folder = re.escape(landing.toUri().getRawPath().rstrip("/"))
-        escaped = F.regexp_extract("_metadata.file_path", f"^{_SCHEME_AND_HOST}{folder}/([^/]+)", 1)
+        depth = Storage(self.spark).qualified(self.landing).rstrip("/").count("/")
+        entry = F.substring_index("_metadata.file_path", "/", depth + 2)
+        escaped = F.substring_index(entry, "/", -1)
         # The path is a URI, in which a plus sign stands for itself rather than for a space.
-        return F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
+        decoded = F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
+        return F.when(escaped.contains("%"), decoded).otherwise(escaped)

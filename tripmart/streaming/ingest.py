@@ -6,17 +6,26 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tripmart.functions import rules
+from tripmart.functions.clock import calendar_date
 from tripmart.functions.values import as_column
 from tripmart.operators.cleaning import clean_trips, conform, fill_surcharges
 from tripmart.operators.columns import nans_to_null
 from tripmart.operators.facts import project_fact
-from tripmart.schema import FACT_SCHEMA, PICKUP_MONTH, SOURCE_FILE, SOURCE_MONTH
-from tripmart.sources.bundles import delivered_months
+from tripmart.schema import (
+    FACT_SCHEMA,
+    PICKUP,
+    PICKUP_DATE,
+    PICKUP_MONTH,
+    SOURCE_FILE,
+    SOURCE_MONTH,
+)
 from tripmart.storage import join
 from tripmart.streaming.feed import Feed
 from tripmart.streaming.stores import BATCH, BatchLog, add_to_totals, read_stored, totals_path
 
 OUTCOME = "outcome"
+# The hashes of a batch of at most so many rows are broadcast.
+SMALL_BATCH_ROWS = 1_000_000
 
 
 def ingest_new_months(feed: Feed, output: str) -> StreamingQuery:
@@ -40,23 +49,31 @@ def ingest_without_repeats(feed: Feed, output: str) -> StreamingQuery:
 
     Rows are compared as delivered, except that NaN equals null. What was seen before is looked up
     in the output itself: a state store would have to hold every trip for ever, whereas equal rows
-    share a pickup month, so a batch needs to read only the stored months that it touches.
+    share a pickup date, so a batch needs to read only the stored days that it touches. A small
+    batch also cuts those down to the rows with one of its hashes before anything is shuffled.
     """
-    log = BatchLog(feed.spark, _rows_path(output), _distinct_schema(feed), PICKUP_MONTH)
+    log = BatchLog(feed.spark, _rows_path(output), _distinct_schema(feed), PICKUP_DATE)
 
     def store(raw: DataFrame, batch: int) -> None:
         arrived = (
             nans_to_null(conform(raw).where(rules.is_clean()))
             .drop(SOURCE_FILE)
             .withColumnRenamed(SOURCE_MONTH, PICKUP_MONTH)
+            .withColumn(PICKUP_DATE, calendar_date(PICKUP))
         )
+        columns = list(map(as_column, arrived.columns))
+        per_day = dict(arrived.groupBy(F.col(PICKUP_DATE).cast("string")).count().collect())
+        earlier = log.read(per_day).where(F.col(BATCH) < batch)
+        if sum(per_day.values()) <= SMALL_BATCH_ROWS:
+            hashes = F.broadcast(arrived.select(F.xxhash64(*columns).alias("_hash")))
+            earlier = earlier.join(hashes, F.xxhash64(*columns) == F.col("_hash"), "left_semi")
         first_seen = (
             arrived.withColumn(BATCH, F.lit(batch))
-            .unionByName(log.read(delivered_months(raw)).where(F.col(BATCH) < batch))
-            .groupBy(*map(as_column, arrived.columns))
+            .unionByName(earlier)
+            .groupBy(*columns)
             .agg(F.min(BATCH).alias(BATCH))
         )
-        log.write(first_seen.where(F.col(BATCH) == batch), batch)
+        log.write(first_seen.where(F.col(BATCH) == batch).hint("rebalance", PICKUP_DATE), batch)
 
     return feed.start(feed.rows().writeStream.foreachBatch(store), output)
 
@@ -112,7 +129,7 @@ def _rows_path(output: str) -> str:
 
 def _distinct_schema(feed: Feed) -> StructType:
     lower_case = StructType([StructField(f.name.lower(), f.dataType) for f in feed.schema])
-    return _with_texts(lower_case, PICKUP_MONTH)
+    return _with_texts(lower_case, PICKUP_MONTH).add(PICKUP_DATE, "date")
 
 
 def _judged_schema(feed: Feed) -> StructType:

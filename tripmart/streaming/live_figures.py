@@ -12,7 +12,14 @@ from tripmart.operators.cleaning import clean_trips
 from tripmart.operators.facts import project_fact
 from tripmart.schema import PICKUP, PICKUP_MONTH, PICKUP_ZONE
 from tripmart.streaming.feed import Feed
-from tripmart.streaming.stores import add_to_totals, overwrite_partitions, read_stored, totals_path
+from tripmart.streaming.stores import (
+    BATCH,
+    add_to_totals,
+    overwrite_partitions,
+    read_latest,
+    read_stored,
+    totals_path,
+)
 
 
 def track_monthly_kpis(feed: Feed, output: str) -> StreamingQuery:
@@ -24,9 +31,10 @@ def track_monthly_kpis(feed: Feed, output: str) -> StreamingQuery:
     def store(changed: DataFrame, _batch: int) -> None:
         overwrite_partitions(monthly_kpis(changed), totals_path(output), "month")
 
+    feed = feed.for_small_state()
     tallies = roll_up(_facts(feed), [PICKUP_MONTH], HEADLINE_MEASURES)
     writer = tallies.writeStream.outputMode("update").foreachBatch(store)
-    return feed.start_with_small_state(writer, output)
+    return feed.start(writer, output)
 
 
 def read_monthly_kpis(feed: Feed, output: str) -> DataFrame:
@@ -40,24 +48,27 @@ def track_top_zones(
 ) -> StreamingQuery:
     """Store the ranking of the ``k`` best pickup zones after every batch.
 
-    The state holds the revenue of every zone, since any of them may yet enter the ranking.
+    The state holds the revenue of every zone, since any of them may yet enter the ranking. Each
+    batch's ranking appears beside the earlier ones when it is complete, so readers always find one.
     """
 
-    def store(revenue: DataFrame, _batch: int) -> None:
-        top_zones(revenue, zones, k=k).write.mode("overwrite").parquet(totals_path(output))
+    def store(revenue: DataFrame, batch: int) -> None:
+        ranking = top_zones(revenue, zones, k=k).withColumn(BATCH, F.lit(batch))
+        overwrite_partitions(ranking, totals_path(output), BATCH)
 
+    feed = feed.for_small_state()
     tallies = roll_up(_facts(feed), [PICKUP_ZONE], ["cents"])
     writer = tallies.writeStream.outputMode("complete").foreachBatch(store)
-    return feed.start_with_small_state(writer, output)
+    return feed.start(writer, output)
 
 
 def read_top_zones(feed: Feed, output: str) -> DataFrame:
-    """The ranking that ``track_top_zones`` has stored, best zone first."""
+    """The latest ranking that ``track_top_zones`` has stored, best zone first."""
     schema = (
         "location_id bigint, zone_name string, borough string, total_revenue double, "
         "zone_label string"
     )
-    ranking = read_stored(feed.spark, totals_path(output), schema)
+    ranking = read_latest(feed.spark, totals_path(output), schema)
     return ranking.orderBy(F.desc_nulls_last("total_revenue"), F.asc_nulls_last("location_id"))
 
 

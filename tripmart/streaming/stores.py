@@ -33,9 +33,17 @@ def read_stored(spark: SparkSession, path: str, schema: StructType | str) -> Dat
     return stored.select(*map(as_column, nothing.columns))
 
 
+def read_latest(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """Read the newest batch of an output that is filed by batch number alone."""
+    storage = Storage(spark)
+    names = storage.names_in(path) if storage.exists(path) else []
+    newest = max((int(name.removeprefix(f"{BATCH}=")) for name in names), default=0)
+    return read_stored(spark, join(path, f"{BATCH}={newest}"), schema)
+
+
 @dataclass(frozen=True)
 class BatchLog:
-    """The rows of all batches, filed by a text column and below that by batch number."""
+    """The rows of all batches, filed by a text or date column and below that by batch number."""
 
     spark: SparkSession
     path: str
