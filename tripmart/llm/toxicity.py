@@ -19,13 +19,24 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripmart.llm.batches import Words, find, hash_strings, lists, sorted_set, text_slices
+from tripmart.llm.batches import (
+    Words,
+    find,
+    hash_strings,
+    lists,
+    places_in_runs,
+    run_starts,
+    scramble,
+    sorted_set,
+    text_slices,
+)
 from tripmart.llm.frames import attach, one_row_per_id, stored
 from tripmart.llm.logistic import Design, fit_logistic
 
-# A word also counts by its first letters, so that unseen inflections are recognised.
-_STEM_LETTERS = 4
-_FEATURE_BITS = 31
+# A longer word also counts by its beginnings, so that unseen inflections are recognised.
+_STEM_LETTERS = range(4, 9)
+# A feature is a hash of this many bits, followed by a bit that says "twice or more".
+_HASH_BITS = 39
 
 
 @dataclass(frozen=True)
@@ -97,11 +108,7 @@ def train_chain(
         own = (selected["category"] == category) & (selected["left_out"] == left_out)
         return find(vocabulary, selected["feature"][own])
 
-    table = (
-        sample.mapInArrow(partial(_restrict, vocabulary=vocabulary), sample.schema)
-        .toArrow()
-        .sort_by("doc_id")
-    )
+    table = _with_features(sample, vocabulary).toArrow().sort_by("doc_id")
     design = _design(table["features"].combine_chunks(), len(vocabulary))
     folds = table["fold"].to_numpy()
     truths = pc.list_flatten(table["labels"]).to_numpy().reshape(-1, len(categories)).T
@@ -133,11 +140,7 @@ def _training_sample(
         .limit(settings.max_training_rows)
         .withColumn("fold", F.pmod(F.hash("doc_id"), F.lit(settings.folds)))
     )
-    return stored(
-        attach(docs, chosen, "inner").mapInArrow(
-            _with_features, "doc_id long, labels array<double>, fold int, features array<int>"
-        )
-    )
+    return stored(attach(docs, chosen, "inner"))
 
 
 def _select_features(
@@ -166,7 +169,8 @@ def _select_features(
     )
     strongest = Window.partitionBy("category", "left_out").orderBy(F.desc("evidence"), "feature")
     selected = (
-        sample.select("labels", "fold", F.explode("features").alias("feature"))
+        _with_features(sample)
+        .select("labels", "fold", F.explode("features").alias("feature"))
         .groupBy("feature")
         .agg(F.array(*tests).alias("tests"))
         .select("feature", F.inline("tests"))
@@ -194,36 +198,47 @@ def _evidence() -> Column:
     return F.when(hits * negatives > false_hits * positives, 2 * (apart - together)).otherwise(0)
 
 
-def _features(texts: pa.Array, vocabulary: np.ndarray | None = None) -> pa.ListArray:
-    """Each text's distinct words and stems as hashes or, given a vocabulary, as places in it."""
+def _features(texts: pa.Array, vocabulary: np.ndarray | None) -> pa.ListArray:
+    """The words and stems that each text has once, and those that it has twice or more.
+
+    They are given as hashes or, with a vocabulary, as places in it.
+    """
     words = Words.of(texts)
     bare = pc.replace_substring_regex(pc.utf8_lower(words.vocabulary), r"[^\pL\pN]+", "")
-    stems = pc.utf8_slice_codeunits(bare, 0, _STEM_LETTERS)
-    hashes = np.stack([hash_strings(bare), hash_strings(stems)]) >> np.uint64(64 - _FEATURE_BITS)
-    hashes = hashes.astype(np.int64)
-    features = (hashes if vocabulary is None else find(vocabulary, hashes))[:, words.codes]
-    owners = np.repeat(np.arange(len(texts)), words.counts)
-    owners, features = np.divmod(
-        sorted_set((owners << _FEATURE_BITS | features)[features >= 0]), 2**_FEATURE_BITS
-    )
-    return lists(features.astype(np.int32), np.bincount(owners, minlength=len(texts)))
-
-
-def _with_features(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in text_slices(batches):
-        yield batch.drop_columns("text").append_column("features", _features(batch["text"]))
-
+    owners = np.repeat(np.arange(len(texts)), words.counts) << _HASH_BITS
+    found = []
+    for hashes in _word_and_stem_hashes(bare):
+        if vocabulary is not None:
+            hashes[find(vocabulary >> 1, hashes) < 0] = -1
+        hashes = hashes[words.codes]
+        found.append((owners | hashes)[hashes >= 0])
+    found = np.sort(np.concatenate(found))
+    repeats = places_in_runs(run_starts(found))
+    owners, features = np.divmod((2 * found + repeats)[repeats < 2], 2 << _HASH_BITS)
+    if vocabulary is not None:
+        features = find(vocabulary, features)
+    return lists(features[features >= 0], np.bincount(owners[features >= 0], minlength=len(texts)))
+
+
+def _word_and_stem_hashes(words: pa.Array) -> Iterator[np.ndarray]:
+    """Hash the words, and then their stems of each length; -1 where a word is not longer."""
+    surplus, lengths = np.uint64(64 - _HASH_BITS), pc.utf8_length(words).to_numpy()
+    yield (hash_strings(words) >> surplus).view(np.int64)
+    for n_letters in _STEM_LETTERS:
+        longer, hashes = lengths > n_letters, np.full(len(words), -1)
+        stems = pc.utf8_slice_codeunits(words.filter(longer), 0, n_letters).dictionary_encode()
+        hashes[longer] = (scramble(hash_strings(stems.dictionary)) >> surplus)[stems.indices]
+        yield hashes
+
+
+def _with_features(sample: DataFrame, vocabulary: np.ndarray | None = None) -> DataFrame:
+    def extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            features = _features(batch["text"], vocabulary)
+            yield batch.drop_columns("text").append_column("features", features)
 
-def _restrict(
-    batches: Iterable[pa.RecordBatch], vocabulary: np.ndarray
-) -> Iterator[pa.RecordBatch]:
-    """Replace hashed features by their places in the vocabulary, and drop the others."""
-    for batch in batches:
-        places = find(vocabulary, batch["features"].flatten().to_numpy())
-        owners = batch["features"].value_parent_indices().to_numpy()[places >= 0]
-        counts = np.bincount(owners, minlength=len(batch))
-        kept = lists(places[places >= 0].astype(np.int32), counts)
-        yield batch.drop_columns("features").append_column("features", kept)
+    schema = "doc_id long, labels array<double>, fold int, features array<long>"
+    return sample.mapInArrow(extract, schema)
 
 
 def _design(features: pa.ListArray, n_sparse: int) -> Design:
