@@ -16,6 +16,10 @@ NAMES = {
     "yellow_tripdata_2025-00.parquet": None,
     "yellow_tripdata_2025-01.PARQUET": None,
     "yellow_tripdata_2025-01xparquet": None,
+    "25-01.parquet": None,
+    "é025-01.parquet": None,
+    "é2025-01.parquet": "2025-01",
+    "v1.2_2025-01.parquet": "2025-01",
     "": None,
 }
 

@@ -72,9 +72,21 @@ def months_apart(later: ColumnOrName, earlier: ColumnOrName) -> Column:
 def month_from_path(path: ColumnOrName, strict: bool = False) -> Column:
     """The month directly before ``.parquet`` in a file name.
 
-    A name without one gives null, or fails the query if ``strict``.
+    A name without one gives null, or fails the query if ``strict``. The usual name, which ends in
+    its month and has no other dot, is read by position; only other names are searched.
     """
-    month = F.get(F.regexp_extract_all(path, F.lit(FILE_MONTH_PATTERN)), 0)
+
+    def from_end(distance: int, length: int) -> Column:
+        return F.substring(as_column(path).cast("binary"), -distance, length).cast("string")
+
+    stem_bytes = F.octet_length(path) - len(".parquet")
+    is_usual = (
+        from_end(11, 11).isin([f"-{number:02d}.parquet" for number in range(1, 13)])
+        & (F.btrim(from_end(15, 4), F.lit("0123456789")) == "")
+        & (F.octet_length(F.substring_index(path, ".", 1)) == F.greatest(stem_bytes, F.lit(7)))
+    )
+    searched = F.get(F.regexp_extract_all(path, F.lit(FILE_MONTH_PATTERN)), 0)
+    month = F.when(is_usual, from_end(15, 7)).otherwise(searched)
     if not strict:
         return month
     return F.coalesce(month, F.raise_error(F.concat(F.lit("No month in file name: "), path)))

@@ -4,17 +4,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.functions import rules
-from tripmart.functions.clock import month_key, months_apart
-from tripmart.operators.cleaning import conform
+from tripmart.functions.clock import calendar_date, month_key, months_apart
+from tripmart.operators.cleaning import conform, standard_names, with_source_month
 from tripmart.schema import PICKUP, PICKUP_MONTH, SOURCE_FILE, SOURCE_MONTH
 
 
 def row_count_audit(raw: DataFrame) -> DataFrame:
-    """Rows before and after cleaning per delivered month; files that name none share a null."""
+    """Rows before and after cleaning per delivered month; files that name none share a null.
+
+    Rows are counted per file and pickup month first, so a file's month is worked out per count.
+    """
+    origin = SOURCE_MONTH if SOURCE_MONTH in raw.columns else SOURCE_FILE
+    counts = (
+        standard_names(raw)
+        .groupBy(origin, F.trunc(calendar_date(PICKUP), "month").alias(PICKUP))
+        .agg(F.count("*").alias("rows"), F.count_if(rules.is_clean("month")).alias("sound"))
+    )
+    kept = F.when(rules.is_in_source_month(), F.col("sound")).otherwise(0)
     return (
-        conform(raw)
+        with_source_month(counts)
         .groupBy(SOURCE_MONTH)
-        .agg(F.count("*").alias("rows_in"), F.count_if(rules.is_clean()).alias("rows_kept"))
+        .agg(F.sum("rows").alias("rows_in"), F.sum(kept).alias("rows_kept"))
         .withColumn("kept_share", F.col("rows_kept") / F.col("rows_in"))
     )
 
