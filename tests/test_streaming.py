@@ -193,3 +193,12 @@ def test_a_stream_has_its_own_session_with_the_settings_of_the_shared_one(feed,
     session_setting("spark.sql.parquet.compression.codec", "zstd")
     own = feed.for_small_state().spark
     assert own is not feed.spark and own.conf.get("spark.sql.parquet.compression.codec") == "zstd"
+
+
+def test_running_totals_do_not_reread_earlier_batches(feed, landing, output):
+    write_file(landing / "a_2025-01.parquet", [trip()])
+    run("hourly", feed, output)
+    (logged,) = Path(output, "partials").rglob("*.parquet")
+    damage(str(logged))
+    write_file(landing / "b_2025-01.parquet", [trip()])
+    assert_rows(run("hourly", feed, output), [(1, at("2025-01-15 08:00"), 2, 20.0)])

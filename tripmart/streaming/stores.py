@@ -80,16 +80,29 @@ def add_to_totals(
 ) -> None:
     """Add one batch's partial sums to the running totals in ``output``.
 
-    The partial sums are logged, and the partitions they touch are then summed afresh from the log.
+    The partial sums are logged. Each partition's totals say up to which batch they reach, and get
+    the logged sums after it added: none for a repeated batch, and all if the totals were lost.
     Nothing is held in memory between batches, so there is no state to outgrow the executors and no
     point after which a row is too late to count.
     """
-    log = BatchLog(partial.sparkSession, join(output, "partials"), partial.schema, partition)
+    spark, path = partial.sparkSession, totals_path(output)
+    log = BatchLog(spark, join(output, "partials"), partial.schema, partition)
     log.write(partial, batch)
+    touched = log.partitions_of(batch)
+    logged = log.read(touched)
+    earlier = read_stored(spark, path, logged.schema).where(
+        F.col(partition).isin(touched) & F.isnotnull(BATCH)
+    )
+    is_counted = F.lit(False)
+    for value, reached in earlier.groupBy(partition).max(BATCH).collect():
+        is_counted |= (F.col(partition) == value) & (F.col(BATCH) <= reached)
     keys = [name for name in partial.columns if name not in measures]
-    touched = log.read(log.partitions_of(batch))
-    totals = touched.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in measures))
-    overwrite_partitions(totals, totals_path(output), partition)
+    totals = (
+        earlier.unionByName(logged.where(~is_counted))
+        .groupBy(*keys)
+        .agg(*(F.sum(name).alias(name) for name in measures))
+    )
+    overwrite_partitions(totals.withColumn(BATCH, F.lit(batch).cast("long")), path, partition)
 
 
 def totals_path(output: str) -> str:
