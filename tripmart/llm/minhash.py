@@ -23,6 +23,7 @@ from tripmart.llm.batches import (
 )
 
 Tile = dict[str, np.ndarray]
+SHORTLIST_COLUMNS = ["largest", "doc_id", "weight", "component_id"]
 _OUTPUT_ROWS = 50_000
 
 
@@ -87,15 +88,15 @@ class TensoredMinHash:
         A pair that meets in several tables counts only in the first of them.
         """
         members = (member for tile in _tiles(batches) for member in self._involved(tile))
-        return _in_batches(members, ["tile", "doc_id", "component_id"])
+        return _in_batches(members, SHORTLIST_COLUMNS)
 
     def _candidates(self, tile: Tile, labels: np.ndarray, at: int) -> tuple[np.ndarray, np.ndarray]:
         """One member's later candidates under other labels, and the first table each is met in."""
         sizes, halves = tile["n_shingles"], tile["halves"]
         later = slice(at + 1, None)
         smaller, larger = np.minimum(sizes[later], sizes[at]), np.maximum(sizes[later], sizes[at])
-        possible = (labels[later] != labels[at]) & (100 * smaller >= self.threshold_percent * larger)
-        others = np.flatnonzero(possible) + at + 1
+        alike_in_size = 100 * smaller >= self.threshold_percent * larger
+        others = np.flatnonzero(alike_in_size & (labels[later] != labels[at])) + at + 1
         if not len(others):
             return others, others
         equal = halves[others] == halves[at]
@@ -118,7 +119,7 @@ class TensoredMinHash:
         changed = labels != tile["component_id"]
         yield from set(zip(tile["component_id"][changed].tolist(), labels[changed].tolist()))
 
-    def _involved(self, tile: Tile) -> Iterator[tuple[int, int, int]]:
+    def _involved(self, tile: Tile) -> Iterator[tuple]:
         # With the largest component last, none of its members has a later one to look at.
         _, groups, sizes = np.unique(tile["component_id"], return_inverse=True, return_counts=True)
         order = np.argsort(groups == sizes.argmax(), kind="stable")
@@ -129,7 +130,7 @@ class TensoredMinHash:
             others = others[tables == tile["table"][at]]
             involved[others] = True
             involved[at] |= len(others) > 0
-        return zip(*(tile[name][involved].tolist() for name in ("tile", "doc_id", "component_id")))
+        return zip(*(tile[name][involved].tolist() for name in SHORTLIST_COLUMNS))
 
 
 def _tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[Tile]:

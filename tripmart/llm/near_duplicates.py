@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tripmart.llm.components import connected_components
 from tripmart.llm.frames import attach, indexes, one_row_per_id, stored
-from tripmart.llm.minhash import TensoredMinHash
+from tripmart.llm.minhash import SHORTLIST_COLUMNS, TensoredMinHash
 
 BLOCK_DOCUMENTS = 1000
 # When blocks are sized, a document counts once more for each so many shingles.
@@ -71,14 +71,10 @@ def _components(docs: DataFrame, scheme: TensoredMinHash, block_documents: int)
         return _by_tile(tiles.join(sets, "doc_id"), scheme.link, _LINK)
 
     labels = connected_components(verified(_leader_tiles(members, block_documents)))
-    unsettled = _unsettled_tiles(_labelled(members, labels), block_documents)
-    shortlist = stored(
-        _by_tile(
-            unsettled.join(sets.drop("content"), "doc_id"), scheme.shortlist, f"tile long, {_LINK}"
-        )
-    )
+    shortlist = _shortlist(_labelled(members, labels), sets, scheme, block_documents)
     if not shortlist.isEmpty():
-        labels = connected_components(labels.union(verified(shortlist)))
+        tiles = _unsettled_tiles(shortlist, block_documents)
+        labels = connected_components(labels.union(verified(tiles)))
 
     return (
         signed.join(firsts, "content", "left")
@@ -147,6 +143,22 @@ def _leader_tiles(members: DataFrame, block_documents: int) -> DataFrame:
     )
 
 
+def _shortlist(
+    members: DataFrame, sets: DataFrame, scheme: TensoredMinHash, block_documents: int
+) -> DataFrame:
+    """The documents whose signatures show a candidate in another component, in merged buckets.
+
+    A large group of near copies and those just outside it meet in hundreds of tables. Buckets with
+    the same largest component are therefore merged, so that each full set travels to them once.
+    """
+    shortened = F.transform("halves", lambda half: F.shiftright(half, 32).cast("int"))
+    signatures = sets.select("doc_id", "n_shingles", shortened.alias("halves"))
+    tiles = _unsettled_tiles(members.drop("leader"), block_documents).join(signatures, "doc_id")
+    schema = ", ".join(f"{name} long" for name in SHORTLIST_COLUMNS)
+    involved = _by_tile(tiles, scheme.shortlist, schema)
+    return stored(involved.withColumnRenamed("largest", "bucket").distinct())
+
+
 def _unsettled_tiles(members: DataFrame, block_documents: int) -> DataFrame:
     """Tile the buckets so that any two members of different components share a tile.
 
@@ -173,9 +185,8 @@ def _unsettled_tiles(members: DataFrame, block_documents: int) -> DataFrame:
     )
     is_stray = F.col("component_id") != F.col("largest")
     tiles = F.when(is_stray, F.array_union(as_member, as_stray)).otherwise(as_member)
-    return members.join(buckets, "bucket").select(
-        F.explode(tiles).alias("tile"), "table", "doc_id", "component_id"
-    )
+    tiled = members.join(buckets, "bucket").withColumn("tile", F.explode(tiles))
+    return tiled.drop("bucket", "blocks", "stray_blocks")
 
 
 def _block_of(blocks: str) -> Column:
