@@ -29,11 +29,11 @@ _STEPS = 600
 def plan_packing(histogram: np.ndarray) -> Plan:
     """Choose patterns that hold exactly ``histogram[length]`` pieces of each length.
 
-    The histogram's last index is the capacity. The program is solved only approximately, so where
-    plain best-fit decreasing needs fewer sequences, its plan is returned instead.
+    The histogram's last index is the capacity. Of two roundings, the one with fewer sequences wins.
     """
-    rounded = round_solution(histogram, solve_configuration_lp(histogram))
-    return min(rounded, best_fit_decreasing(histogram, Counter()), key=Counter.total)
+    solution = solve_configuration_lp(histogram)
+    roundings = (round_solution(histogram, solution, carry) for carry in (True, False))
+    return min(roundings, key=Counter.total)
 
 
 def solve_configuration_lp(histogram: np.ndarray) -> dict[Pattern, float]:
@@ -63,18 +63,18 @@ def solve_configuration_lp(histogram: np.ndarray) -> dict[Pattern, float]:
     return solution
 
 
-def round_solution(histogram: np.ndarray, solution: dict[Pattern, float]) -> Plan:
+def round_solution(histogram: np.ndarray, solution: dict[Pattern, float], carry: bool) -> Plan:
     """Use patterns a whole number of times, while pieces last; best fit places the rest.
 
-    The solution is scaled to hold all tokens. What is rounded off one pattern is owed to the next,
-    which in sorted order is the most similar one.
+    The solution is scaled to hold all tokens and rounded down. With ``carry``, what is rounded off
+    one pattern is owed to the next, which in sorted order is the most similar one.
     """
     left, plan = histogram.tolist(), Counter()
     tokens = int(histogram[:-1] @ np.arange(len(histogram) - 1))
     held = sum(sum(pattern) * amount for pattern, amount in solution.items())
     owed = 0.0
     for pattern, amount in sorted(solution.items(), reverse=True):
-        owed += amount * tokens / held
+        owed = owed * carry + amount * tokens / held
         if owed >= 1:
             needs = Counter(pattern)
             times = min(int(owed), *(left[length] // n for length, n in needs.items()))
