@@ -13,7 +13,7 @@ from tripmart.operators.dimensions import dim_payment_type, dim_ratecode, dim_ta
 from tripmart.operators.facts import cluster_fact, project_fact, select_months, with_time_keys
 from tripmart.operators.literals import literal_table
 from tripmart.plans.clean import CleaningReport, CleanMonth, clean_files
-from tripmart.plans.receipts import LOADED, MonthResult, new_run_id, write_receipt
+from tripmart.plans.receipts import LOADED, MonthResult, new_run_id, write_receipt, write_receipts
 from tripmart.runtime import in_parallel
 from tripmart.schema import (
     FACT_COLUMNS,
@@ -104,9 +104,12 @@ def load_star(
     """
     write = {"replace": replace_fact, "append": append_fact}[check_mode(mode)]
     facts = read_as_facts(warehouse.spark, cleaned_paths)
-    row_count = facts.count()
+    trips = dict(facts.groupBy(PICKUP_MONTH).count().collect())
+    row_count = sum(trips.values())
     check_all_rows_read(warehouse.spark, cleaned_paths, row_count)
     write(warehouse, cluster_fact(facts, row_count=row_count) if cluster else facts)
+    if mode == "replace":
+        write_receipts(warehouse, trips)
     if dimensions:
         load_code_dimensions(warehouse)
 

@@ -26,18 +26,22 @@ def shared_folder(spark: SparkSession) -> str:
     if context.getCheckpointDir() is None:
         if named is None and not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(named or tempfile.mkdtemp(prefix="tripmart-"))
+        context.setCheckpointDir(named or _until_exit(spark, tempfile.mkdtemp(prefix="tripmart-")))
     return named or context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Create a new, empty folder in the shared folder that lives until the application ends."""
     path = join(shared_folder(spark), f"tripmart-{purpose}-{uuid.uuid4().hex}")
-    storage = Storage(spark)
-    storage.make_folder(path)
-    file_system, location = storage.resolve(path)
+    Storage(spark).make_folder(path)
+    return _until_exit(spark, path)
+
+
+def _until_exit(spark: SparkSession, new_folder: str) -> str:
+    """Have a folder that was just made removed when the application ends."""
+    file_system, location = Storage(spark).resolve(new_folder)
     file_system.deleteOnExit(location)
-    return path
+    return new_folder
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
