@@ -23,7 +23,7 @@ def stored(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(escape_glob(folder))
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
+def let(value: Column | str, body: Callable[[Column], Column]) -> Column:
     """Compute ``value`` once per row, however often ``body`` uses it inside array functions."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
@@ -36,6 +36,12 @@ def unused_name(rows: DataFrame, name: str) -> str:
     return name
 
 
+def texts_of(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text`` as Arrow tasks expect them; bytes that are no UTF-8 become U+FFFD."""
+    text = F.make_valid_utf8(F.col("text").cast("string"))
+    return docs.select(F.col("doc_id").cast("long"), text.alias("text"))
+
+
 def one_row_per_id(docs: DataFrame) -> DataFrame:
     """Make ``doc_id`` a key, for operators that relate documents to one another.
 

@@ -30,6 +30,7 @@ from tripmart.llm.batches import (
     sorted_set,
     text_slices,
 )
+from tripmart.llm.frames import texts_of
 from tripmart.llm.license_templates import STANDARD_TEMPLATES, TERMS, Template
 
 # Every task holds the index of all templates, so their size is limited.
@@ -94,7 +95,7 @@ def scan_licenses(
         *(F.when(F.array_contains("matches.terms", terms), terms) for terms in reversed(TERMS))
     )
     return (
-        docs.select(F.col("doc_id").cast("long"), "text")
+        texts_of(docs)
         .mapInArrow(scan, _MATCHES)
         .select(
             "doc_id",

@@ -11,7 +11,8 @@
 4. Each shard shuffles its own documents.
 
 Everything is a built-in DataFrame function, and all randomness is a hash of the seed. So reruns
-and retried tasks agree, however the input is partitioned.
+and retried tasks agree, however the input is partitioned. Only the table of sources, with a row
+for each, is ever ordered in one task.
 """
 
 from dataclasses import dataclass

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.llm.components import connected_components
-from tripmart.llm.frames import attach, indexes, one_row_per_id, stored
+from tripmart.llm.frames import attach, indexes, one_row_per_id, stored, texts_of
 from tripmart.llm.minhash import SHORTLIST_COLUMNS, TensoredMinHash
 
 BLOCK_DOCUMENTS = 1000
@@ -56,7 +56,7 @@ def drop_near_duplicates(docs: DataFrame, scheme: TensoredMinHash = TensoredMinH
 
 
 def _components(docs: DataFrame, scheme: TensoredMinHash, block_documents: int) -> DataFrame:
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    texts = texts_of(docs)
     signed = stored(texts.mapInArrow(partial(scheme.sign, with_sets=False), _SIGNATURE))
     firsts = stored(
         signed.where(F.col("n_shingles") > 0).groupBy("content").agg(F.min("doc_id").alias("first"))

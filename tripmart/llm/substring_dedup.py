@@ -30,7 +30,7 @@ from tripmart.llm.batches import (
     scramble,
     text_slices,
 )
-from tripmart.llm.frames import attach, let, one_row_per_id, stored
+from tripmart.llm.frames import attach, let, one_row_per_id, stored, texts_of
 from tripmart.llm.spans import merge_spans, no_spans, span_total, without_spans
 from tripmart.llm.words import SPACE, WORD, or_empty
 
@@ -91,7 +91,7 @@ def factorize(
     if min_words < 1:
         raise ValueError(f"A factor has at least one word, not {min_words}")
     parser = _Parser(min_words)
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    texts = texts_of(docs)
     outlines = stored(
         texts.withColumn("digest", F.unhex(F.sha2("text", 256)))
         .mapInArrow(parser.outline, "doc_id long, digest binary, n_words long, anchors array<long>")

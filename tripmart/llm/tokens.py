@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tripmart.llm.batches import offsets, ranges, text_slices
+from tripmart.llm.frames import let, texts_of
 
 MAX_TOKENIZER_BYTES = 64 * 2**20
 # A worker forgets the rarest words that it has encoded when all of them take more than this.
@@ -54,17 +55,18 @@ def tokenize_into_pieces(
             ended = np.insert(ids, offsets(counts)[1:], end_id)
             yield _pieces(batch["doc_id"], ended, counts + 1, max_length)
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, _PIECE)
+    return texts_of(docs).mapInArrow(cut, _PIECE)
 
 
 def ids_as_array(ids: Column | str) -> Column:
     """Unpack binary token ids into an array of numbers."""
 
-    def number(at: Column) -> Column:
-        digits = (F.substr(ids, at + byte, F.lit(1)) for byte in reversed(range(_ID.itemsize)))
+    def number(raw: Column, at: Column) -> Column:
+        digits = (F.substr(raw, at + byte, F.lit(1)) for byte in reversed(range(_ID.itemsize)))
         return F.conv(F.hex(F.concat(*digits)), 16, 10).cast("long")
 
-    return F.transform(F.sequence(F.lit(1), F.length(ids), F.lit(_ID.itemsize)), number)
+    starts = F.sequence(F.lit(1), F.length(ids), F.lit(_ID.itemsize))
+    return let(ids, lambda raw: F.transform(starts, lambda at: number(raw, at)))
 
 
 class Encoder:

@@ -30,7 +30,7 @@ from tripmart.llm.batches import (
     sorted_set,
     text_slices,
 )
-from tripmart.llm.frames import attach, one_row_per_id, stored
+from tripmart.llm.frames import attach, one_row_per_id, stored, texts_of
 from tripmart.llm.logistic import Design, fit_logistic
 
 # A longer word also counts by its beginnings, so that unseen inflections are recognised.
@@ -69,9 +69,7 @@ class ClassifierChain:
         Every row is scored, also repeated rows and those without an id, from its whole text. Null
         and empty texts have no features, so they get the score of a text without any evidence.
         """
-        scores = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-            self._score, "doc_id long, scores array<double>"
-        )
+        scores = texts_of(docs).mapInArrow(self._score, "doc_id long, scores array<double>")
         named = (F.col("scores")[at].alias(name) for at, name in enumerate(self.categories))
         return scores.withColumn("scores", F.struct(*named))
 
@@ -130,7 +128,7 @@ def train_chain(
 def _training_sample(
     docs: DataFrame, labels: DataFrame, categories: Sequence[str], settings: ChainSettings
 ) -> DataFrame:
-    docs = one_row_per_id(docs.select(F.col("doc_id").cast("long"), "text"))
+    docs = one_row_per_id(texts_of(docs))
     truths = F.array(*(F.max(labels[name].cast("boolean")).cast("double") for name in categories))
     chosen = stored(
         labels.groupBy("doc_id")
