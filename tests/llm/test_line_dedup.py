@@ -27,7 +27,8 @@ def brute_force(rows, min_lines):
                 shared = [len(commonprefix([own, other])) for *_, other in places]
                 longest = max(longest, *shared[:at], *shared[at + 1 :], 0)
                 if (earlier := max(shared[:at], default=0)) >= min_lines:
-                    removed.update(range(numbers[0], numbers[earlier - 1] + 1))
+                    run = numbers[:earlier]
+                    removed.update(run if min_lines == 1 else range(run[0], run[-1] + 1))
         kept = [line for n, line in enumerate((text or "").split("\n")) if n not in removed]
         yield doc_id, text and "\n".join(kept), len(removed), longest * (longest >= min_lines)
 

@@ -22,8 +22,9 @@ def dedup_lines(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
     """Delete every run of at least ``min_lines`` lines that also begins at an earlier place.
 
     Earlier means in a document with a smaller id, or further up in the same one. Lines must be
-    equal exactly. Lines without a word neither count for a run nor break it; they go only from
-    the inside of a deleted run. Returns, for every document,
+    equal exactly. Lines without a word neither count for a run nor break it. They go from the
+    inside of a deleted run, except that with a ``min_lines`` of 1 each line is judged alone and
+    they all stay. Returns, for every document,
 
     - ``doc_id`` and the remaining ``text``;
     - ``n_lines`` before the deletion, and ``n_removed``;
