@@ -10,6 +10,7 @@ import pytest
 
 from tests.comparing import assert_rows
 from tests.llm.corpus import documents, edited, prose, words_of
+from tripmart.llm import near_duplicates
 from tripmart.llm.minhash import TensoredMinHash
 from tripmart.llm.near_duplicates import find_near_duplicates
 
@@ -44,6 +45,19 @@ def test_crowds_chains_and_shared_passages_match_brute_force(spark, block_docume
     assert_rows(found, brute_force(rows))
 
 
+def test_documents_that_only_share_a_passage_are_not_compared(spark, monkeypatch):
+    tiled, tile = [], near_duplicates._bucket_tiles
+
+    def recording(members, buckets):
+        tiled.extend(members.select("doc_id").collect())
+        return tile(members, buckets)
+
+    monkeypatch.setattr(near_duplicates, "_bucket_tiles", recording)
+    rows = [(n, f"{prose(-1, 64)} {prose(n, 30)}") for n in range(2, 202)]
+    assert find_near_duplicates(documents(spark, rows), block_documents=1).where("!kept").isEmpty()
+    assert len(tiled) < len(rows)
+
+
 def test_odd_rows_and_the_exact_threshold(spark):
     long, hundred = prose(4, 120_000), prose(5, 104).split(" ")
     other = prose(6, 104).split(" ")

@@ -19,12 +19,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.llm.components import connected_components
-from tripmart.llm.frames import attach, indexes, one_row_per_id, stored, texts_of
+from tripmart.llm.frames import attach, indexes, let, one_row_per_id, stored, texts_of
 from tripmart.llm.minhash import SHORTLIST_COLUMNS, TensoredMinHash
 
 BLOCK_DOCUMENTS = 1000
 # When blocks are sized, a document counts once more for each so many shingles.
 _SHINGLES_PER_DOCUMENT = 2000
+_SHINGLE_BYTES = 8
 _SIGNATURE = "doc_id long, n_shingles long, halves array<long>, content binary"
 _LINK = "doc_id long, component_id long"
 
@@ -73,7 +74,7 @@ def _components(docs: DataFrame, scheme: TensoredMinHash, block_documents: int)
     labels = connected_components(verified(_leader_tiles(members, block_documents)))
     shortlist = _shortlist(_labelled(members, labels), sets, scheme, block_documents)
     if not shortlist.isEmpty():
-        tiles = _unsettled_tiles(shortlist, block_documents)
+        tiles = _bucket_tiles(shortlist, _unsettled_buckets(shortlist, block_documents))
         labels = connected_components(labels.union(verified(tiles)))
 
     return (
@@ -151,21 +152,49 @@ def _shortlist(
     A large group of near copies and those just outside it meet in hundreds of tables. Buckets with
     the same largest component are therefore merged, so that each full set travels to them once.
     """
+    buckets = _unsettled_buckets(members, block_documents)
+    crowded = buckets.where(F.col("stray_blocks") > 1)
+    if not crowded.isEmpty():
+        members = _without_loners(members, crowded, sets, scheme)
+        buckets = _unsettled_buckets(members, block_documents)
     shortened = F.transform("halves", lambda half: F.shiftright(half, 32).cast("int"))
     signatures = sets.select("doc_id", "n_shingles", shortened.alias("halves"))
-    tiles = _unsettled_tiles(members.drop("leader"), block_documents).join(signatures, "doc_id")
+    tiles = _bucket_tiles(members.drop("leader"), buckets).join(signatures, "doc_id")
     schema = ", ".join(f"{name} long" for name in SHORTLIST_COLUMNS)
     involved = _by_tile(tiles, scheme.shortlist, schema)
     return stored(involved.withColumnRenamed("largest", "bucket").distinct())
 
 
-def _unsettled_tiles(members: DataFrame, block_documents: int) -> DataFrame:
-    """Tile the buckets so that any two members of different components share a tile.
+def _without_loners(
+    members: DataFrame, crowded: DataFrame, sets: DataFrame, scheme: TensoredMinHash
+) -> DataFrame:
+    """Take out of crowded buckets the documents that cannot be near any other document there.
 
-    One of the two is a stray: it lies outside the bucket's largest component. So a tile is a block
-    of strays with a block of all members, and the largest component never meets itself.
+    A common passage brings very many unlike documents together, and comparing them would take time
+    in the square of their number. But those with too many shingles of their own are near nothing.
     """
-    buckets = stored(
+    inside = stored(members.join(crowded, "bucket", "left_semi"))
+    places = F.sequence(F.lit(1), F.length("content"), F.lit(_SHINGLE_BYTES))
+    shingles = let(
+        "content", lambda raw: F.transform(places, lambda at: F.substring(raw, at, _SHINGLE_BYTES))
+    )
+    loners = (
+        sets.join(inside.select("doc_id").distinct(), "doc_id", "left_semi")
+        .select("doc_id", "n_shingles", F.explode(shingles).alias("shingle"))
+        .groupBy("shingle")
+        .agg(F.count("*").alias("holders"), *(F.min(c).alias(c) for c in ("doc_id", "n_shingles")))
+        .where(F.col("holders") == 1)
+        .groupBy("doc_id", "n_shingles")
+        .count()
+        .where(100 * F.col("count") > (100 - scheme.threshold_percent) * F.col("n_shingles"))
+    )
+    outside = members.join(crowded, "bucket", "left_anti")
+    return stored(outside.unionByName(inside.join(loners, "doc_id", "left_anti")))
+
+
+def _unsettled_buckets(members: DataFrame, block_documents: int) -> DataFrame:
+    """The buckets that have *strays*, members outside their ``largest`` component, with sizes."""
+    return stored(
         members.groupBy("bucket", "component_id")
         .agg(F.sum("weight").alias("weight"))
         .groupBy("bucket")
@@ -176,6 +205,14 @@ def _unsettled_tiles(members: DataFrame, block_documents: int) -> DataFrame:
         )
         .where(F.col("stray_blocks") > 0)
     )
+
+
+def _bucket_tiles(members: DataFrame, buckets: DataFrame) -> DataFrame:
+    """Tile the buckets so that any two members of different components share a tile.
+
+    One of the two is a stray. So a tile is a block of strays with a block of all members, and the
+    blocks of the largest component never meet each other.
+    """
     as_member = F.transform(
         indexes(F.col("stray_blocks")), lambda row: F.xxhash64("bucket", row, _block_of("blocks"))
     )
