@@ -118,7 +118,7 @@ def _repeated_stretches(docs: DataFrame, min_lines: int) -> DataFrame:
     )
     placed = docs.select("doc_id", F.posexplode(F.array_compact(identified)).alias("place", "line"))
     all_lines = stored(placed.select("doc_id", "place", "line.*"))
-    repeated = all_lines.groupBy("symbol").count().where(F.col("count") > 1)
+    repeated = stored(all_lines.groupBy("symbol").count().where(F.col("count") > 1))
     in_order = Window.partitionBy("doc_id").orderBy("place")
     gaps_before = F.col("place") - F.row_number().over(in_order)
     return stored(
