@@ -7,6 +7,8 @@ In the first four stages, rows without a ``doc_id`` go and rows that share one c
 in other columns pass through, texts of any length are used whole, and no documents give no rows.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from tripmart.llm.frames import stored
 from tripmart.llm.line_dedup import drop_repeated_lines
 from tripmart.llm.mixing import cyclic_weights, mix_documents
 from tripmart.llm.near_duplicates import drop_near_duplicates
-from tripmart.llm.packing import pack_pieces
+from tripmart.llm.packing import assemble_sequences, pack_pieces
 from tripmart.llm.quality import keep_good_documents
 from tripmart.llm.queries import SEQUENCE_TOKENS, SOURCE_WEIGHTS, read_table, training_pieces
 
@@ -65,3 +67,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("folder", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a new folder for the sequences")
+    args = parser.parse_args()
+    spark = SparkSession.builder.appName("corpus-pipeline").getOrCreate()
+    assemble_sequences(run(spark, args.folder)).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
