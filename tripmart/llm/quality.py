@@ -6,6 +6,7 @@ fitted to all hosts. Everything here is a built-in DataFrame function, and texts
 where they lie: only counts are shuffled.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -146,27 +147,36 @@ def fit_beta_prior(hosts: DataFrame) -> tuple[float, float]:
 
 
 def _repeat_words(tokens: Column) -> Column:
-    """Sort a text's windows, so that equal ones are neighbours, and count the words they cover."""
+    """Count the words in windows that occur twice or more.
+
+    Sorting makes equal windows neighbours. Numbers are quick to sort, so all windows are sorted by
+    their hash first, and only the few that share one are then sorted by their words.
+    """
     n_windows = F.size(tokens) - (_REPEAT_WINDOW - 1)
     shifts = range(_REPEAT_WINDOW)
 
-    def window(start: Column) -> Column:
+    def hash_and_start(start: Column) -> Column:
+        return F.shiftleft(F.xxhash64(*(tokens[start + shift] for shift in shifts)), 32) + start
+
+    def phrase_and_start(packed: Column) -> Column:
+        start = packed.bitwiseAND(2**32 - 1).cast("int")
         phrase = F.concat_ws(" ", *(tokens[start + shift] for shift in shifts))
-        # The hash comes first because numbers are quicker to sort; the phrase keeps it exact.
-        return F.struct(F.hash(phrase).alias("hash"), phrase.alias("phrase"), start.alias("start"))
+        return F.struct(phrase.alias("phrase"), start.alias("start"))
 
-    def covered(ordered: Column) -> Column:
-        repeats = F.filter(
-            F.sequence(F.lit(1), n_windows - 1),
-            lambda at: ordered[at]["phrase"] == ordered[at - 1]["phrase"],
-        )
-        places = F.transform(
-            repeats,
-            lambda at: F.array(
-                *(ordered[at - back]["start"] + shift for back in (0, 1) for shift in shifts)
-            ),
+    windows = F.transform(F.sequence(F.lit(0), n_windows - 1), hash_and_start)
+    suspects = _with_equal_neighbour(windows, lambda packed: F.shiftright(packed, 32))
+    repeats = _with_equal_neighbour(F.transform(suspects, phrase_and_start), lambda w: w["phrase"])
+    places = F.transform(repeats, lambda w: F.array(*(w["start"] + shift for shift in shifts)))
+    return F.when(n_windows > 1, F.size(F.array_distinct(F.flatten(places)))).otherwise(0)
+
+
+def _with_equal_neighbour(items: Column, key: Callable[[Column], Column]) -> Column:
+    """The items that, once sorted, have the same key as the one before or after them."""
+
+    def paired(ordered: Column) -> Column:
+        return F.filter(
+            ordered,
+            lambda item, at: key(item).isin(*(key(F.get(ordered, at + side)) for side in (-1, 1))),
         )
-        return F.size(F.array_distinct(F.flatten(places)))
 
-    windows = F.transform(F.sequence(F.lit(0), n_windows - 1), window)
-    return F.when(n_windows > 1, let(F.sort_array(windows), covered)).otherwise(0)
+    return let(F.sort_array(items), paired)
