@@ -22,12 +22,12 @@ from pyspark.sql import functions as F
 
 from tripmart.llm.batches import (
     Words,
+    hash_tuples,
     lists,
     offsets,
     places_in_runs,
     ranges,
     run_starts,
-    scramble,
     text_slices,
 )
 from tripmart.llm.frames import attach, let, one_row_per_id, stored, texts_of
@@ -187,7 +187,8 @@ class _Parser:
         """Spell out the wanted passages."""
         for batch in text_slices(batches):
             words = Words.of(batch["text"])
-            yield self._spell(batch, words, *self._wanted(batch, words))
+            owners, starts, counts, anchors = self._wanted(batch, words)
+            yield self._spell(batch, words, owners, starts, counts, anchors, np.zeros_like(starts))
 
     def windows(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Spell out the wanted passages window by window, each anchored on all of its words."""
@@ -197,7 +198,11 @@ class _Parser:
             owners, starts = np.repeat(owners, counts), ranges(starts, counts)
             hashes, per_text = words.windows(self.width)
             anchors = hashes[offsets(per_text)[owners] + starts]
-            yield self._spell(batch, words, owners, starts, np.ones_like(starts), anchors)
+            # Salts go by the place too, so that even the windows of one long text are spread.
+            places = batch["doc_id"].to_numpy()[owners], starts
+            n_salts = batch["salts"].to_numpy()[owners] * self.reach
+            salts = hash_tuples(part.view(np.uint64) for part in places).view(np.int64) % n_salts
+            yield self._spell(batch, words, owners, starts, np.ones_like(starts), anchors, salts)
 
     def parse(self, block: pa.Table) -> pa.Table:
         """Factor all passages of a block, in step, against its passages from earlier documents."""
@@ -262,14 +267,12 @@ class _Parser:
         return [column[chosen] for column in passages]
 
     def _spell(self, batch: pa.RecordBatch, words: Words, *passages: np.ndarray) -> pa.RecordBatch:
-        owners, starts, n_windows, anchors = passages
-        doc_ids = batch["doc_id"].to_numpy()
-        salts = scramble(doc_ids.view(np.uint64)).view(np.int64) % batch["salts"].to_numpy()
+        owners, starts, n_windows, anchors, salts = passages
         return pa.record_batch(
             {
                 "anchor": anchors.view(np.int64),
-                "salt": salts[owners],
-                "doc_id": doc_ids[owners],
+                "salt": salts,
+                "doc_id": batch["doc_id"].take(owners),
                 "start": starts,
                 "text": words.joined(words.starts[owners] + starts, n_windows + self.width - 1),
             }
