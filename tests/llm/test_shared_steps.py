@@ -15,6 +15,7 @@ from tripmart.llm.batches import Words
 from tripmart.llm.components import connected_components
 from tripmart.llm.spans import merge_spans, span_total, without_spans
 from tripmart.operators.literals import literal_table
+from tripmart.storage import Storage
 
 
 @settings(max_examples=200)
@@ -40,6 +41,18 @@ def test_large_findings_are_joined_without_a_broadcast(spark, monkeypatch):
     assert "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString()
 
 
+def test_a_step_keeps_its_input_and_result_but_not_its_intermediate_tables(spark):
+    given, between = frames.stored(spark.range(3)), []
+
+    @frames.stores_result
+    def doubled():
+        between.append(frames.stored(given.selectExpr("2 * id AS id")))
+        return between[0]
+
+    assert_rows(doubled().union(given), [(n,) for n in (0, 2, 4, 0, 1, 2)])
+    assert not any(map(Storage(spark).exists, between[0].inputFiles()))
+
+
 def test_totals_run_across_lanes_but_not_across_groups(spark):
     rows = spark.range(60).selectExpr("id", "id % 2 AS parity", "id div 7 AS lane")
     totals = frames.with_totals_before(rows, {"before": F.col("id")}, ["parity"], "lane", ["id"])

@@ -1,13 +1,18 @@
 """DataFrame steps that several corpus operators share."""
 
 from collections.abc import Callable, Mapping, Sequence
+from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmart.operators.lookup import BROADCAST_LIMIT_BYTES, size_in_bytes
 from tripmart.runtime import scratch_folder
-from tripmart.storage import escape_glob
+from tripmart.storage import Storage, escape_glob
+
+# The folders that ``stored`` has made for the innermost running step that ``stores_result``.
+_intermediates: ContextVar[list[str]] = ContextVar("intermediates")
 
 
 def stored(rows: DataFrame) -> DataFrame:
@@ -19,10 +24,29 @@ def stored(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "corpus")
-    rows.write.mode("append").parquet(folder)
+    _intermediates.get([]).append(folder)
+    rows.write.mode("append").parquet(folder, compression="zstd")
     return spark.read.schema(rows.schema).parquet(escape_glob(folder))
 
 
+def stores_result[**P](step: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
+    """Store what a step returns, and then remove the tables that it stored on the way."""
+
+    @wraps(step)
+    def tidily(*args: P.args, **kwargs: P.kwargs) -> DataFrame:
+        outer = _intermediates.set(folders := [])
+        try:
+            rows = step(*args, **kwargs)
+        finally:
+            _intermediates.reset(outer)
+        result = stored(rows)
+        for file_system, location in map(Storage(rows.sparkSession).resolve, folders):
+            file_system.delete(location, True)
+        return result
+
+    return tidily
+
+
 def let(value: Column | str, body: Callable[[Column], Column]) -> Column:
     """Compute ``value`` once per row, however often ``body`` uses it inside array functions."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -10,7 +10,7 @@ DataFrame function, and lines travel as ids, never as text.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripmart.llm.frames import attach, let, one_row_per_id, stored, unused_name
+from tripmart.llm.frames import attach, let, one_row_per_id, stored, stores_result, unused_name
 from tripmart.llm.spans import merge_spans, no_spans, span_total, without_spans
 from tripmart.llm.suffix_array import build_suffix_array, lcp_intervals
 from tripmart.llm.words import has_word, lines
@@ -65,6 +65,7 @@ def drop_repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFram
     )
 
 
+@stores_result
 def find_repeated_runs(docs: DataFrame, min_lines: int) -> DataFrame:
     """``doc_id``, ``removed`` and ``longest_repeat`` of the documents that hold a repeated run."""
     if min_lines < 1:
@@ -93,7 +94,7 @@ def find_repeated_runs(docs: DataFrame, min_lines: int) -> DataFrame:
     # Places with the same entry repeat each other up to the end of their stretches.
     repeat = F.when(F.col("copies") > 1, F.col("remaining")).otherwise(F.col("shared"))
     later_copy = F.when(place != F.col("earliest"), F.struct("start", "stop"))
-    return stored(
+    return (
         places.join(verdicts, "rank")
         .where(repeat >= min_lines)
         .groupBy("doc_id")

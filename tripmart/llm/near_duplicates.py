@@ -19,7 +19,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.llm.components import connected_components
-from tripmart.llm.frames import attach, indexes, let, one_row_per_id, stored, texts_of
+from tripmart.llm.frames import (
+    attach,
+    indexes,
+    let,
+    one_row_per_id,
+    stored,
+    stores_result,
+    texts_of,
+)
 from tripmart.llm.minhash import SHORTLIST_COLUMNS, TensoredMinHash
 
 BLOCK_DOCUMENTS = 1000
@@ -53,9 +61,10 @@ def drop_near_duplicates(docs: DataFrame, scheme: TensoredMinHash = TensoredMinH
     """Return the documents that ``find_near_duplicates`` keeps, with all their columns."""
     docs = one_row_per_id(docs)
     copies = _components(docs, scheme, BLOCK_DOCUMENTS).where(~F.col("kept")).select("doc_id")
-    return attach(docs, stored(copies), "left_anti")
+    return attach(docs, copies, "left_anti")
 
 
+@stores_result
 def _components(docs: DataFrame, scheme: TensoredMinHash, block_documents: int) -> DataFrame:
     texts = texts_of(docs)
     signed = stored(texts.mapInArrow(partial(scheme.sign, with_sets=False), _SIGNATURE))

@@ -30,7 +30,7 @@ from tripmart.llm.batches import (
     run_starts,
     text_slices,
 )
-from tripmart.llm.frames import attach, let, one_row_per_id, stored, texts_of
+from tripmart.llm.frames import attach, let, one_row_per_id, stored, stores_result, texts_of
 from tripmart.llm.spans import merge_spans, no_spans, span_total, without_spans
 from tripmart.llm.words import SPACE, WORD, or_empty
 
@@ -80,6 +80,7 @@ def dedup_substrings(
     )
 
 
+@stores_result
 def factorize(
     docs: DataFrame, min_words: int = MIN_WORDS, block_passages: int = BLOCK_PASSAGES
 ) -> DataFrame:
