@@ -7,7 +7,7 @@ import pytest
 
 from tests.comparing import assert_rows
 from tests.llm.corpus import documents, words_of
-from tripmart.llm.line_dedup import dedup_lines
+from tripmart.llm.line_dedup import MIN_CHARS, dedup_lines
 from tripmart.llm.suffix_array import build_suffix_array
 from tripmart.operators.literals import literal_table
 
@@ -15,7 +15,7 @@ pytestmark = pytest.mark.usefixtures("without_python_tasks")
 COLUMNS = ["doc_id", "text", "n_removed", "longest_repeat"]
 
 
-def brute_force(rows, min_lines):
+def brute_force(rows, min_lines, min_chars):
     places = []
     for doc_id, text in sorted(rows):
         lines = [(n, line) for n, line in enumerate((text or "").split("\n")) if words_of(line)]
@@ -25,12 +25,14 @@ def brute_force(rows, min_lines):
         for at, (owner, numbers, own) in enumerate(places):
             if owner == doc_id:
                 shared = [len(commonprefix([own, other])) for *_, other in places]
-                longest = max(longest, *shared[:at], *shared[at + 1 :], 0)
-                if (earlier := max(shared[:at], default=0)) >= min_lines:
-                    run = numbers[:earlier]
+                needed = 1 if len(own[0]) >= min_chars else min_lines
+                if (repeat := max(shared[:at] + shared[at + 1 :], default=0)) >= needed:
+                    longest = max(longest, repeat)
+                if (earlier := max(shared[:at], default=0)) >= needed:
+                    run = numbers[: earlier if earlier >= min_lines else 1]
                     removed.update(run if min_lines == 1 else range(run[0], run[-1] + 1))
         kept = [line for n, line in enumerate((text or "").split("\n")) if n not in removed]
-        yield doc_id, text and "\n".join(kept), len(removed), longest * (longest >= min_lines)
+        yield doc_id, text and "\n".join(kept), len(removed), longest
 
 
 def test_the_suffix_array_is_sorted_and_has_exact_common_prefixes(spark):
@@ -48,8 +50,8 @@ def test_the_suffix_array_is_sorted_and_has_exact_common_prefixes(spark):
     )
 
 
-@pytest.mark.parametrize("min_lines", [1, 3])
-def test_random_documents_match_brute_force(spark, min_lines):
+@pytest.mark.parametrize(("min_lines", "min_chars"), [(1, 2), (2, 7), (3, 2), (3, MIN_CHARS)])
+def test_random_documents_match_brute_force(spark, min_lines, min_chars):
     chance = random.Random(min_lines)
 
     def text(n):
@@ -57,8 +59,16 @@ def test_random_documents_match_brute_force(spark, min_lines):
         return "\n".join(chance.choices(pool, k=n % 11))
 
     rows = list(zip(chance.sample(range(100), 60), map(text, range(60))))
-    found = dedup_lines(documents(spark, rows), min_lines)
-    assert_rows(found.select(COLUMNS), brute_force(rows, min_lines))
+    found = dedup_lines(documents(spark, rows), min_lines, min_chars)
+    assert_rows(found.select(COLUMNS), brute_force(rows, min_lines, min_chars))
+
+
+def test_a_long_line_is_a_run_by_itself_but_a_short_one_needs_a_neighbour(spark):
+    long, short = "é" * MIN_CHARS, "é" * (MIN_CHARS - 1)
+    texts = [f"{long}\n{short}\n{long}", f"{short}\nx\n{long}", f"y\n{long}\n{short}", long, short]
+    kept = [f"{long}\n{short}", f"{short}\nx", "y", "", short]
+    found = dedup_lines(documents(spark, enumerate(texts)))
+    assert_rows(found.select("doc_id", "text"), enumerate(kept))
 
 
 def test_odd_rows_long_texts_and_a_crowd_of_copies(spark):

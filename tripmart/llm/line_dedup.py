@@ -16,21 +16,26 @@ from tripmart.llm.suffix_array import build_suffix_array, lcp_intervals
 from tripmart.llm.words import has_word, lines
 
 MIN_LINES = 2
+# A line of this many characters hardly ever repeats by chance, so it is a run by itself.
+MIN_CHARS = 30
 
 
-def dedup_lines(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
-    """Delete every run of at least ``min_lines`` lines that also begins at an earlier place.
+def dedup_lines(
+    docs: DataFrame, min_lines: int = MIN_LINES, min_chars: int = MIN_CHARS
+) -> DataFrame:
+    """Delete every run of lines that also begins at an earlier place.
 
-    Earlier means in a document with a smaller id, or further up in the same one. Lines must be
-    equal exactly. Lines without a word neither count for a run nor break it. They go from the
-    inside of a deleted run, except that with a ``min_lines`` of 1 each line is judged alone and
-    they all stay. Returns, for every document,
+    A run is at least ``min_lines`` lines, or one line of at least ``min_chars`` characters. Earlier
+    means in a document with a smaller id, or further up in the same one. Lines must be equal
+    exactly, as told by a 64-bit hash. Lines without a word neither count for a run nor break it.
+    They go from the inside of a deleted run, except that with a ``min_lines`` of 1 each line is
+    judged alone and they all stay. Returns, for every document,
 
     - ``doc_id`` and the remaining ``text``;
     - ``n_lines`` before the deletion, and ``n_removed``;
     - ``removed``: the deleted lines, as spans from ``start`` up to but not including ``stop``;
     - ``longest_repeat``: the lines in its longest run that occurs twice or more, also if this is
-      the first copy; 0 if none has ``min_lines``.
+      the first copy; 0 if there is none.
 
     A null text stays null and has no lines; an empty text is one empty line. Runs and texts may be
     of any length. Rows without an id are left out, and rows that share an id count as one (see
@@ -39,7 +44,7 @@ def dedup_lines(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
     docs = one_row_per_id(docs.select("doc_id", "text"))
     removed = F.coalesce("removed", no_spans())
     n_lines = F.when(F.col("text").isNotNull(), F.size(lines("text"))).otherwise(0)
-    return attach(docs, find_repeated_runs(docs, min_lines)).select(
+    return attach(docs, find_repeated_runs(docs, min_lines, min_chars)).select(
         "doc_id",
         _remaining_text(removed).alias("text"),
         n_lines.cast("long").alias("n_lines"),
@@ -49,16 +54,18 @@ def dedup_lines(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
     )
 
 
-def drop_repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
+def drop_repeated_lines(
+    docs: DataFrame, min_lines: int = MIN_LINES, min_chars: int = MIN_CHARS
+) -> DataFrame:
     """Return the documents with all their columns, and the text that ``dedup_lines`` leaves.
 
     A document goes if the deletion takes its last word. One that had none passes unchanged.
     """
     docs = one_row_per_id(docs)
     name = unused_name(docs, "removed")
-    runs = find_repeated_runs(docs, min_lines).select("doc_id", F.col("removed").alias(name))
+    runs = find_repeated_runs(docs, min_lines, min_chars)
     return (
-        attach(docs, runs)
+        attach(docs, runs.select("doc_id", F.col("removed").alias(name)))
         .withColumn("text", _remaining_text(F.col(name)))
         .where(F.col(name).isNull() | has_word("text"))
         .drop(name)
@@ -66,37 +73,19 @@ def drop_repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFram
 
 
 @stores_result
-def find_repeated_runs(docs: DataFrame, min_lines: int) -> DataFrame:
+def find_repeated_runs(docs: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
     """``doc_id``, ``removed`` and ``longest_repeat`` of the documents that hold a repeated run."""
     if min_lines < 1:
         raise ValueError(f"A run has at least one line, not {min_lines}")
-    stretches = _repeated_stretches(docs, min_lines)
-    symbols = stretches.select("sequence", F.posexplode("symbols").alias("offset", "symbol"))
-    suffixes, entries = build_suffix_array(symbols.distinct())
-
-    following = entries.select((F.col("index") - 1).alias("index"), F.col("lcp").alias("next_lcp"))
-    intervals = (
-        lcp_intervals(entries, min_lines)
-        .join(following, "index", "left")
-        .select("rank", "interval", F.greatest("lcp", "next_lcp").alias("shared"))
-    )
-    places = stored(
-        _run_starts(stretches, min_lines).join(
-            suffixes.join(intervals, "rank"), ["sequence", "offset"]
-        )
-    )
-    place = F.struct("doc_id", "start")
-    by_rank = places.groupBy("interval", "rank").agg(
-        F.min(place).alias("earliest"), F.count("*").alias("copies")
-    )
-    by_interval = by_rank.groupBy("interval").agg(F.min("earliest").alias("earliest"))
-    verdicts = by_rank.drop("earliest").join(by_interval, "interval")
+    stretches = _repeated_stretches(docs, min_lines, min_chars)
+    firsts = _first_places(stretches, depths=sorted({1, min_lines}))
     # Places with the same entry repeat each other up to the end of their stretches.
-    repeat = F.when(F.col("copies") > 1, F.col("remaining")).otherwise(F.col("shared"))
-    later_copy = F.when(place != F.col("earliest"), F.struct("start", "stop"))
+    repeat = F.coalesce("shared", "remaining")
+    later_copy = F.when(F.col("stays").isNull(), F.struct("start", "stop"))
     return (
-        places.join(verdicts, "rank")
-        .where(repeat >= min_lines)
+        _shortest_runs(stretches, min_lines)
+        .join(firsts, ["doc_id", "place", "depth"], "left")
+        .where(repeat >= F.col("depth"))
         .groupBy("doc_id")
         .agg(
             merge_spans(F.collect_list(later_copy)).alias("removed"),
@@ -105,19 +94,20 @@ def find_repeated_runs(docs: DataFrame, min_lines: int) -> DataFrame:
     )
 
 
-def _repeated_stretches(docs: DataFrame, min_lines: int) -> DataFrame:
-    """Each document's unbroken stretches of lines that occur twice or more in the corpus.
+def _repeated_stretches(docs: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
+    """Each document's unbroken stretches of ``lines`` that occur twice or more in the corpus.
 
-    ``symbols`` are the lines' ids and ``numbers`` their places in the text. Equal stretches have
-    the same ``sequence``.
+    A line has its ``number`` in the text, its id as ``symbol``, and ``is_long``. A stretch's
+    ``place`` counts the lines with a word before it.
     """
-    identified = F.transform(
-        lines("text"),
-        lambda line, number: F.when(
-            has_word(line), F.struct(number.alias("number"), F.xxhash64(line).alias("symbol"))
-        ),
-    )
-    placed = docs.select("doc_id", F.posexplode(F.array_compact(identified)).alias("place", "line"))
+
+    def identify(line: Column, number: Column) -> Column:
+        symbol, is_long = F.xxhash64(line), F.length(line) >= min_chars
+        parts = number.alias("number"), symbol.alias("symbol"), is_long.alias("is_long")
+        return F.when(has_word(line), F.struct(*parts))
+
+    identified = F.array_compact(F.transform(lines("text"), identify))
+    placed = docs.select("doc_id", F.posexplode(identified).alias("place", "line"))
     all_lines = stored(placed.select("doc_id", "place", "line.*"))
     repeated = stored(all_lines.groupBy("symbol").count().where(F.col("count") > 1))
     in_order = Window.partitionBy("doc_id").orderBy("place")
@@ -126,30 +116,72 @@ def _repeated_stretches(docs: DataFrame, min_lines: int) -> DataFrame:
         all_lines.join(repeated, "symbol", "left_semi")
         .withColumn("stretch", gaps_before)
         .groupBy("doc_id", "stretch")
-        .agg(F.sort_array(F.collect_list(F.struct("number", "symbol"))).alias("lines"))
-        .where(F.size("lines") >= min_lines)
-        .select(
-            "doc_id",
-            F.xxhash64("lines.symbol").alias("sequence"),
-            F.col("lines.symbol").alias("symbols"),
-            F.col("lines.number").alias("numbers"),
+        .agg(
+            F.min("place").alias("place"),
+            F.sort_array(F.collect_list(F.struct("number", "symbol", "is_long"))).alias("lines"),
         )
+        .where((F.size("lines") >= min_lines) | F.array_contains("lines.is_long", True))
+        .drop("stretch")
     )
 
 
-def _run_starts(stretches: DataFrame, min_lines: int) -> DataFrame:
-    """The places with ``min_lines`` repeated lines ahead, and the span of text these take up."""
-    numbers = F.col("numbers")
-    starts = F.transform(
-        F.sequence(F.lit(0), F.size(numbers) - min_lines),
-        lambda offset: F.struct(
-            offset.alias("offset"),
-            numbers[offset].cast("long").alias("start"),
-            (numbers[offset + min_lines - 1] + 1).cast("long").alias("stop"),
-            (F.size(numbers) - offset).alias("remaining"),
-        ),
+def _first_places(stretches: DataFrame, depths: list[int]) -> DataFrame:
+    """The earliest ``doc_id`` and ``place`` of each entry of the suffix array, for each ``depth``.
+
+    ``stays`` marks the earliest in its interval of that depth. An entry that occurs only once has
+    as ``shared`` the most lines that it has in common with another. All later places are copies
+    and need no row, so the verdicts are joined back by place, where no key is hot.
+    """
+    distinct = stored(
+        stretches.groupBy(F.col("lines.symbol").alias("symbols"))
+        .agg(F.min(F.struct("doc_id", "place")).alias("first"), F.count("*").alias("copies"))
+        .withColumn("sequence", F.xxhash64("symbols"))
+    )
+    symbols = distinct.select("sequence", F.posexplode("symbols").alias("offset", "symbol"))
+    suffixes, entries = build_suffix_array(symbols)
+
+    place = F.struct("first.doc_id", (F.col("first.place") + F.col("offset")).alias("place"))
+    occurrences = (
+        suffixes.join(distinct, "sequence")
+        .groupBy("rank")
+        .agg(F.min(place).alias("first"), F.sum("copies").alias("copies"))
+    )
+    following = entries.select((F.col("index") - 1).alias("index"), F.col("lcp").alias("next_lcp"))
+    shared = F.when(F.col("copies") == 1, F.greatest("lcp", "next_lcp"))
+    intervals = stored(
+        lcp_intervals(entries, depths)
+        .join(following, "index", "left")
+        .join(occurrences, "rank")
+        .select("first", "depth", "interval", shared.alias("shared"))
+    )
+    earliest = intervals.groupBy("depth", "interval").agg(
+        F.min("first").alias("first"), F.lit(True).alias("stays")
     )
-    return stretches.select("doc_id", "sequence", F.inline(starts))
+    judged = intervals.join(earliest, ["first", "depth"], "left")
+    return judged.select("first.*", "depth", "shared", "stays")
+
+
+def _shortest_runs(stretches: DataFrame, min_lines: int) -> DataFrame:
+    """Every long line and every ``min_lines`` consecutive lines, and the span of text they take up.
+
+    A longer run is the union of these. ``remaining`` counts the lines up to the stretch's end.
+    """
+    own, n_lines = F.col("lines"), F.size("lines")
+
+    def run(offset: Column, depth: int) -> Column:
+        return F.struct(
+            (F.col("place") + offset).alias("place"),
+            F.lit(depth).alias("depth"),
+            own[offset]["number"].cast("long").alias("start"),
+            (own[offset + depth - 1]["number"] + 1).cast("long").alias("stop"),
+            (n_lines - offset).alias("remaining"),
+        )
+
+    runs = F.transform(own, lambda _, at: F.when(at + min_lines <= n_lines, run(at, min_lines)))
+    if min_lines > 1:
+        alone = F.transform(own, lambda line, at: F.when(line["is_long"], run(at, 1)))
+        runs = F.concat(runs, alone)
+    return stretches.select("doc_id", F.inline(F.array_compact(runs)))
 
 
 def _remaining_text(removed: Column) -> Column:

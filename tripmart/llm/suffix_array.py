@@ -5,6 +5,7 @@ Each pass sorts only the distinct pairs of ranks, so a symbol that fills a third
 one row of that sort.
 """
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -55,16 +56,19 @@ def build_suffix_array(symbols: DataFrame) -> SuffixArray:
     return SuffixArray(levels[-1], _with_common_prefixes(indexed.join(examples, "rank"), levels))
 
 
-def lcp_intervals(entries: DataFrame, depth: int) -> DataFrame:
-    """Number as ``interval`` the stretches of entries that share their first ``depth`` symbols."""
-    opens = (F.col("lcp") < depth).cast("long")
-    numbered = _numbered(entries, "index", "interval", opens)
+def lcp_intervals(entries: DataFrame, depths: Sequence[int]) -> DataFrame:
+    """For each ``depth``, number as ``interval`` the runs of entries that share so many symbols."""
+    opens = (F.col("lcp") < F.col("depth")).cast("long")
+    by_depth = entries.withColumn("depth", F.explode(F.lit(list(depths))))
+    numbered = _numbered(by_depth, "index", "interval", opens, groups=["depth"])
     return numbered.withColumn("interval", F.col("interval") + opens)
 
 
-def _numbered(rows: DataFrame, order: str, name: str, amount: Column) -> DataFrame:
+def _numbered(
+    rows: DataFrame, order: str, name: str, amount: Column, groups: Sequence[str] = ()
+) -> DataFrame:
     laned = rows.withColumn("lane", F.shiftright(order, _LANE_BITS))
-    return with_totals_before(laned, {name: amount}, [], "lane", [order]).drop("lane")
+    return with_totals_before(laned, {name: amount}, groups, "lane", [order]).drop("lane")
 
 
 def _with_common_prefixes(entries: DataFrame, levels: list[DataFrame]) -> DataFrame:
