@@ -2,6 +2,7 @@
 
 import pytest
 
+from tests.builders import write_month, write_month_without_pages
 from tests.comparing import as_tuples, assert_rows
 from tripmart.catalog import AUDITS, REPORTS, ready_made_queries, run_audit, run_report
 from tripmart.plans.load import load_code_dimensions, replace_fact
@@ -9,6 +10,7 @@ from tripmart.runtime import in_parallel
 from tripmart.schema import ZONE_TABLE
 from tripmart.sources.bundles import land
 from tripmart.sources.tables import YELLOW, YELLOW_OLD, read_bundle, read_facts, read_zones
+from tripmart.sources.trip_files import DamagedFileError
 from tripmart.sources.warehouse import Warehouse
 
 
@@ -50,3 +52,10 @@ def test_audits(spark, odd_dir, name):
 def test_an_empty_folder_cannot_be_audited(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="no trip files"):
         run_audit(spark, "row_count_audit", str(tmp_path))
+
+
+def test_an_audit_names_a_file_without_its_pages(spark, tmp_path):
+    write_month(tmp_path, "2025-01")
+    write_month_without_pages(tmp_path, "2025-02")
+    with pytest.raises(DamagedFileError, match="0 of 3000 rows .* yellow_tripdata_2025-02"):
+        run_audit(spark, "row_count_audit", str(tmp_path))

@@ -6,10 +6,20 @@ from functools import partial
 from pathlib import Path
 
 import pytest
-
-from tests.builders import NAN, OLD_LAYOUT, at, damage, trip, write_file, write_month
+from pyspark.errors import StreamingQueryException
+
+from tests.builders import (
+    NAN,
+    OLD_LAYOUT,
+    at,
+    damage,
+    trip,
+    write_file,
+    write_month,
+    write_month_without_pages,
+)
 from tests.comparing import as_tuples, assert_rows
-from tripmart.sources.trip_files import scan_trips
+from tripmart.sources.trip_files import DamagedFileError, scan_trips
 from tripmart.streaming import ingest, live_figures
 from tripmart.streaming.feed import SMALL_STATE_PARTITIONS, Feed
 
@@ -202,3 +212,27 @@ def test_running_totals_do_not_reread_earlier_batches(feed, landing, output):
     damage(str(logged))
     write_file(landing / "b_2025-01.parquet", [trip()])
     assert_rows(run("hourly", feed, output), [(1, at("2025-01-15 08:00"), 2, 20.0)])
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_a_file_without_its_pages_stops_a_job_until_it_is_replaced(name, feed, landing, output):
+    write_month_without_pages(landing, "2025-01")
+    with pytest.raises(DamagedFileError, match="0 of 3000 rows .* yellow_tripdata_2025-01"):
+        run(name, feed, output)
+    write_file(landing / "yellow_tripdata_2025-01.parquet", [trip()])
+    assert run(name, feed, output).count() == 1
+
+
+def test_a_file_without_its_pages_stops_a_running_job_and_is_read_once_replaced(
+    feed, landing, output, tmp_path
+):
+    query = live_figures.track_monthly_kpis(replace(feed, interval="1 second"), output)
+    try:
+        damaged = Path(write_month_without_pages(tmp_path, "2025-01"))
+        damaged.rename(landing / damaged.name)
+        with pytest.raises(StreamingQueryException, match="0 of 3000 rows"):
+            query.awaitTermination(120)
+    finally:
+        query.stop()
+    write_month(landing, "2025-01", trips=2)
+    assert_rows(run("monthly", feed, output).select("month", "trips"), [("2025-01", 2)])

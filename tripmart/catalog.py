@@ -13,7 +13,7 @@ from tripmart.operators.facts import select_months
 from tripmart.quality import billing, integrity, rejections
 from tripmart.reports import demand, estimates, network, revenue, traffic
 from tripmart.schema import PAYMENT_TABLE, RATECODE_TABLE, ZONE_TABLE
-from tripmart.sources.trip_files import list_trip_files, scan_files
+from tripmart.sources.trip_files import check_files_whole, list_trip_files, scan_files
 from tripmart.sources.warehouse import Warehouse
 
 Query = Callable[[SparkSession, str], DataFrame]
@@ -89,6 +89,7 @@ def run_audit(spark: SparkSession, name: str, source: str) -> DataFrame:
     files = list_trip_files(spark, source)
     if not files:
         raise FileNotFoundError(f"{source} holds no trip files")
+    check_files_whole(spark, [file.path for file in files])
     return AUDITS[name](scan_files(spark, files))
 
 

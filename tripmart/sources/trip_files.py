@@ -83,12 +83,23 @@ def check_all_rows_read(spark: SparkSession, paths: Sequence[str], rows_read: in
     Spark hands a row group to the task whose byte range holds its middle. If a file has lost so
     much that this lies beyond its end, no task reads the group and nothing fails.
     """
-    declared = sum(_declared_rows(spark, path) for path in paths)
+    declared = sum(in_parallel(spark, lambda path: _declared_rows(spark, path), paths))
     if declared != rows_read:
         names = ", ".join(map(base_name, paths))
         raise DamagedFileError(f"Only {rows_read} of {declared} rows can be read from {names}")
 
 
+def check_files_whole(spark: SparkSession, paths: Iterable[str]) -> None:
+    """Raise ``DamagedFileError`` for a file that has lost pages. Only footers are read."""
+
+    def check(path: str) -> None:
+        reader = spark.read.options(recursiveFileLookup=True, ignoreCorruptFiles=False)
+        reachable = reader.schema("unread int").parquet(escape_glob(path)).count()
+        check_all_rows_read(spark, [path], reachable)
+
+    in_parallel(spark, check, paths)
+
+
 def _declared_rows(spark: SparkSession, path: str) -> int:
     file_system, location = Storage(spark).resolve(path)
     settings = spark._jsparkSession.sessionState().newHadoopConf()

@@ -1,5 +1,6 @@
 """The landing folder as a stream of raw trips."""
 
+from collections.abc import Callable
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from tripmart.schema import SOURCE_FILE, YELLOW_FILE_SCHEMA
+from tripmart.sources.trip_files import check_files_whole
 from tripmart.storage import Storage, escape_glob, join
 
 # By default Spark ignores a file that is dated a week before the newest one it has seen.
@@ -21,7 +23,8 @@ class Feed:
     """A landing folder whose files all have one layout, and how to pace the reading of it.
 
     Without an ``interval``, such as ``"10 minutes"``, a job reads what has arrived and then ends.
-    Files must appear whole, for instance by being moved into the folder.
+    Files must appear whole, for instance by being moved into the folder. A damaged one stops the
+    job, which goes on where it was once the file has been replaced.
     """
 
     spark: SparkSession
@@ -46,9 +49,33 @@ class Feed:
 
     def start(self, writer: DataStreamWriter, output: str) -> StreamingQuery:
         """Start a job. Its progress lives beside its output, so the two cannot get out of step."""
+        self.check_arrivals(output)
         pace = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return writer.option("checkpointLocation", join(output, "progress")).trigger(**pace).start()
 
+    def start_batches(
+        self, writer: DataStreamWriter, output: str, store: Callable[[DataFrame, int], None]
+    ) -> StreamingQuery:
+        """Start a job that hands each batch to ``store``, after checking the files that are new."""
+
+        def checked(rows: DataFrame, batch: int) -> None:
+            self.check_arrivals(output)
+            store(rows, batch)
+
+        return self.start(writer.foreachBatch(checked), output)
+
+    def check_arrivals(self, output: str) -> None:
+        """Raise ``DamagedFileError`` if a file that the job has not checked yet has lost pages.
+
+        A stream would take such a file for empty and never read its path again.
+        """
+        storage, accepted = Storage(self.spark), join(output, "checked")
+        storage.make_folder(accepted)
+        new = sorted(set(storage.names_in(self.landing)) - set(storage.names_in(accepted)))
+        check_files_whole(self.spark, [join(self.landing, name) for name in new])
+        for name in new:
+            storage.write_line(join(accepted, name), "whole")
+
     def for_small_state(self) -> "Feed":
         """The same feed in a session of its own, for a job whose state is some hundred rows.
 

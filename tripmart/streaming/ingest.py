@@ -32,7 +32,8 @@ def ingest_new_months(feed: Feed, output: str) -> StreamingQuery:
     """Clean each new file and append its facts, partitioned by month, exactly once.
 
     The file sink's commit log hides the files of an unfinished batch from readers. It also means
-    that no other job may write to this folder.
+    that no other job may write to this folder, and that files are checked for lost pages only when
+    the job starts. Where files may be damaged, schedule it rather than giving it an interval.
     """
     facts = project_fact(clean_trips(feed.rows()))
     writer = facts.writeStream.format("parquet").option("path", _rows_path(output))
@@ -75,7 +76,7 @@ def ingest_without_repeats(feed: Feed, output: str) -> StreamingQuery:
         )
         log.write(first_seen.where(F.col(BATCH) == batch).hint("rebalance", PICKUP_DATE), batch)
 
-    return feed.start(feed.rows().writeStream.foreachBatch(store), output)
+    return feed.start_batches(feed.rows().writeStream, output, store)
 
 
 def read_distinct_trips(feed: Feed, output: str) -> DataFrame:
@@ -102,7 +103,7 @@ def monitor_quality(feed: Feed, output: str) -> StreamingQuery:
         counts = stored.groupBy(SOURCE_FILE, OUTCOME).agg(F.count("*").alias("n_rows"))
         add_to_totals(counts, batch, output, OUTCOME, ["n_rows"])
 
-    return feed.start(feed.rows().writeStream.foreachBatch(store), output)
+    return feed.start_batches(feed.rows().writeStream, output, store)
 
 
 def read_quality_counts(feed: Feed, output: str) -> DataFrame:

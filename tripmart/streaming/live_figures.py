@@ -33,8 +33,7 @@ def track_monthly_kpis(feed: Feed, output: str) -> StreamingQuery:
 
     feed = feed.for_small_state()
     tallies = roll_up(_facts(feed), [PICKUP_MONTH], HEADLINE_MEASURES)
-    writer = tallies.writeStream.outputMode("update").foreachBatch(store)
-    return feed.start(writer, output)
+    return feed.start_batches(tallies.writeStream.outputMode("update"), output, store)
 
 
 def read_monthly_kpis(feed: Feed, output: str) -> DataFrame:
@@ -58,8 +57,7 @@ def track_top_zones(
 
     feed = feed.for_small_state()
     tallies = roll_up(_facts(feed), [PICKUP_ZONE], ["cents"])
-    writer = tallies.writeStream.outputMode("complete").foreachBatch(store)
-    return feed.start(writer, output)
+    return feed.start_batches(tallies.writeStream.outputMode("complete"), output, store)
 
 
 def read_top_zones(feed: Feed, output: str) -> DataFrame:
@@ -87,7 +85,7 @@ def track_hourly_demand(feed: Feed, output: str) -> StreamingQuery:
         )
         add_to_totals(partial, batch, output, PICKUP_MONTH, ["trips", "cents"])
 
-    return feed.start(_facts(feed).writeStream.foreachBatch(store), output)
+    return feed.start_batches(_facts(feed).writeStream, output, store)
 
 
 def read_hourly_demand(feed: Feed, output: str) -> DataFrame:
