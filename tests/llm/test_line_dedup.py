@@ -7,7 +7,7 @@ import pytest
 
 from tests.comparing import assert_rows
 from tests.llm.corpus import documents, words_of
-from tripmart.llm.line_dedup import MIN_CHARS, dedup_lines
+from tripmart.llm.line_dedup import MIN_CHARS, MIN_LINES, dedup_lines, drop_repeated_lines
 from tripmart.llm.suffix_array import build_suffix_array
 from tripmart.operators.literals import literal_table
 
@@ -50,7 +50,9 @@ def test_the_suffix_array_is_sorted_and_has_exact_common_prefixes(spark):
     )
 
 
-@pytest.mark.parametrize(("min_lines", "min_chars"), [(1, 2), (2, 7), (3, 2), (3, MIN_CHARS)])
+@pytest.mark.parametrize(
+    ("min_lines", "min_chars"), [(1, 2), (2, 7), (3, 2), (3, 30), (MIN_LINES, MIN_CHARS)]
+)
 def test_random_documents_match_brute_force(spark, min_lines, min_chars):
     chance = random.Random(min_lines)
 
@@ -63,11 +65,21 @@ def test_random_documents_match_brute_force(spark, min_lines, min_chars):
     assert_rows(found.select(COLUMNS), brute_force(rows, min_lines, min_chars))
 
 
-def test_a_long_line_is_a_run_by_itself_but_a_short_one_needs_a_neighbour(spark):
-    long, short = "é" * MIN_CHARS, "é" * (MIN_CHARS - 1)
+@pytest.mark.parametrize("operator", [dedup_lines, drop_repeated_lines])
+def test_a_short_line_stays_only_once_however_often_it_repeats(spark, operator):
+    kept = [f"above {n}\nbelow {n}" for n in range(60)]
+    texts = [text if n % 3 else text.replace("\n", "\nShare\n") for n, text in enumerate(kept)]
+    texts[1], texts[2] = f"{kept[1]}\nx", f"x\n{kept[2]}"
+    kept[:2] = texts[:2]
+    found = operator(documents(spark, enumerate(texts)))
+    assert_rows(found.select("doc_id", "text"), enumerate(kept))
+
+
+def test_a_line_below_a_given_length_needs_a_neighbour(spark):
+    long, short = "é" * 30, "é" * 29
     texts = [f"{long}\n{short}\n{long}", f"{short}\nx\n{long}", f"y\n{long}\n{short}", long, short]
     kept = [f"{long}\n{short}", f"{short}\nx", "y", "", short]
-    found = dedup_lines(documents(spark, enumerate(texts)))
+    found = dedup_lines(documents(spark, enumerate(texts)), min_chars=30)
     assert_rows(found.select("doc_id", "text"), enumerate(kept))
 
 
@@ -76,7 +88,7 @@ def test_odd_rows_long_texts_and_a_crowd_of_copies(spark):
     rows = [(1, None), (2, ""), (3, "a\nb\nc"), (4, "x\na\n\nb\ny\nc"), (5, f"{long}\nb\nc")]
     rows += [(doc_id, "a\nb\nc") for doc_id in range(10, 40)]
     found = dedup_lines(documents(spark, [*rows, rows[2], (4, "a"), (None, "x\na")]))
-    expected = [(1, None, 0, 0), (2, "", 0, 0), (3, "a\nb\nc", 0, 3), (4, "x\ny\nc", 3, 2)]
+    expected = [(1, None, 0, 0), (2, "", 0, 0), (3, "a\nb\nc", 0, 3), (4, "x\ny", 4, 2)]
     expected += [(5, long, 2, 2), *((doc_id, "", 3, 3) for doc_id in range(10, 40))]
     assert_rows(found.select(COLUMNS), expected)
 

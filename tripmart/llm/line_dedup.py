@@ -16,8 +16,8 @@ from tripmart.llm.suffix_array import build_suffix_array, lcp_intervals
 from tripmart.llm.words import has_word, lines
 
 MIN_LINES = 2
-# A line of this many characters hardly ever repeats by chance, so it is a run by itself.
-MIN_CHARS = 30
+# Footers and menu entries can be of any length, so every line with a word is a run by itself.
+MIN_CHARS = 1
 
 
 def dedup_lines(
@@ -25,11 +25,12 @@ def dedup_lines(
 ) -> DataFrame:
     """Delete every run of lines that also begins at an earlier place.
 
-    A run is at least ``min_lines`` lines, or one line of at least ``min_chars`` characters. Earlier
-    means in a document with a smaller id, or further up in the same one. Lines must be equal
-    exactly, as told by a 64-bit hash. Lines without a word neither count for a run nor break it.
-    They go from the inside of a deleted run, except that with a ``min_lines`` of 1 each line is
-    judged alone and they all stay. Returns, for every document,
+    A run is at least ``min_lines`` lines, or one line of at least ``min_chars`` characters, so by
+    default no later copy of a line with a word stays. Earlier means in a document with a smaller
+    id, or further up in the same one. Lines must be equal exactly, as told by a 64-bit hash. Lines
+    without a word neither count for a run nor break it. They go from the inside of a deleted run,
+    except that with a ``min_lines`` of 1 each line is judged alone and they all stay. Returns, for
+    every document,
 
     - ``doc_id`` and the remaining ``text``;
     - ``n_lines`` before the deletion, and ``n_removed``;
