@@ -8,6 +8,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from tests.builders import (
+    FACT_LAYOUT,
     GREEN_LAYOUT,
     OLD_LAYOUT,
     at,
@@ -25,6 +26,7 @@ from tripmart.operators import facts as fact_rows
 from tripmart.plans import load, queries, upkeep
 from tripmart.plans.clean import clean_files
 from tripmart.plans.publish import DASHBOARD_TABLE, publish_delivery
+from tripmart.plans.sql import REMOVE_REPEATED_FACTS
 from tripmart.schema import FACT_TABLE, PAYMENT_TABLE, PICKUP, RATECODE_TABLE, STAR_TABLES
 from tripmart.sources.tables import read_facts
 from tripmart.sources.trip_files import DamagedFileError
@@ -190,6 +192,26 @@ def test_repeats_are_removed_only_in_the_chosen_months(spark, warehouse):
     assert trips_by_month(warehouse) == {"2024-05": 2, "2024-06": 2}
 
 
+@pytest.mark.parametrize(
+    ("copies", "trips"),
+    [
+        (
+            {"2023-02": range(100), "2023-09": range(10), "2024-05": [0], "2024-06": [0] * 50},
+            {"2023-02": 100, "2023-09": 100, "2024-05": 101, "2024-06": 150},
+        ),
+        ({"2023-02": range(100), "2023-03": range(100)}, {"2023-02": 100, "2023-03": 100}),
+        ({"2024-05": [0]}, {"2024-05": 101}),
+    ],
+    ids=["some", "all", "none"],
+)
+def test_doubled_months_are_found_and_others_keep_their_repeats(spark, tmp_path, copies, trips):
+    rows = [trip(f"{month}-01", 60 + n) for month in copies for n in (*range(100), *copies[month])]
+    write_file(tmp_path / "warehouse_trips.parquet", rows, FACT_LAYOUT)
+    totals = queries.remove_repeated_facts(spark, str(tmp_path))
+    assert_rows(totals.select("month", "trips"), trips.items())
+    assert_matches_sql(totals, REMOVE_REPEATED_FACTS, str(tmp_path))
+
+
 def test_the_footprint_matches_the_files_on_disk(spark, loaded):
     load.append_fact(loaded, facts_of(spark, [trip("2023-06-02")]))
     june = upkeep.storage_footprint(loaded).where("month = '2023-06'")

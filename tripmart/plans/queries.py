@@ -267,9 +267,9 @@ def cluster_fact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def remove_repeated_facts(
-    spark: SparkSession, data_dir: str, months: Iterable[str] = ("2024-05",)
+    spark: SparkSession, data_dir: str, months: Iterable[str] | None = None
 ) -> DataFrame:
-    """Repair months that were partly appended twice; give every month's totals afterwards."""
+    """Repair all months that were appended twice, or the given ones; give every month's totals."""
     warehouse = _warehouse_with(read_facts(spark, data_dir))
     upkeep.remove_repeated_facts(warehouse, months)
     return monthly_totals(warehouse.facts())

@@ -133,9 +133,20 @@ UNION ALL SELECT 'dim_ratecode', 6, false
 """
 
 REMOVE_REPEATED_FACTS = f"""
+WITH months AS (
+    SELECT {MONTH} AS month, count(*) AS facts, count(*) FILTER (copies > 1) AS repeated
+    FROM (SELECT *, count(*) AS copies FROM warehouse_trips GROUP BY ALL)
+    WHERE {PICKUP} IS NOT NULL GROUP BY ALL
+), usual AS (
+    SELECT least(greatest(min(rate), 0.004), 0.05) AS rate
+    FROM (SELECT repeated / facts AS rate FROM months
+          QUALIFY 4 * sum(facts) OVER (ORDER BY repeated / facts) >= sum(facts) OVER ())
+), doubled AS (
+    SELECT month FROM months, usual WHERE repeated > 2 * rate * facts + 5 * sqrt(rate * facts) + 1
+)
 SELECT {MONTH} AS month, count(*) AS trips, {REVENUE} AS revenue
-FROM (SELECT DISTINCT * FROM warehouse_trips WHERE {MONTH} = '2024-05'
-      UNION ALL SELECT * FROM warehouse_trips WHERE {MONTH} IS DISTINCT FROM '2024-05')
+FROM (SELECT DISTINCT * FROM warehouse_trips SEMI JOIN doubled ON {MONTH} = doubled.month
+      UNION ALL SELECT * FROM warehouse_trips ANTI JOIN doubled ON {MONTH} = doubled.month)
 GROUP BY ALL
 """
 

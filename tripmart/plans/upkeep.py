@@ -10,6 +10,7 @@ from tripmart.months import check_months, months_of
 from tripmart.operators.facts import check_lookup_key, cluster_fact, select_months
 from tripmart.plans.load import trips_per_month
 from tripmart.plans.receipts import keeping_receipts
+from tripmart.quality.integrity import doubled_months
 from tripmart.schema import FACT_TABLE, PICKUP, PICKUP_MONTH, STAR_TABLES
 from tripmart.sources.warehouse import Warehouse
 
@@ -53,12 +54,14 @@ def copy_facts_for_lookup(warehouse: Warehouse, by: str) -> str:
     return table
 
 
-def remove_repeated_facts(warehouse: Warehouse, months: Iterable[str]) -> None:
-    """Keep one of each set of identical facts in the given months, and leave all others alone.
+def remove_repeated_facts(warehouse: Warehouse, months: Iterable[str] | None = None) -> None:
+    """Keep one of each set of identical facts in some months, by default in all ``doubled_months``.
 
     This repairs a month that was appended twice after its raw file is gone. Rows that the vendor
     itself reported twice go as well, so where the file still exists, merge it again instead.
     """
+    if months is None and not (months := doubled_months(warehouse.facts())):
+        return
     months = check_months(months)
     with changing_facts(warehouse, months):
         _rewrite_months(warehouse, months, PICKUP, distinct=True)
