@@ -1,5 +1,6 @@
 """Reading, unpacking and cleaning trip files, and the CSV formats."""
 
+import time
 from pathlib import Path
 
 import pytest
@@ -21,6 +22,7 @@ from tests.comparing import as_tuples, assert_rows
 from tests.odd_data import ZONES
 from tripmart.plans.clean import clean_files
 from tripmart.plans.load import load_zones
+from tripmart.sources import bundles
 from tripmart.sources.bundles import land
 from tripmart.sources.csv_files import export_fact_csv, scan_fact_csv, write_zone_csv
 from tripmart.sources.tables import read_zone_cells, read_zones
@@ -51,6 +53,32 @@ def test_landing_keeps_awkward_file_names(spark):
     assert_rows(rows.select("source_file"), zip(names))
 
 
+def test_unpacking_writes_rows_as_they_come(spark, tmp_path, monkeypatch):
+    def end_once_both_files_are_begun(batches):
+        yield from batches
+        deadline = time.monotonic() + 30
+        while len(list(tmp_path.rglob("part-*.parquet"))) < 2:
+            if time.monotonic() > deadline:
+                raise TimeoutError("The task holds its rows back")
+            time.sleep(0.1)
+
+    monkeypatch.setattr(bundles, "scratch_folder", lambda *_: str(tmp_path))
+    rows = spark.range(0, 200_000, 1, 1).selectExpr("string(id % 2) AS source_file", "id")
+    settings = spark.conf.getAll
+
+    files = bundles.unpack(rows.mapInArrow(end_once_both_files_are_begun, rows.schema))
+
+    sizes = {name: spark.read.parquet(place).count() for name, place in files.items()}
+    assert sizes == {"0": 100_000, "1": 100_000}
+    assert spark.conf.getAll == settings
+
+
+def test_unpacking_loses_no_row_of_more_files_than_a_task_keeps_open(spark):
+    rows = spark.range(0, 100, 1, 1).selectExpr("string(id % 40) AS source_file", "id")
+    folder = bundles.unpack(rows)["0"].rpartition("/")[0]
+    assert_rows(spark.read.parquet(folder), [(n, n % 40) for n in range(100)])
+
+
 def test_a_file_name_cannot_lead_out_of_the_landing_folder(spark):
     with pytest.raises(ValueError, match="cannot be the name"):
         land(bundle_of(spark, [trip(source_file="up/../../2025-01.parquet")]))

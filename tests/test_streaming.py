@@ -5,6 +5,7 @@ from dataclasses import replace
 from functools import partial
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -187,6 +188,38 @@ def test_a_late_batch_reads_only_the_stored_days_it_touches(
     assert run("distinct", feed, output).where("pickup_date < '2025-01-03'").count() == 3
 
 
+@pytest.mark.parametrize("small_batch_rows", [0, 10_000])
+def test_a_large_day_is_compared_in_tasks_of_bounded_size(
+    feed, landing, output, monkeypatch, small_batch_rows
+):
+    monkeypatch.setattr(ingest, "ROWS_PER_TASK", 100)
+    monkeypatch.setattr(ingest, "SMALL_BATCH_ROWS", small_batch_rows)
+    rows = [trip(fare_amount=float(fare)) for fare in range(1, 1501)]
+    write_file(landing / "a_2025-01.parquet", rows[:1000])
+    run("distinct", feed, output)
+    write_file(landing / "b_2025-01.parquet", [row | {"extra": -0.0} for row in rows[500:]])
+
+    assert_rows(run("distinct", feed, output).select("fare_amount"), zip(range(1, 1501)))
+    one_per_task = Path(output, "rows").rglob("*.parquet")
+    assert max(pq.read_metadata(file).num_rows for file in one_per_task) <= 150
+
+
+def test_many_copies_of_a_row_are_merged_before_they_meet_in_a_task(
+    feed, landing, output, monkeypatch
+):
+    spread, shuffled = ingest._spread_by_day, []
+
+    def counting(rows, *layout):
+        shuffled.append(rows.count())
+        return spread(rows, *layout)
+
+    monkeypatch.setattr(ingest, "ROWS_PER_TASK", 500)
+    monkeypatch.setattr(ingest, "_spread_by_day", counting)
+    write_file(landing / "a_2025-01.parquet", [trip()] * 2000 + [trip(fare_amount=9.0)] * 2)
+    assert_rows(run("distinct", feed, output).select("fare_amount"), [(8.0,), (9.0,)])
+    assert shuffled == [3]
+
+
 def test_the_last_ranking_stays_readable_when_the_next_one_fails(spark, feed, landing, output):
     write_month(landing, "2025-01")
     ranking = as_tuples(run("zones", feed, output))

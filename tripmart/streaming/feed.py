@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from tripmart.runtime import own_session
 from tripmart.schema import SOURCE_FILE, YELLOW_FILE_SCHEMA
 from tripmart.sources.trip_files import check_files_whole
 from tripmart.storage import Storage, escape_glob, join
@@ -82,11 +83,7 @@ class Feed:
         A stream takes over its session's number of shuffle partitions when it starts, and commits a
         state file for each in every batch. The thousands that suit batch jobs would dwarf the work.
         """
-        own = self.spark.newSession()
-        for name, value in self.spark.conf.getAll.items():
-            if own.conf.isModifiable(name):
-                own.conf.set(name, value)
-        own.conf.set("spark.sql.shuffle.partitions", SMALL_STATE_PARTITIONS)
+        own = own_session(self.spark, {"spark.sql.shuffle.partitions": SMALL_STATE_PARTITIONS})
         return replace(self, spark=own)
 
     def _file_name(self) -> Column:

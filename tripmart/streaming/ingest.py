@@ -1,6 +1,10 @@
 """Storing arriving trips: as facts, without repeats, or sorted into good and rejected."""
 
-from pyspark.sql import DataFrame
+from collections import Counter
+from itertools import accumulate
+from math import ceil
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StringType, StructField, StructType
@@ -11,6 +15,7 @@ from tripmart.functions.values import as_column
 from tripmart.operators.cleaning import clean_trips, conform, fill_surcharges
 from tripmart.operators.columns import nans_to_null
 from tripmart.operators.facts import project_fact
+from tripmart.operators.literals import literal_table
 from tripmart.schema import (
     FACT_SCHEMA,
     PICKUP,
@@ -26,6 +31,9 @@ from tripmart.streaming.stores import BATCH, BatchLog, add_to_totals, read_store
 OUTCOME = "outcome"
 # The hashes of a batch of at most so many rows are broadcast.
 SMALL_BATCH_ROWS = 1_000_000
+# About so many rows are compared in one task, however large the batch and the store are.
+ROWS_PER_TASK = 250_000
+_TASK = "_task"
 
 
 def ingest_new_months(feed: Feed, output: str) -> StreamingQuery:
@@ -52,6 +60,9 @@ def ingest_without_repeats(feed: Feed, output: str) -> StreamingQuery:
     in the output itself: a state store would have to hold every trip for ever, whereas equal rows
     share a pickup date, so a batch needs to read only the stored days that it touches. A small
     batch also cuts those down to the rows with one of its hashes before anything is shuffled.
+
+    Rows are shuffled once, to tasks of a fixed size that compare and write them. A larger batch
+    therefore takes more tasks, but no more memory in any of them.
     """
     log = BatchLog(feed.spark, _rows_path(output), _distinct_schema(feed), PICKUP_DATE)
 
@@ -63,18 +74,25 @@ def ingest_without_repeats(feed: Feed, output: str) -> StreamingQuery:
             .withColumn(PICKUP_DATE, calendar_date(PICKUP))
         )
         columns = list(map(as_column, arrived.columns))
-        per_day = dict(arrived.groupBy(F.col(PICKUP_DATE).cast("string")).count().collect())
+        row_hash = F.xxhash64(*columns)
+        per_day, frequent = _days_and_frequent_hashes(arrived, row_hash)
         earlier = log.read(per_day).where(F.col(BATCH) < batch)
-        if sum(per_day.values()) <= SMALL_BATCH_ROWS:
-            hashes = F.broadcast(arrived.select(F.xxhash64(*columns).alias("_hash")))
-            earlier = earlier.join(hashes, F.xxhash64(*columns) == F.col("_hash"), "left_semi")
+        if per_day.total() <= SMALL_BATCH_ROWS:
+            hashes = F.broadcast(arrived.select(row_hash.alias("_hash")))
+            earlier = earlier.join(hashes, row_hash == F.col("_hash"), "left_semi")
+            # An arriving row has at most one stored copy.
+            earlier_per_day = per_day
+        else:
+            days = earlier.groupBy(PICKUP_DATE).count()
+            earlier_per_day = Counter(dict(days.select(_day_as_text(), "count").collect()))
+        arrived = _merge_copies(arrived, row_hash, frequent)
+        both = arrived.withColumn(BATCH, F.lit(batch)).unionByName(earlier)
         first_seen = (
-            arrived.withColumn(BATCH, F.lit(batch))
-            .unionByName(earlier)
-            .groupBy(*columns)
+            _spread_by_day(both, row_hash, per_day + earlier_per_day)
+            .groupBy(_TASK, *columns)
             .agg(F.min(BATCH).alias(BATCH))
         )
-        log.write(first_seen.where(F.col(BATCH) == batch).hint("rebalance", PICKUP_DATE), batch)
+        log.write(first_seen.where(F.col(BATCH) == batch).drop(_TASK), batch)
 
     return feed.start_batches(feed.rows().writeStream, output, store)
 
@@ -124,6 +142,66 @@ def read_quarantine(feed: Feed, output: str) -> DataFrame:
     return judged.where(F.col(OUTCOME) != rules.KEPT)
 
 
+def _days_and_frequent_hashes(rows: DataFrame, row_hash: Column) -> tuple[Counter[str], list[int]]:
+    """Count each day's rows, and in the same pass spot rows whose copies would crowd a task.
+
+    Twenty rows are drawn per task's worth, so a row drawn five times fills about a quarter of one.
+    The draw decides only where copies are merged, never whether they are.
+    """
+    drawn = F.when(F.rand(0) < 20 / ROWS_PER_TASK, row_hash).alias("_hash")
+    frequent = F.collect_list(F.when(F.col("count") >= 5, F.col("_hash")))
+    days = (
+        rows.select(PICKUP_DATE, drawn)
+        .groupBy(PICKUP_DATE, "_hash")
+        .count()
+        .groupBy(_day_as_text())
+        .agg(F.sum("count"), frequent)
+        .collect()
+    )
+    return Counter({day: n for day, n, _ in days}), [one for *_, hashes in days for one in hashes]
+
+
+def _merge_copies(rows: DataFrame, row_hash: Column, hashes: list[int]) -> DataFrame:
+    """Keep each row with one of the hashes once. Its copies are merged where they are read."""
+    if not hashes:
+        return rows
+    # From a filter on so many columns, unlike a join, Spark infers exponentially many constraints.
+    listed = F.broadcast(literal_table(rows.sparkSession, zip(hashes), "_hash bigint"))
+    is_listed = row_hash == F.col("_hash")
+    merged = rows.join(listed, is_listed, "left_semi").distinct()
+    return rows.join(listed, is_listed, "left_anti").unionByName(merged)
+
+
+def _spread_by_day(rows: DataFrame, row_hash: Column, per_day: Counter[str]) -> DataFrame:
+    """Deal rows out evenly, with their task's number, so that equal rows meet in one task.
+
+    The days are laid end to end, each as long as it has rows, and the hash gives a row its place
+    within its day. Every task takes one stretch, so a large day is split, and a small one is
+    written to few files.
+    """
+    spark, total = rows.sparkSession, per_day.total()
+    cores = spark.sparkContext.defaultParallelism
+    tasks = max(ceil(total / ROWS_PER_TASK), min(cores, len(per_day)), 1)
+    days = sorted(per_day)
+    lengths = [per_day[day] for day in days]
+    stretches = literal_table(
+        spark,
+        zip(days, accumulate(lengths, initial=0), lengths),
+        f"{PICKUP_DATE} string, _start bigint, _length bigint",
+    ).withColumn(PICKUP_DATE, F.col(PICKUP_DATE).cast("date"))
+    place = F.col("_start") + F.pmod(row_hash, F.col("_length"))
+    return (
+        rows.join(F.broadcast(stretches), PICKUP_DATE, "left")
+        .withColumn(_TASK, F.floor(place * tasks / max(total, 1)).cast("int"))
+        .drop("_start", "_length")
+        .repartitionById(tasks, _TASK)
+    )
+
+
+def _day_as_text() -> Column:
+    return F.col(PICKUP_DATE).cast("string")
+
+
 def _rows_path(output: str) -> str:
     return join(output, "rows")
 
