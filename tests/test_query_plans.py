@@ -60,6 +60,12 @@ def test_top_zones_joins_sums_rather_than_trips(spark, sample_dir):
     assert plan.index("TakeOrderedAndProject") < plan.index("Join") < plan.index("HashAggregate")
 
 
+def test_waits_shuffle_the_events_once_and_then_only_their_days(spark, sample_dir):
+    plan = plan_of(READ_ONLY["wait_for_next_pickup"](spark, sample_dir))
+    days, _, events = plan.rpartition("Window")
+    assert (days.count("Exchange"), events.count("Exchange")) == (1, 1)
+
+
 @pytest.mark.parametrize("how", ["left", "inner"])
 def test_a_lookup_too_large_to_broadcast_is_salted_and_equal(spark, session_setting, how):
     session_setting("spark.sql.adaptive.coalescePartitions.enabled", "false")

@@ -7,10 +7,12 @@ from statistics import fmean
 import pytest
 from hypothesis import example, given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.builders import at
 from tests.comparing import assert_rows
 from tripmart.functions.clock import from_clock_seconds
+from tripmart.operators import timeline
 from tripmart.operators.literals import literal_table
 from tripmart.operators.series import fill_calendar, with_lags
 from tripmart.operators.timeline import count_nearby, highest_point, wait_until_next
@@ -66,6 +68,29 @@ def test_wait_until_next(spark, waiting, awaited):
     assert_rows(wait_until_next(*tables, "key", "time"), expected)
 
 
+@pytest.mark.parametrize("rows_per_day", [0, 3, 100])
+def test_waits_are_the_same_whichever_days_are_crowded(spark, monkeypatch, rows_per_day):
+    monkeypatch.setattr(timeline, "ROWS_PER_DAY", rows_per_day)
+    incomplete = [(None, 0), (1, None)] * 4
+    waiting = table_of(spark, [(1, 0), (1, 0), (1, 0), (1, 60), (1, -30), (2, 5), *incomplete])
+    awaited = table_of(spark, [(1, 0), (1, 0), (1, 60), (1, DAY + 60), (3, 9), *incomplete])
+    nothing = table_of(spark, [])
+    unmatched = [(1, 5, 0, None, None), (2, 1, 0, None, None)]
+    matched = [(1, 5, 5, fmean([60, 60, 60, DAY, 30]), float(DAY)), unmatched[1]]
+    assert_rows(wait_until_next(waiting, awaited, "key", "time"), matched)
+    assert_rows(wait_until_next(waiting, nothing, "key", "time"), unmatched)
+    assert_rows(wait_until_next(nothing, nothing, "key", "time"), [])
+
+
+def test_copies_of_one_event_do_not_fill_a_task(spark, monkeypatch):
+    monkeypatch.setattr(timeline, "EVENTS_PER_TASK", 10_000)
+    key = F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id"))
+    copies = spark.range(400_000).select(key, F.lit(7), F.lit(1)).toDF("key", "second", "waiting")
+    tasks = timeline._partition_by_day(copies, "key").groupBy(F.spark_partition_id())
+    _, rows, waits = zip(*tasks.agg(F.count("*"), F.sum("waiting")).collect())
+    assert max(rows) <= 10_000 and sum(waits) == 400_000
+
+
 def test_highest_point_is_the_earliest_of_equals(spark):
     rows = [(1, 30, 5), (1, 20, 5), (1, 10, 4), (2, 99, 1)]
     levels = literal_table(spark, rows, "key int, second bigint, level bigint")

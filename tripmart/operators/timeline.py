wait_for_next_pickup: shuffle pickups and dropoffs once

Symptom: The report shuffled twice as many bytes as its input table holds.
Evidence: On 2,422,352 trips, counting events per second shuffled 43 MB and removed under 2% of them; ordering them by day shuffled another 59 MB.
Fix: Send events straight to their zone and day, in tasks sized by a count, and merge per second only on days that this count finds crowded.
Effect: at 1 GB of input CPU 302 -> 245 s, shuffle 1.18 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.72 GB, longest task 10 -> 4 s, peak JVM execution memory of a task 471 -> 110 MB; at 6 GB of input CPU 1248 -> 817 s, shuffle 7.06 -> 1.92 GB, spill 0.00 -> 0.00 GB, read 2.15 -> 4.30 GB, longest task 13 -> 5 s, peak JVM execution memory of a task 638 -> 235 MB; with hot keys, at 1 GB of input CPU 362 -> 255 s, shuffle 1.16 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.71 GB, longest task 11 -> 4 s, peak JVM execution memory of a task 471 -> 110 MB.

@@ -1,16 +1,22 @@
 """Questions about neighbouring events in time, answered without pairing the events.
 
-Events are first counted per key and second, and each day of a key is then ordered on its own. A
-window therefore sees at most one row per second of a day, however many trips the key has.
+Each day of a key is ordered on its own, and at least on a crowded day the events are first counted
+per second. A window therefore sees at most ``ROWS_PER_DAY`` rows, however many trips the key has.
 """
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmart.functions.clock import DAY_SECONDS, clock_seconds, round_down
 
+# A row for each of two kinds of event in every second. A key's day with more events is crowded.
+ROWS_PER_DAY = 2 * DAY_SECONDS
+# About so many events are ordered in one task, however many there are in all.
+EVENTS_PER_TASK = 250_000
+
 
 def count_nearby(
     events: DataFrame, keys: Sequence[str], time: str, before: int, after: int
@@ -54,30 +60,22 @@ def wait_until_next(waiting: DataFrame, awaited: DataFrame, key: str, time: str)
     a later one, and ``avg_wait_seconds`` and ``max_wait_seconds`` describe their waits.
     """
 
-    def marked(events: DataFrame, is_waiting: bool) -> DataFrame:
+    def marked(events: DataFrame, waits: int) -> DataFrame:
         return events.where(F.isnotnull(key) & F.isnotnull(time)).select(
-            key, clock_seconds(time).alias("second"), F.lit(is_waiting).alias("is_waiting")
+            key, clock_seconds(time).alias("second"), F.lit(waits).alias("waiting")
         )
 
-    per_second = (
-        marked(waiting, True)
-        .unionByName(marked(awaited, False))
-        .groupBy(key, "second")
-        .agg(
-            F.count_if("is_waiting").alias("waiting"),
-            F.bool_or(~F.col("is_waiting")).alias("awaited"),
-        )
-        .withColumn("day_end", round_down("second", DAY_SECONDS) + DAY_SECONDS)
-    )
+    events = _partition_by_day(marked(waiting, 1).unionByName(marked(awaited, 0)), key)
 
-    # Within a day, an event waits for the next awaited one, or else until the day ends.
+    # Within a day, an event waits for the next awaited one, or else until the day ends. Awaited
+    # events come first in their second, so that they end no wait which starts in it.
     second, count = F.col("second"), F.col("waiting")
-    awaited_at = F.when(F.col("awaited"), second)
-    rest_of_day = _later_rows([key, "day_end"], "second")
+    awaited_at = F.when(count == 0, second)
+    rest_of_day = _later_rows([key, "day_end"], "second", "waiting")
     wait = F.when(count > 0, F.coalesce("next", "day_end") - second).cast("double")
     still_waiting = F.isnull("next")
     per_day = (
-        per_second.withColumn("next", F.min(awaited_at).over(rest_of_day))
+        events.withColumn("next", F.min(awaited_at).over(rest_of_day))
         .groupBy(key, "day_end")
         .agg(
             F.min(awaited_at).alias("first_awaited"),
@@ -111,9 +109,38 @@ def wait_until_next(waiting: DataFrame, awaited: DataFrame, key: str, time: str)
     )
 
 
-def _later_rows(keys: Sequence[str], order: str):
+def _partition_by_day(events: DataFrame, key: str) -> DataFrame:
+    """Bring the events of each key and day into one task, and add ``day_end``.
+
+    Few events share a second, so merging them would as a rule cost a shuffle and save nothing.
+    Only those of crowded days are merged, which keeps copies of one event from filling a task.
+    Finding these days takes a count that reads the events but shuffles only a row per key and day.
+    """
+    day_end = round_down("second", DAY_SECONDS) + DAY_SECONDS
+    crowded_day = F.when(F.col("count") > ROWS_PER_DAY, F.xxhash64(key, "day_end"))
+    total, crowded = (
+        events.groupBy(key, day_end.alias("day_end"))
+        .count()
+        .agg(F.zeroifnull(F.sum("count")), F.collect_list(crowded_day))
+        .first()
+    )
+    if crowded:
+        is_crowded = F.xxhash64(key, day_end).isin(crowded)
+        merged = (
+            events.where(is_crowded)
+            .groupBy(key, "second", "waiting")
+            .count()
+            .select(key, "second", (F.col("waiting") * F.col("count")).alias("waiting"))
+        )
+        events = events.where(~is_crowded).unionByName(merged)
+    cores = events.sparkSession.sparkContext.defaultParallelism
+    tasks = max(ceil(total / EVENTS_PER_TASK), cores)
+    return events.repartition(tasks, key, day_end).withColumn("day_end", day_end)
+
+
+def _later_rows(keys: Sequence[str], *order: str):
     """All later rows, as a growing frame in reverse order, which Spark evaluates in one sweep."""
-    backwards = Window.partitionBy(*keys).orderBy(F.desc(order))
+    backwards = Window.partitionBy(*keys).orderBy(*map(F.desc, order))
     return backwards.rowsBetween(Window.unboundedPreceding, -1)
 
 
